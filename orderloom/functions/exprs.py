@@ -131,3 +131,9 @@ def label_rank(col, order: list[str]) -> Column:
     for position, label in reversed(list(enumerate(order, start=1))):
         expr = F.when(key == label.lower(), position).otherwise(expr)
     return expr
+
+
+def ts_ntz(value) -> Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast(T.TimestampNTZType())

@@ -13,10 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.functions import ts_ntz
+from orderloom.plans import quality as Q
 from orderloom.plans import reports as R
 from orderloom.session import new_output_dir
-from orderloom.sources import read_table, write_parquet
+from orderloom.sources import Tables, load_tables, read_table, write_parquet
 
 REPORT_DATE = dt.date(2024, 7, 1)
 RUN_TIME = dt.datetime(2024, 7, 1, 12, 0, 0)
@@ -114,3 +117,110 @@ def category_performance(spark, folder) -> DataFrame:
 def slow_movers(spark, folder, max_orders: int = 7) -> DataFrame:
     products, items = _t(spark, folder, "products", "order_items")
     return R.slow_movers(products, items, max_orders)
+
+
+# Data quality ---------------------------------------------------------------------------
+
+_DB = ["customers", "products", "retail_orders", "order_items"]
+
+
+def _db(spark, folder, names=None) -> Tables:
+    return load_tables(spark, folder, names or _DB)
+
+
+def _rule_job(name: str):
+    def job(spark: SparkSession, folder: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+        return Q.run_rule(_db(spark, folder), name, as_of)
+    job.__name__ = name
+    job.__doc__ = f"Result row of the quality rule '{Q.RULES_BY_NAME[name].check_name}'."
+    return job
+
+
+dq_missing_email = _rule_job("dq_missing_email")
+dq_missing_phone = _rule_job("dq_missing_phone")
+dq_missing_category = _rule_job("dq_missing_category")
+dq_invalid_ship_date = _rule_job("dq_invalid_ship_date")
+dq_negative_price = _rule_job("dq_negative_price")
+dq_unprofitable_product = _rule_job("dq_unprofitable_product")
+dq_date_sequence = _rule_job("dq_date_sequence")
+dq_negative_stock = _rule_job("dq_negative_stock")
+dq_email_format = _rule_job("dq_email_format")
+dq_excessive_discount = _rule_job("dq_excessive_discount")
+dq_zero_value_order = _rule_job("dq_zero_value_order")
+dq_order_without_items = _rule_job("dq_order_without_items")
+dq_high_quantity = _rule_job("dq_high_quantity")
+dq_orphan_item = _rule_job("dq_orphan_item")
+dq_invalid_product_ref = _rule_job("dq_invalid_product_ref")
+dq_invalid_customer_ref = _rule_job("dq_invalid_customer_ref")
+dq_order_outlier = _rule_job("dq_order_outlier")
+dq_duplicate_email = _rule_job("dq_duplicate_email")
+dq_zero_stock_active = _rule_job("dq_zero_stock_active")
+
+
+def quality_check_group(spark, folder, category: str = "Missing Data", as_of=REPORT_DATE) -> DataFrame:
+    return Q.quality_check_group(_db(spark, folder), category, as_of)
+
+
+def quality_scorecard(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    return Q.quality_scorecard(_db(spark, folder), as_of)
+
+
+def _log(spark, folder) -> DataFrame:
+    return read_table(spark, folder, "data_quality_log")
+
+
+def quality_severity_summary(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    return Q.quality_severity_summary(_log(spark, folder), as_of)
+
+
+def latest_quality_report(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    return Q.latest_quality_report(_log(spark, folder), as_of)
+
+
+def quality_trends(spark, folder, as_of=REPORT_DATE, days: int = 30) -> DataFrame:
+    return Q.quality_trends(_log(spark, folder), as_of, days)
+
+
+def _write_log(spark, log: DataFrame, path: str) -> DataFrame:
+    """Write a log partitioned by check date and read it back with its own columns."""
+    written = write_parquet(log.withColumn("check_date", F.to_date("checked_at")), path,
+                            partition_by=["check_date"])
+    return written.select(*Q.LOG_COLUMNS)
+
+
+def prune_quality_log(spark, folder, now: dt.datetime = RUN_TIME, days: int = 30,
+                      out_dir: str | None = None) -> DataFrame:
+    """Drop log rows older than ``days`` days and write the pruned log to a new folder."""
+    pruned = Q.prune_quality_log(_log(spark, folder), now, days)
+    return _write_log(spark, pruned, out_dir or new_output_dir(spark, "quality_log"))
+
+
+def append_quality_log(spark, folder, now: dt.datetime = RUN_TIME, as_of: dt.date | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Evaluate the nineteen rules and write the log with one new row per failing rule."""
+    as_of = as_of or now.date()
+    results = Q.evaluate_rules(_db(spark, folder), as_of)
+    log = Q.append_quality_log(_log(spark, folder), results, now)
+    return _write_log(spark, log, out_dir or new_output_dir(spark, "quality_log"))
+
+
+def run_quality_checks_full(spark, folder, now: dt.datetime = RUN_TIME, out_dir: str | None = None):
+    """Prune the log, run all rules, append failing ones and write the log.
+
+    Returns ``(log, status, severity_summary)``; the log is written partitioned by check
+    date into a folder of this run, so a restarted run rewrites nothing twice.
+    """
+    as_of = now.date()
+    pruned = Q.prune_quality_log(_log(spark, folder), now)
+    results = Q.evaluate_rules(_db(spark, folder), as_of)
+    log = _write_log(spark, Q.append_quality_log(pruned, results, now),
+                     out_dir or new_output_dir(spark, "quality_log"))
+    status = Q.issues_on(log, as_of).select(
+        F.lit("Data Quality Check Complete").alias("status"), "total_issues_found",
+        ts_ntz(now).alias("completed_at"))
+    return log, status, Q.quality_severity_summary(log, as_of)
+
+
+def run_quality_checks(spark, folder, now: dt.datetime = RUN_TIME, out_dir: str | None = None) -> DataFrame:
+    """Status row of a full quality run."""
+    return run_quality_checks_full(spark, folder, now, out_dir)[1]
