@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import ts_ntz
+from orderloom.plans import cleanup as C
+from orderloom.plans import discounts as D
+from orderloom.plans import pricing as P
 from orderloom.plans import quality as Q
 from orderloom.plans import reports as R
+from orderloom.plans import standardize as S
 from orderloom.session import new_output_dir
-from orderloom.sources import Tables, load_tables, read_table, write_parquet
+from orderloom.sources import Tables, load_tables, read_table, write_observed, write_parquet
 
 REPORT_DATE = dt.date(2024, 7, 1)
 RUN_TIME = dt.datetime(2024, 7, 1, 12, 0, 0)
@@ -224,3 +228,233 @@ def run_quality_checks_full(spark, folder, now: dt.datetime = RUN_TIME, out_dir:
 def run_quality_checks(spark, folder, now: dt.datetime = RUN_TIME, out_dir: str | None = None) -> DataFrame:
     """Status row of a full quality run."""
     return run_quality_checks_full(spark, folder, now, out_dir)[1]
+
+
+# Order cleanup --------------------------------------------------------------------------
+
+def dedupe_orders(spark, folder) -> DataFrame:
+    (orders,) = _t(spark, folder, "retail_orders")
+    return C.dedupe_orders(orders)
+
+
+def purge_dead_orders(spark, folder, days_threshold: int = 90, as_of=REPORT_DATE) -> DataFrame:
+    (orders,) = _t(spark, folder, "retail_orders")
+    return C.purge_dead_orders(orders, days_threshold, as_of)
+
+
+def drop_orphan_items(spark, folder) -> DataFrame:
+    items, orders = _t(spark, folder, "order_items", "retail_orders")
+    return C.drop_orphan_items(items, orders)
+
+
+def flag_incomplete_orders(spark, folder) -> DataFrame:
+    orders, items = _t(spark, folder, "retail_orders", "order_items")
+    return C.flag_incomplete_orders(orders, items)
+
+
+def order_cleanup_full(spark, folder, days_threshold: int = 90, as_of=REPORT_DATE, now=RUN_TIME,
+                       out_dir: str | None = None):
+    """Run the cleanup and write cleaned orders and lines into a new folder.
+
+    Returns ``(orders, items, summary)``. The orders are computed once: they are written
+    first, and the orphan step reads the written order ids back.
+    """
+    out = out_dir or new_output_dir(spark, "order_cleanup")
+    orders, items = _t(spark, folder, "retail_orders", "order_items")
+    flagged, _ = C.cleanup_orders(orders, items, days_threshold, as_of)
+    orders_out, metrics = write_observed(
+        C.apply_incomplete_flags(flagged.withColumn("_was_flagged", F.col("_flagged"))
+                                 ).withColumnRenamed("_was_flagged", "_flagged"),
+        f"{out}/retail_orders", [F.count_if("_flagged").alias("updated")], drop=["_flagged"])
+    items_out = write_parquet(C.drop_orphan_items(items, orders_out), f"{out}/order_items")
+    deleted = (orders.count() - orders_out.count()) + (items.count() - items_out.count())
+    summary = spark.range(1).select(*C.cleanup_summary(
+        F.lit(deleted), F.lit(metrics["updated"]), days_threshold, ts_ntz(now)))
+    return orders_out, items_out, summary
+
+
+def order_cleanup(spark, folder, days_threshold: int = 90, as_of=REPORT_DATE, now=RUN_TIME,
+                  out_dir: str | None = None) -> DataFrame:
+    """Summary row of the order cleanup; the cleaned tables are written beside it."""
+    return order_cleanup_full(spark, folder, days_threshold, as_of, now, out_dir)[2]
+
+
+# Discounts ------------------------------------------------------------------------------
+
+def customer_lifetime_value(spark, folder) -> DataFrame:
+    (orders,) = _t(spark, folder, "retail_orders")
+    return D.customer_lifetime_value(orders)
+
+
+def quote_discounts(spark, folder) -> DataFrame:
+    orders, customers = _t(spark, folder, "retail_orders", "customers")
+    return D.quote_discounts(orders, customers)
+
+
+def apply_discounts(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Write the quotes, then merge them into the orders on ``order_id`` and write those."""
+    out = out_dir or new_output_dir(spark, "apply_discounts")
+    orders, customers = _t(spark, folder, "retail_orders", "customers")
+    quotes = write_parquet(D.quote_discounts(orders, customers), f"{out}/quotes")
+    changes = quotes.select("order_id", F.col("discount_applied").alias("_pct"),
+                            F.col("final_amount").alias("_final"), F.lit(True).alias("_quoted"))
+    merged = orders.join(changes, "order_id", "left")
+    cols = []
+    for c in orders.columns:
+        if c == "discount_percent":
+            cols.append(F.when(F.col("_quoted"), F.col("_pct")).otherwise(F.col(c)).alias(c))
+        elif c == "total_amount":
+            cols.append(F.when(F.col("_quoted"), F.col("_final")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return write_parquet(merged.select(*cols), f"{out}/retail_orders")
+
+
+def repeated_discount_rounds(spark, folder, rounds: int = 2) -> DataFrame:
+    orders, customers = _t(spark, folder, "retail_orders", "customers")
+    return D.repeated_discount_rounds(orders, customers, rounds)
+
+
+# Stale prices ---------------------------------------------------------------------------
+
+def _stale(spark, folder, as_of):
+    products, history = _t(spark, folder, "products", "pricing_history")
+    return P.stale_pricing(products, history, as_of)
+
+
+def stale_pricing_detection_full(spark, folder, as_of=REPORT_DATE, now=RUN_TIME, out_dir: str | None = None):
+    """Write the stale-price report and return ``(stale, status, by_category)``.
+
+    The status row and category summary read the written report, not the inputs.
+    """
+    out = out_dir or new_output_dir(spark, "stale_pricing")
+    stale = write_parquet(_stale(spark, folder, as_of), f"{out}/stale_pricing")
+    stale = stale.orderBy(F.col("days_since_update").desc(), "product_id")
+    return stale, P.stale_pricing_status(stale, now), P.stale_pricing_by_category(stale)
+
+
+def stale_pricing_detection(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    return _stale(spark, folder, as_of)
+
+
+def stale_pricing_by_category(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    return P.stale_pricing_by_category(_stale(spark, folder, as_of))
+
+
+def stale_pricing_status(spark, folder, as_of=REPORT_DATE, now=RUN_TIME) -> DataFrame:
+    return P.stale_pricing_status(_stale(spark, folder, as_of), now)
+
+
+def stale_price_sales_exposure(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    items, orders = _t(spark, folder, "order_items", "retail_orders")
+    return P.stale_price_sales_exposure(_stale(spark, folder, as_of), items, orders, as_of)
+
+
+# Standardization ------------------------------------------------------------------------
+
+def standardize_names(spark, folder) -> DataFrame:
+    (customers,) = _t(spark, folder, "customers")
+    return customers.withColumn("customer_name", S.proper_name("customer_name"))
+
+
+def standardize_emails(spark, folder) -> DataFrame:
+    (customers,) = _t(spark, folder, "customers")
+    return customers.select("customer_id", S.clean_email("email").alias("email"))
+
+
+def standardize_phones(spark, folder) -> DataFrame:
+    (customers,) = _t(spark, folder, "customers")
+    return customers.select("customer_id", S.digits_only("phone").alias("phone"))
+
+
+def standardize_states(spark, folder) -> DataFrame:
+    (customers,) = _t(spark, folder, "customers")
+    return customers.select("customer_id", S.clean_state("state").alias("state"))
+
+
+def capitalize_product_names(spark, folder) -> DataFrame:
+    (products,) = _t(spark, folder, "products")
+    return products.select("product_id", S.capitalized("product_name").alias("product_name"))
+
+
+def standardize_categories(spark, folder) -> DataFrame:
+    (products,) = _t(spark, folder, "products")
+    flagged = S.standardize_products(products, RUN_TIME)
+    return flagged.select("product_id", "category", "subcategory")
+
+
+def round_prices(spark, folder) -> DataFrame:
+    (products,) = _t(spark, folder, "products")
+    return products.select("product_id", F.round("unit_price", 2).cast("decimal(10,2)").alias("unit_price"),
+                           F.round("cost", 2).cast("decimal(10,2)").alias("cost"))
+
+
+def reconcile_order_totals(spark, folder) -> DataFrame:
+    orders, items = _t(spark, folder, "retail_orders", "order_items")
+    return S.without_flags(S.reconcile_orders(orders, items))
+
+
+def trim_text_fields(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Customer cities trimmed; products with trimmed suppliers are written as a side output."""
+    customers, products = _t(spark, folder, "customers", "products")
+    out = out_dir or new_output_dir(spark, "trim_text_fields")
+    write_parquet(products.withColumn("supplier", F.trim("supplier")), f"{out}/products")
+    return customers.select("customer_id", F.trim("city").alias("city"))
+
+
+def _standardize_tables(spark, customers, products, orders, items, now, out):
+    cust, prod, ords = S.standardize_data(customers, products, orders, items, now)
+    counts = {}
+    written = {}
+    for name, df in (("customers", cust), ("products", prod), ("retail_orders", ords)):
+        flags = S.flag_columns(df)
+        written[name], values = write_observed(df, f"{out}/{name}", S.change_counts(df), drop=flags,
+                                               name=f"standardize_{name}")
+        counts.update(values)
+    return written, counts
+
+
+def standardize_data_full(spark, folder, now=RUN_TIME, out_dir: str | None = None):
+    """Standardize and write customers, products and reconciled orders; returns
+    ``(tables, summary)`` with the per-step changed-row counts summed in the summary."""
+    out = out_dir or new_output_dir(spark, "standardize_data")
+    customers, products, orders, items = _t(spark, folder, "customers", "products", "retail_orders",
+                                            "order_items")
+    written, counts = _standardize_tables(spark, customers, products, orders, items, now, out)
+    summary = spark.range(1).select(*S.standardize_summary(F.lit(sum(counts.values())), now))
+    return written, summary
+
+
+def standardize_data(spark, folder, now=RUN_TIME, out_dir: str | None = None) -> DataFrame:
+    return standardize_data_full(spark, folder, now, out_dir)[1]
+
+
+def standardize_to_fixpoint(spark, folder, now=RUN_TIME, out_dir: str | None = None,
+                            max_rounds: int = 20) -> DataFrame:
+    """Repeat the standardization on its own output until a round changes nothing."""
+    out = out_dir or new_output_dir(spark, "standardize_to_fixpoint")
+    customers, products, orders, items = _t(spark, folder, "customers", "products", "retail_orders",
+                                            "order_items")
+    history = []
+    for round_no in range(1, max_rounds + 1):
+        written, counts = _standardize_tables(spark, customers, products, orders, items, now,
+                                              f"{out}/round={round_no}")
+        total = sum(counts.values())
+        history.append((round_no, total))
+        customers, products, orders = written["customers"], written["products"], written["retail_orders"]
+        if total == 0:
+            break
+    else:
+        raise RuntimeError(f"standardization did not settle within {max_rounds} rounds")
+    return spark.createDataFrame(history, "round_no int, total_records_updated bigint")
+
+
+def cleaned_customer_revenue(spark, folder, as_of=REPORT_DATE, now=RUN_TIME,
+                             days_threshold: int = 90) -> DataFrame:
+    """Customer revenue after the order cleanup and then the standardization."""
+    customers, products, orders, items = _t(spark, folder, "customers", "products", "retail_orders",
+                                            "order_items")
+    flagged, kept_items = C.cleanup_orders(orders, items, days_threshold, as_of)
+    cust, _, ords = S.standardize_data(customers, products, C.apply_incomplete_flags(flagged),
+                                       kept_items, now)
+    return R.customer_revenue_summary(S.without_flags(cust), S.without_flags(ords), as_of)

@@ -18,3 +18,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
     spark = SparkSession.getActiveSession() or df.sparkSession
     return spark.read.parquet(path)
+
+
+def write_observed(df: DataFrame, path: str, metrics, drop: list[str] | None = None,
+                   partition_by: list[str] | None = None, name: str = "metrics"):
+    """Write ``df`` while computing ``metrics`` (aggregate columns) in the same pass.
+
+    Returns ``(written, values)``: the written table read back (without the ``drop``
+    columns) and a dict of the metric values. The metrics are collected from the write
+    itself, so the data is read once.
+    """
+    from pyspark.sql import Observation
+
+    observation = Observation(name)
+    observed = df.observe(observation, *metrics)
+    if drop:
+        observed = observed.drop(*drop)
+    written = write_parquet(observed, path, partition_by=partition_by)
+    return written, dict(observation.get)
