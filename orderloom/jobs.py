@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from orderloom.functions import ts_ntz
 from orderloom.plans import cleanup as C
 from orderloom.plans import discounts as D
+from orderloom.plans import generate as G
+from orderloom.plans import loading as L
 from orderloom.plans import pricing as P
+from orderloom.plans import profiles as PR
 from orderloom.plans import quality as Q
 from orderloom.plans import reports as R
 from orderloom.plans import standardize as S
@@ -458,3 +461,70 @@ def cleaned_customer_revenue(spark, folder, as_of=REPORT_DATE, now=RUN_TIME,
     cust, _, ords = S.standardize_data(customers, products, C.apply_incomplete_flags(flagged),
                                        kept_items, now)
     return R.customer_revenue_summary(S.without_flags(cust), S.without_flags(ords), as_of)
+
+
+# Loading --------------------------------------------------------------------------------
+
+def conform_customer_intake(spark, folder) -> DataFrame:
+    (intake,) = _t(spark, folder, "customer_intake")
+    return L.conform_customer_intake(intake)
+
+
+def append_customer_intake(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Write the customers table with the new sign-ups appended; returns the appended rows.
+
+    The appended rows are written first and the full table is the input plus those rows,
+    so a restart recomputes the same rows, and a run over an already appended table adds
+    none.
+    """
+    out = out_dir or new_output_dir(spark, "append_customer_intake")
+    customers, intake = _t(spark, folder, "customers", "customer_intake")
+    added = write_parquet(L.new_customer_rows(customers, intake), f"{out}/appended")
+    write_parquet(customers.unionByName(added), f"{out}/customers")
+    return added
+
+
+def validate_constraints(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Write and return the list of broken constraints."""
+    out = out_dir or new_output_dir(spark, "validate_constraints")
+    tables = load_tables(spark, folder, ["customers", "products", "retail_orders", "order_items",
+                                         "pricing_history"])
+    return write_parquet(L.validate_constraints(tables), f"{out}/constraint_violations")
+
+
+def load_retail_tables(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Read the five tables with their declared schemas, conform them, write them to a new
+    folder, write the constraint violations beside them, and report rows per table."""
+    out = out_dir or new_output_dir(spark, "load_retail_tables")
+    written = {}
+    for name in ["customers", "products", "retail_orders", "order_items", "pricing_history"]:
+        written[name] = write_parquet(read_table(spark, folder, name), f"{out}/{name}")
+    rows = write_parquet(L.violating_rows(Tables(**written)), f"{out}/violating_rows")
+    write_parquet(L.violations_from_rows(rows), f"{out}/constraint_violations")
+    bad = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("violation_rows"))
+    counts = spark.createDataFrame([(n, df.count()) for n, df in written.items()],
+                                   "table_name string, row_count bigint")
+    return (counts.join(bad, "table_name", "left")
+            .select("table_name", "row_count",
+                    F.coalesce("violation_rows", F.lit(0)).cast("bigint").alias("violation_rows")))
+
+
+def load_summary(spark, folder) -> DataFrame:
+    return L.load_summary(_db(spark, folder))
+
+
+def generate_order_items(spark, folder, seed: int = 42) -> DataFrame:
+    orders, products = _t(spark, folder, "retail_orders", "products")
+    return G.generate_order_items(orders, products, seed)
+
+
+# Profiles -------------------------------------------------------------------------------
+
+def customer_360(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    customers, orders = _t(spark, folder, "customers", "retail_orders")
+    return PR.customer_360(customers, orders, as_of)
+
+
+def product_health(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    tables = load_tables(spark, folder, ["products", "order_items", "retail_orders", "pricing_history"])
+    return PR.product_health(tables, as_of)
