@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import ts_ntz
+from orderloom.plans import approx as A
 from orderloom.plans import cleanup as C
 from orderloom.plans import discounts as D
 from orderloom.plans import generate as G
 from orderloom.plans import loading as L
+from orderloom.plans import models as M
 from orderloom.plans import pricing as P
 from orderloom.plans import profiles as PR
 from orderloom.plans import quality as Q
@@ -528,3 +530,85 @@ def customer_360(spark, folder, as_of=REPORT_DATE) -> DataFrame:
 def product_health(spark, folder, as_of=REPORT_DATE) -> DataFrame:
     tables = load_tables(spark, folder, ["products", "order_items", "retail_orders", "pricing_history"])
     return PR.product_health(tables, as_of)
+
+
+# Approximate reports ------------------------------------------------------------------------
+
+def approx_monthly_unique_customers(spark, folder) -> DataFrame:
+    (orders,) = _t(spark, folder, "retail_orders")
+    return A.approx_monthly_unique_customers(orders)
+
+
+def approx_customer_revenue_quantiles(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    return A.approx_customer_revenue_quantiles(_summary(spark, folder, as_of))
+
+
+def approx_top_share_summary(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    return A.approx_top_share_summary(_summary(spark, folder, as_of))
+
+
+def approx_product_order_counts(spark, folder) -> DataFrame:
+    (items,) = _t(spark, folder, "order_items")
+    return A.approx_product_order_counts(items)
+
+
+# Models -----------------------------------------------------------------------------------
+
+def churn_propensity_model(spark, folder, as_of=REPORT_DATE, horizon_days: int = 90) -> DataFrame:
+    customers, orders, items = _t(spark, folder, "customers", "retail_orders", "order_items")
+    return M.churn_propensity_model(customers, orders, items, as_of, horizon_days)
+
+
+def customer_value_clusters(spark, folder, as_of=REPORT_DATE, k: int = 4) -> DataFrame:
+    return M.customer_value_clusters(_summary(spark, folder, as_of), k)
+
+
+# The nightly run ----------------------------------------------------------------------------
+
+def nightly_maintenance_run(spark, folder, now=RUN_TIME, days_threshold: int = 90,
+                            out_dir: str | None = None) -> DataFrame:
+    """Cleanup, standardization, discount quotes, stale prices, quality checks and the
+    customer and product reports, in that order, each step reading what the previous wrote.
+
+    Returns one row per written output: step number, step, output name, rows and path.
+    """
+    out = out_dir or new_output_dir(spark, "nightly_maintenance_run")
+    as_of = now.date()
+    produced: list[tuple[int, str, str, DataFrame, str]] = []
+
+    def record(step_no, step, name, df, path):
+        produced.append((step_no, step, name, df, path))
+
+    orders, items, cleanup = order_cleanup_full(spark, folder, days_threshold, as_of, now, f"{out}/01_cleanup")
+    record(1, "order cleanup", "retail_orders", orders, f"{out}/01_cleanup/retail_orders")
+    record(1, "order cleanup", "order_items", items, f"{out}/01_cleanup/order_items")
+
+    customers, products = _t(spark, folder, "customers", "products")
+    written, counts = _standardize_tables(spark, customers, products, orders, items, now, f"{out}/02_standardize")
+    for name, df in written.items():
+        record(2, "standardization", name, df, f"{out}/02_standardize/{name}")
+    customers, products, orders = written["customers"], written["products"], written["retail_orders"]
+
+    quotes = write_parquet(D.quote_discounts(orders, customers), f"{out}/03_discounts/quotes")
+    record(3, "discount quotes", "quotes", quotes, f"{out}/03_discounts/quotes")
+
+    (history,) = _t(spark, folder, "pricing_history")
+    stale = write_parquet(P.stale_pricing(products, history, as_of), f"{out}/04_stale_pricing/stale_pricing")
+    record(4, "stale prices", "stale_pricing", stale, f"{out}/04_stale_pricing/stale_pricing")
+
+    tables = Tables(customers=customers, products=products, retail_orders=orders, order_items=items)
+    log = _write_log(spark, Q.append_quality_log(Q.prune_quality_log(_log(spark, folder), now),
+                                                 Q.evaluate_rules(tables, as_of), now),
+                     f"{out}/05_quality/data_quality_log")
+    record(5, "quality checks", "data_quality_log", log, f"{out}/05_quality/data_quality_log")
+
+    summary = write_parquet(R.customer_revenue_summary(customers, orders, as_of),
+                            f"{out}/06_reports/customer_revenue_summary")
+    record(6, "customer reports", "customer_revenue_summary", summary, f"{out}/06_reports/customer_revenue_summary")
+    share = write_parquet(R.top_share_summary(summary), f"{out}/06_reports/top_share_summary")
+    record(6, "customer reports", "top_share_summary", share, f"{out}/06_reports/top_share_summary")
+    for name, df in (("top_products", R.top_products(products, items)),
+                     ("slow_movers", R.slow_movers(products, items))):
+        record(7, "product reports", name, write_parquet(df, f"{out}/07_reports/{name}"), f"{out}/07_reports/{name}")
+    rows = [(no, step, name, df.count(), path) for no, step, name, df, path in produced]
+    return spark.createDataFrame(rows, "step_no int, step string, output string, rows bigint, path string")
