@@ -32,5 +32,6 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark):
 def test_customer_rank_is_not_a_single_partition_window(spark):
     lines = _plan(jobs.top_share_customers(spark, data_dir())).splitlines()
     single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
-    # The only single-partition step numbers the per-partition row counts (one row each).
-    assert all("_n#" in lines[i + 1] for i in single)
+    # Single-partition steps only gather one-row partial totals or the per-partition row
+    # counts (one row per partition), never customer rows.
+    assert all("_n#" in lines[i + 1] or "HashAggregate(keys=[]" in lines[i + 1] for i in single)
