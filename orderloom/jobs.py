@@ -268,9 +268,8 @@ def order_cleanup_full(spark, folder, days_threshold: int = 90, as_of=REPORT_DAT
     orders, items = _t(spark, folder, "retail_orders", "order_items")
     flagged, _ = C.cleanup_orders(orders, items, days_threshold, as_of)
     orders_out, metrics = write_observed(
-        C.apply_incomplete_flags(flagged.withColumn("_was_flagged", F.col("_flagged"))
-                                 ).withColumnRenamed("_was_flagged", "_flagged"),
-        f"{out}/retail_orders", [F.count_if("_flagged").alias("updated")], drop=["_flagged"])
+        C.apply_incomplete_flags(flagged, keep_flag=True), f"{out}/retail_orders",
+        [F.count_if("_flagged").alias("updated")], drop=["_flagged"])
     items_out = write_parquet(C.drop_orphan_items(items, orders_out), f"{out}/order_items")
     deleted = (orders.count() - orders_out.count()) + (items.count() - items_out.count())
     summary = spark.range(1).select(*C.cleanup_summary(

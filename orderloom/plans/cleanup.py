@@ -76,10 +76,11 @@ def incomplete_flags(orders: DataFrame, items: DataFrame) -> DataFrame:
     return joined.withColumn("_flagged", flagged).select(*orders.columns, "_flagged")
 
 
-def apply_incomplete_flags(flagged: DataFrame) -> DataFrame:
-    return flagged.withColumn(
-        "order_status", F.when(F.col("_flagged"), F.lit("Incomplete")).otherwise(F.col("order_status"))
-    ).drop("_flagged")
+def apply_incomplete_flags(flagged: DataFrame, keep_flag: bool = False) -> DataFrame:
+    """Set the status of flagged orders to Incomplete; drop the flag unless ``keep_flag``."""
+    out = flagged.withColumn(
+        "order_status", F.when(F.col("_flagged"), F.lit("Incomplete")).otherwise(F.col("order_status")))
+    return out if keep_flag else out.drop("_flagged")
 
 
 def flag_incomplete_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -96,8 +97,7 @@ def cleanup_orders(orders: DataFrame, items: DataFrame, days_threshold: int, as_
     the orders need to be computed only once.
     """
     kept = purge_dead_orders(dedupe_orders(orders), days_threshold, as_of)
-    kept_items = drop_orphan_items(items, kept)
-    return incomplete_flags(kept, kept_items), kept_items
+    return incomplete_flags(kept, items), drop_orphan_items(items, kept)
 
 
 def cleanup_summary(removed: Column, updated: Column, days_threshold: int, completed_at: Column) -> list[Column]:

@@ -194,14 +194,17 @@ def stream_customer_intake(spark: SparkSession, folder: str, out_dir: str | None
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Append sign-ups to the customers table as forms arrive, each distinct form once.
 
-    Forms already seen are dropped by the stream's state store. A batch's ids start after
-    the largest id of the base table and of every earlier batch, so ids are never reused,
-    and a replayed batch rewrites its own folder with the same ids.
+    Forms already seen are dropped by the stream's state store. Each batch records the
+    largest id it gave out (one row); the next batch starts after the largest of those marks
+    and of the base table, so ids are never reused, and a replayed batch rewrites its own
+    folders with the same ids.
     """
     out = _out(spark, out_dir, "stream_customer_intake")
-    root = f"{out}/customers_appended"
+    root, marks = f"{out}/customers_appended", f"{out}/id_marks"
     ensure_increments(spark, root, S.CUSTOMERS)
+    ensure_increments(spark, marks, T.StructType([T.StructField("max_id", T.LongType())]))
     customers = read_table(spark, folder, "customers")
+    base_max = customers.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("m")).first()["m"]
     existing = customers.select(*CUSTOMER_VALUE_COLUMNS)
     forms = stream_table(spark, folder, "customer_intake", max_files_per_trigger)
     distinct_forms = forms.dropDuplicates(forms.columns)
@@ -210,15 +213,18 @@ def stream_customer_intake(spark: SparkSession, folder: str, out_dir: str | None
         conformed = batch.select("received_at", *[c.alias(n) for n, c in _conformed_columns(batch)])
         same = [conformed[c].eqNullSafe(existing[c]) for c in CUSTOMER_VALUE_COLUMNS]
         fresh = conformed.join(existing, same, "left_anti")
-        earlier = read_increments(spark, root).where(F.col(BATCH_COLUMN) < batch_id).select("customer_id")
-        top = customers.select("customer_id").unionByName(earlier).agg(
-            F.coalesce(F.max("customer_id"), F.lit(0)).alias("_max_id"))
+        top = (read_increments(spark, marks).where(F.col(BATCH_COLUMN) < batch_id)
+               .agg(F.greatest(F.coalesce(F.max("max_id"), F.lit(base_max)), F.lit(base_max)).alias("_max_id")))
         ranked = global_rank(fresh, [F.col(c).asc_nulls_first() for c in
                                      ["received_at", "email", "customer_name", "phone"]], "_position")
         added = (with_row(ranked, top)
                  .withColumn("customer_id", (F.col("_max_id") + F.col("_position")).cast("bigint"))
                  .select(*S.CUSTOMERS.fieldNames()))
         write_increment(added, root, batch_id)
+        written = spark.read.parquet(os.path.join(root, f"{BATCH_COLUMN}={batch_id}"))
+        write_increment(with_row(written.agg(F.max("customer_id").alias("_added_max")), top)
+                        .select(F.coalesce("_added_max", "_max_id").cast("bigint").alias("max_id")),
+                        marks, batch_id)
 
     run_until_caught_up(distinct_forms, f"{out}/_checkpoint", process)
     return read_increments(spark, root).drop(BATCH_COLUMN)
