@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schema as S
 from orderloom.operators import global_rank, with_row
-from orderloom.sources import Tables, conform_table
+from orderloom.sources import Tables, conform_table, write_parquet
 
 CUSTOMER_VALUE_COLUMNS = ["customer_name", "email", "phone", "customer_segment", "registration_date",
                           "city", "state", "loyalty_tier"]
@@ -195,3 +195,20 @@ LOAD_RETAIL_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, "
     f"count(*) FILTER (WHERE " + " OR ".join(f"coalesce({c}, false)" for _, c in _rule_conditions(t))
     + f") AS violation_rows FROM {t}" for t in S.DATABASE_TABLES)
+
+
+def append_rows(target: DataFrame, new: DataFrame, table: str, order_by: list[Column]):
+    """Bulk insert: ``new`` rows get consecutive ids after the largest id of ``target``,
+    in ``order_by`` order. Returns ``(table_after, appended_rows)``."""
+    key = S.key_column(table)
+    ranked = global_rank(conform_table(new, table).drop(key), order_by, "_position")
+    top = target.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max_id"))
+    rows = (with_row(ranked, top).withColumn(key, (F.col("_max_id") + F.col("_position")).cast("bigint"))
+            .select(*S.SCHEMAS[table].fieldNames()))
+    return target.unionByName(rows), rows
+
+
+def write_tables(tables: Tables, path: str) -> Tables:
+    """Write every table of the bundle under ``path`` (a new folder) and read them back."""
+    written = {name: write_parquet(getattr(tables, name), f"{path}/{name}") for name in tables.names()}
+    return Tables(**written)

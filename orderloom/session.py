@@ -47,8 +47,9 @@ def build_session(master: str | None = None, app_name: str = "orderloom",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a private one only when none is configured.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system folder and is used as is.
-    A local session without the setting (tests, a laptop) gets a fresh temporary folder.
+    On a cluster ``spark.checkpoint.dir`` names a shared file system folder and is used as is;
+    a cluster session without it is refused, since executors cannot share a local folder. A
+    local session without the setting (tests, a laptop) gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
         configured = tempfile.mkdtemp(prefix="orderloom-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
