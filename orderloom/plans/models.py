@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import ci_in, is_delivered
-from orderloom.operators import distinct_lines
+from orderloom.operators import lines_by_order
 
 CHURN_FEATURES = ["recency_days", "order_count", "delivered_value", "avg_order_value", "tenure_days",
                   "cancel_share", "avg_discount", "distinct_products", "lines_per_order"]
@@ -36,7 +36,7 @@ def customer_features(customers: DataFrame, orders: DataFrame, items: DataFrame,
         F.avg(F.coalesce(ci_in("order_status", ["Cancelled", "Refunded", "Failed"]), F.lit(False)).cast("double"))
         .alias("cancel_share"),
         F.avg("discount_percent").cast("double").alias("avg_discount"))
-    lines = (distinct_lines(items).select("order_id", "product_id")
+    lines = (lines_by_order(items).select("order_id", "product_id")
              .join(past.select("order_id", "customer_id"), "order_id"))
     per_lines = lines.groupBy("customer_id").agg(
         F.countDistinct("product_id").alias("distinct_products"),

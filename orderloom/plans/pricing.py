@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from orderloom.functions import ci, div_half_up, is_delivered, price_action, ts_ntz
 from orderloom.functions.sqltext import half_up as _half_up
-from orderloom.operators import distinct_lines
+from orderloom.operators import lines_by_order
 from orderloom.schema import MONEY_SUM
 
 FALLBACK_DATE = dt.date(2023, 1, 1)
@@ -67,11 +67,15 @@ def recent_delivered_sales(items: DataFrame, orders: DataFrame, as_of: dt.date,
                            & (F.col("order_date") > F.date_sub(F.lit(as_of), days))
                            & (F.col("order_date") <= F.lit(as_of)))
               .select("order_id"))
-    lines = distinct_lines(items).where(F.col("product_id").isNotNull()).join(recent, "order_id", "left_semi")
-    return lines.groupBy("product_id").agg(
-        F.countDistinct("order_id").alias("recent_orders"),
-        F.sum("quantity").alias("recent_units"),
-        F.sum("line_total").alias("recent_revenue"),
+    # Lines partitioned by order serve the semi join and the (product, order) pairs without
+    # another shuffle; only the pair totals move to the per-product aggregate.
+    lines = lines_by_order(items).where(F.col("product_id").isNotNull()).join(recent, "order_id", "left_semi")
+    pairs = lines.groupBy("product_id", "order_id").agg(
+        F.sum("quantity").alias("_units"), F.sum("line_total").alias("_revenue"))
+    return pairs.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("recent_orders"),
+        F.sum("_units").alias("recent_units"),
+        F.sum("_revenue").alias("recent_revenue"),
         F.lit(True).alias("_sold"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from orderloom.functions import SEVERITY_ORDER, ci, ci_in, div_half_up, is_delivered, label_rank, ts_ntz
 from orderloom.functions.sqltext import cents as _cents, half_up as _half_up
-from orderloom.operators import distinct_lines, with_row
+from orderloom.operators import distinct_lines, lines_by_order, with_row
 from orderloom.sources import Tables
 
 
@@ -200,9 +200,14 @@ def _order_counts(t: Tables, as_of: dt.date, wanted: set[str]) -> DataFrame | No
 def _item_counts(t: Tables, wanted: set[str]) -> DataFrame | None:
     if not wanted & {"dq_high_quantity", "dq_orphan_item", "dq_invalid_product_ref"}:
         return None
-    lines = distinct_lines(t.order_items)
+    # Lines with an order id are deduplicated in the partitioning of the order join; lines
+    # without one are deduplicated apart and are orphans by definition.
+    keyed = lines_by_order(t.order_items)
+    unkeyed = distinct_lines(t.order_items.where(F.col("order_id").isNull()))
     if "dq_orphan_item" in wanted:
-        lines = _key_presence(lines, "order_id", t.retail_orders, "order_id", "_known_order")
+        keyed = _key_presence(keyed, "order_id", t.retail_orders, "order_id", "_known_order")
+        unkeyed = unkeyed.withColumn("_known_order", F.lit(False))
+    lines = keyed.unionByName(unkeyed)
     if "dq_invalid_product_ref" in wanted:
         lines = _key_presence(lines, "product_id", t.products, "product_id", "_known_product")
     conds = {

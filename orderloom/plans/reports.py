@@ -19,7 +19,7 @@ from orderloom.functions import (
     label_rank, money_text, month_of, movement_status,
 )
 from orderloom.functions.sqltext import cents as _cents, half_up as _half_up, money_text as _money
-from orderloom.operators import distinct_lines, global_rank, with_row
+from orderloom.operators import global_rank, product_order_pairs, with_row
 from orderloom.schema import MONEY_SUM
 
 AVG2 = T.DecimalType(14, 2)
@@ -242,12 +242,11 @@ def discount_impact_by_tier(orders: DataFrame, customers: DataFrame) -> DataFram
 
 def product_line_stats(items: DataFrame) -> DataFrame:
     """Per product: distinct orders, units, line revenue and line count, repeats counted once."""
-    return (distinct_lines(items).where(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(F.countDistinct("order_id").alias("times_ordered"),
-                 F.sum("quantity").alias("units_sold"),
-                 F.sum("line_total").alias("total_revenue"),
-                 F.count("line_total").alias("_priced_lines")))
+    return (product_order_pairs(items).groupBy("product_id")
+            .agg(F.count("order_id").alias("times_ordered"),
+                 F.sum("_units").alias("units_sold"),
+                 F.sum("_revenue").alias("total_revenue"),
+                 F.sum("_priced_lines").alias("_priced_lines")))
 
 
 def top_products(products: DataFrame, items: DataFrame, n: int = 15) -> DataFrame:
@@ -271,11 +270,7 @@ def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
     """Per product category: products sold, orders, units and line revenue."""
     # Lines are first reduced to (product, order) pairs, so the join to products and the
     # two distinct counts work on pairs rather than on raw lines.
-    pairs = (distinct_lines(items).where(F.col("product_id").isNotNull())
-             .groupBy("product_id", "order_id")
-             .agg(F.sum("quantity").alias("_units"), F.sum("line_total").alias("_revenue"),
-                  F.count("line_total").alias("_priced_lines")))
-    joined = pairs.join(products.select("product_id", "category"), "product_id", "inner")
+    joined = product_order_pairs(items).join(products.select("product_id", "category"), "product_id", "inner")
     return (joined.groupBy(ci("category").alias("_key"))
             .agg(F.min("category").alias("category"),
                  F.countDistinct("product_id").alias("product_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import ts_ntz
-from orderloom.operators import distinct_lines
+from orderloom.operators import lines_by_order
 from orderloom.schema import MONEY
 
 # Two runs of ASCII letters joined by one space, and nothing else.
@@ -114,7 +114,7 @@ def standardize_products(products: DataFrame, now: dt.datetime) -> DataFrame:
 
 def order_line_totals(items: DataFrame) -> DataFrame:
     """Per order id: the sum of its line totals (repeats once) and a presence flag."""
-    return (distinct_lines(items).where(F.col("order_id").isNotNull())
+    return (lines_by_order(items)
             .groupBy("order_id")
             .agg(F.sum("line_total").alias("_line_sum"), F.lit(True).alias("_has_lines")))
 

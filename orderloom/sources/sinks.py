@@ -1,22 +1,30 @@
-"""Writing tables. Jobs always write into a folder of their own and never over their input."""
+"""Writing tables. Jobs always write into a folder of their own and never over their input.
+
+A job restarted with the same output folder reuses every table an earlier attempt finished
+(Spark marks a finished write with ``_SUCCESS``) and rewrites only a table that attempt left
+unfinished, so a restart never writes a row twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from orderloom.sources.fs import write_state
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "errorifexists") -> DataFrame:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return a DataFrame reading the written copy back.
 
-    Reading back cuts the lineage: later steps start from the files rather than
-    re-running the plan that produced them.
+    Reading back cuts the lineage: later steps start from the files rather than re-running
+    the plan that produced them.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark = SparkSession.getActiveSession() or df.sparkSession
+    spark = df.sparkSession
+    state = write_state(spark, path)
+    if state != "complete":
+        writer = df.write.mode("overwrite" if state == "partial" else "errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -26,10 +34,14 @@ def write_observed(df: DataFrame, path: str, metrics, drop: list[str] | None = N
 
     Returns ``(written, values)``: the written table read back (without the ``drop``
     columns) and a dict of the metric values. The metrics are collected from the write
-    itself, so the data is read once.
+    itself, so the data is read once; when an earlier attempt already finished the table,
+    they are computed by a separate aggregate instead.
     """
     from pyspark.sql import Observation
 
+    spark = df.sparkSession
+    if write_state(spark, path) == "complete":
+        return spark.read.parquet(path), df.agg(*metrics).first().asDict()
     observation = Observation(name)
     observed = df.observe(observation, *metrics)
     if drop:

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schema as S
+from orderloom.sources.fs import exists
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of table ``name`` inside ``folder``: ``name.parquet`` if present, else ``name``."""
-    candidate = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(candidate):
+    candidate = f"{folder.rstrip('/')}/{name}.parquet"
+    if exists(spark, candidate):
         return candidate
-    return os.path.join(folder, name)
+    return f"{folder.rstrip('/')}/{name}"
 
 
 def conform_table(df: DataFrame, table: str, declared=None) -> DataFrame:
@@ -44,7 +44,7 @@ def conform_table(df: DataFrame, table: str, declared=None) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str, conform: bool = True) -> DataFrame:
     """Read one table of the order database from ``folder``."""
-    df = spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(spark, folder, name))
     if conform and name in S.SCHEMAS:
         df = conform_table(df, name)
     return df

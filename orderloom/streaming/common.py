@@ -8,12 +8,11 @@ current result is the sum of the increments, computed when read.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderloom import schema as S
+from orderloom.sources.fs import is_file, write_state
 
 BATCH_COLUMN = "batch_id"
 
@@ -27,21 +26,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(S.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = os.path.join(folder, f"{name}.parquet")
-    if os.path.isfile(single):
+    if is_file(spark, f"{folder.rstrip('/')}/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(os.path.join(folder, name))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}")
 
 
 def write_increment(df: DataFrame, root: str, batch_id: int) -> None:
     """Write the increment of one micro-batch; a replay of the batch replaces its own folder."""
-    df.write.mode("overwrite").parquet(os.path.join(root, f"{BATCH_COLUMN}={batch_id}"))
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
 def ensure_increments(spark: SparkSession, root: str, schema: T.StructType) -> None:
     """Create ``root`` with an empty increment so reading it works before the first batch."""
-    path = os.path.join(root, f"{BATCH_COLUMN}=-1")
-    if not os.path.exists(path) or "://" in root:
+    path = f"{root.rstrip('/')}/{BATCH_COLUMN}=-1"
+    if write_state(spark, path) != "complete":
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
