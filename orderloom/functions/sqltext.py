@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL (DuckDB dialect) that tests compare queries with.
+"""Building blocks for the check SQL (DuckDB dialect) that tests compare queries with.
 
-DuckDB divides decimals in floating point, so the reference SQL divides integers (cents)
+DuckDB divides decimals in floating point, so the check SQL divides integers (cents)
 and rounds half away from zero by hand, like the Spark expressions do.
 """
 

@@ -108,7 +108,7 @@ def cleanup_summary(removed: Column, updated: Column, days_threshold: int, compl
             completed_at.alias("completed_at")]
 
 
-# Reference SQL (DuckDB) with threshold 90 days, report date 2024-07-01, run time noon.
+# Check SQL (DuckDB) with threshold 90 days, report date 2024-07-01, run time noon.
 
 _ORDER_COLUMNS = "order_id, customer_id, order_date, ship_date, ship_mode, order_status, total_amount, discount_percent"
 

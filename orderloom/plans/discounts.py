@@ -99,7 +99,7 @@ def repeated_discount_rounds(orders: DataFrame, customers: DataFrame, rounds: in
 
 
 
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 
 def _quote_sql(source: str) -> str:
     """Quotes for the orders of relation ``source`` (tiers from ``customers``)."""

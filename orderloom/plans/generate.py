@@ -43,7 +43,7 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int) -> D
         F.round(price * F.col("quantity") * (F.lit(100) - F.col("_pct")) / 100, 2).cast(MONEY).alias("line_total"))
 
 
-# Reference SQL (DuckDB) for seed 42.
+# Check SQL (DuckDB) for seed 42.
 GENERATE_ORDER_ITEMS_SQL = f"""
 WITH p AS (SELECT product_id, unit_price, row_number() OVER (ORDER BY product_id) - 1 AS pos,
                   count(*) OVER () AS n FROM products),

@@ -137,7 +137,7 @@ def load_summary(tables: Tables) -> DataFrame:
     return row.select("total_customers", "total_products", "total_orders", "total_order_items", "total_revenue")
 
 
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 
 CONFORM_CUSTOMER_INTAKE_SQL = """
 SELECT CAST(NULL AS BIGINT) AS customer_id, customer_name, email, phone, customer_segment, registration_date,

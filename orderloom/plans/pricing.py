@@ -92,7 +92,7 @@ def stale_price_sales_exposure(stale: DataFrame, items: DataFrame, orders: DataF
         F.when(none, 0).otherwise(F.col("recent_revenue")).cast(MONEY_SUM).alias("recent_revenue"))
 
 
-# Reference SQL (DuckDB), report date 2024-07-01.
+# Check SQL (DuckDB), report date 2024-07-01.
 
 STALE_PRICING_DETECTION_SQL = """
 WITH l AS (SELECT product_id, max(effective_date) AS d FROM pricing_history

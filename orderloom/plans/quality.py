@@ -360,7 +360,7 @@ def issues_on(log: DataFrame, day: dt.date) -> DataFrame:
     return _on_day(log, day).agg(F.count(F.lit(1)).alias("total_issues_found"))
 
 
-# Reference SQL (DuckDB), report date 2024-07-01 and run time 2024-07-01 12:00:00 ----------
+# Check SQL (DuckDB), report date 2024-07-01 and run time 2024-07-01 12:00:00 ----------
 
 _NOT_CANCELLED_REFUNDED = "lower(order_status) NOT IN ('cancelled', 'refunded')"
 
@@ -426,7 +426,7 @@ def _rule_sql(rule: Rule) -> str:
 _RULE_SQL = {r.name: _rule_sql(r) for r in RULES}
 _RESULT_LIST = ", ".join(RESULT_COLUMNS)
 
-# One reference query per rule: the single result row.
+# One check query per rule: the single result row.
 RULE_SQL = {name: f"SELECT {_RESULT_LIST} FROM ({sql})" for name, sql in _RULE_SQL.items()}
 
 QUALITY_CHECK_GROUP_SQL = (f"SELECT {_RESULT_LIST} FROM ("

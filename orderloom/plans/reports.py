@@ -338,7 +338,7 @@ def executive_summary(customers: DataFrame, orders: DataFrame, as_of: dt.date,
     return row.select(F.inline(F.array(*structs))).orderBy("line_no")
 
 
-# Reference SQL (DuckDB) over the raw tables, with the report date 2024-07-01. Tests run
+# Check SQL (DuckDB) over the raw tables, with the report date 2024-07-01. Tests run
 # it next to the Spark plans; it is written independently of them, row by row.
 
 CUSTOMER_REVENUE_SUMMARY_CTE = f"""

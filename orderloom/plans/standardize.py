@@ -155,7 +155,7 @@ def standardize_summary(total_updated: Column, now: dt.datetime) -> list[Column]
             ts_ntz(now).alias("completed_at")]
 
 
-# Reference SQL (DuckDB), run time 2024-07-01 12:00:00.
+# Check SQL (DuckDB), run time 2024-07-01 12:00:00.
 
 def _proper_sql(c: str) -> str:
     w1, w2 = f"split_part({c}, ' ', 1)", f"split_part({c}, ' ', 2)"

@@ -236,7 +236,7 @@ def customers_table(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     return base.unionByName(read_increments(spark, os.path.join(out_dir, "customers_appended")).drop(BATCH_COLUMN))
 
 
-# Reference SQL (DuckDB): the final result of each stream equals a batch query.
+# Check SQL (DuckDB): the final result of each stream equals a batch query.
 
 STREAM_INGEST_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM order_items"
 

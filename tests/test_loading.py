@@ -80,3 +80,13 @@ def test_seed_rows_follow_their_rules(spark):
     assert all(dt.date(2024, 1, 1) <= o.order_date < dt.date(2024, 6, 29) for o in orders)
     again = seed.generate_orders(spark, 150, "medium", seed=1).collect()
     assert again == orders
+
+
+def test_restarted_cleanup_reuses_finished_tables(spark):
+    source = data_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="orderloom-restart-"), "cleanup")
+    first = jobs.order_cleanup(spark, source, out_dir=out).first()
+    again = jobs.order_cleanup(spark, source, out_dir=out).first()
+    assert first == again
+    assert spark.read.parquet(os.path.join(out, "retail_orders")).count() == \
+        jobs.order_cleanup_full(spark, source)[0].count()

@@ -1,4 +1,4 @@
-"""Every query with reference SQL is compared with it, row for row, on two datasets: the
+"""Every query with check SQL is compared with it, row for row, on two datasets: the
 small regular tables and the odd copy with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, dataset, job, sql):
+def test_matches_check_sql(spark, dataset, job, sql):
     folder, con = dataset
     ours = rows_of(job(spark, folder))
     expected = sql_rows(con, sql)
@@ -99,7 +99,7 @@ def test_matches_reference_sql(spark, dataset, job, sql):
     assert same_rows(ours, expected)
 
 
-def test_schemas_match_reference_sql(spark, dataset):
+def test_schemas_match_check_sql(spark, dataset):
     folder, con = dataset
     for job, sql in [(jobs.top_share_summary, reports.TOP_SHARE_SUMMARY_SQL),
                      (jobs.customer_revenue_summary, reports.CUSTOMER_REVENUE_SUMMARY_SQL),

@@ -19,8 +19,8 @@ def test_global_rank_matches_row_number(spark, partitions):
     df = spark.createDataFrame(rows, "id long, v long").repartition(5)
     order = [F.col("v").desc(), F.col("id").asc()]
     ours = {r.id: r.rank for r in global_rank(df, order, "rank", partitions).collect()}
-    reference = {r.id: r.rn for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()}
-    assert ours == reference
+    expected = {r.id: r.rn for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()}
+    assert ours == expected
 
 
 def test_global_rank_of_empty_input(spark):
