@@ -19,7 +19,7 @@ from orderloom.functions import (
     label_rank, money_text, month_of, movement_status,
 )
 from orderloom.functions.sqltext import cents as _cents, half_up as _half_up, money_text as _money
-from orderloom.operators import global_rank, product_order_pairs, with_row
+from orderloom.operators import global_rank_with_totals, product_order_pairs, with_row
 from orderloom.schema import MONEY_SUM
 
 AVG2 = T.DecimalType(14, 2)
@@ -64,17 +64,20 @@ def _cohort_size(n: F.Column, pct: int) -> F.Column:
 
 
 def revenue_cohort(crs: DataFrame, pct: int = 15) -> tuple[DataFrame, DataFrame]:
-    """Rank customers with positive revenue and mark the top ``pct`` percent.
+    """Rank customers by revenue and size the top ``pct`` percent of those with positive revenue.
 
-    Returns ``(ranked, totals)``: every positive-revenue customer with ``revenue_rank``,
-    and one row with ``n_positive``, ``positive_revenue`` and ``cohort_size``.
+    Returns ``(ranked, totals)``: every customer with a revenue, with ``revenue_rank``
+    (positive revenues come first), and one row with ``n_positive``, ``positive_revenue``,
+    ``all_revenue`` and ``cohort_size``. The totals come from the ranking's per-partition
+    statistics, so the summary is read once.
     """
-    positive = crs.where(F.col("total_revenue") > 0)
-    ranked = global_rank(positive, [F.col("total_revenue").desc(), F.col("customer_id").asc()],
-                         "revenue_rank")
-    totals = ranked.agg(F.count(F.lit(1)).alias("n_positive"),
-                        F.sum("total_revenue").alias("positive_revenue"))
-    totals = totals.withColumn("cohort_size", _cohort_size(F.col("n_positive"), pct))
+    revenue = F.col("total_revenue")
+    ranked, totals = global_rank_with_totals(
+        crs.where(revenue.isNotNull()), [revenue.desc(), F.col("customer_id").asc()], "revenue_rank",
+        {"n_positive": (revenue > 0).cast("bigint"), "positive_revenue": F.when(revenue > 0, revenue),
+         "all_revenue": revenue})
+    totals = totals.select(F.coalesce("n_positive", F.lit(0)).alias("n_positive"), "positive_revenue",
+                           "all_revenue", _cohort_size(F.coalesce("n_positive", F.lit(0)), pct).alias("cohort_size"))
     return ranked, totals
 
 
@@ -313,12 +316,11 @@ def executive_summary(customers: DataFrame, orders: DataFrame, as_of: dt.date,
     ranked, totals = revenue_cohort(crs, pct)
     cohort = (with_row(ranked, totals).where(F.col("revenue_rank") <= F.col("cohort_size"))
               .agg(F.sum("total_revenue").alias("cohort_revenue")))
-    all_revenue = crs.agg(F.sum("total_revenue").alias("all_revenue"))
     n_customers = customers.agg(F.countDistinct("customer_id").alias("n_customers"))
     delivered = delivered_orders(orders).agg(
         F.count(F.lit(1)).alias("n_delivered"), F.sum("total_amount").alias("delivered_revenue"),
         F.count("total_amount").alias("_n_amounts"))
-    row = with_row(with_row(with_row(with_row(totals, cohort), all_revenue), n_customers), delivered)
+    row = with_row(with_row(with_row(totals, cohort), n_customers), delivered)
     share = div_half_up(F.col("cohort_revenue") * 100, "all_revenue", 2, 2, 2, PCT)
     lines = [
         (1, "EXECUTIVE SUMMARY", "", F.lit("")),
