@@ -119,12 +119,14 @@ WHERE customer_id IS NULL OR order_date IS NULL OR total_amount IS NULL
                   AND p.order_id < o.order_id)"""
 
 
-def _purge(source: str) -> str:
+def purge_sql(source: str) -> str:
+    """Check SQL: the rows of ``source`` that survive the purge."""
     return (f"SELECT * FROM ({source}) WHERE NOT coalesce(lower(order_status) IN "
             f"('cancelled', 'failed', 'refunded') AND date_diff('day', order_date, DATE '2024-07-01') > 90, false)")
 
 
-def _kept_items(orders: str) -> str:
+def kept_items_sql(orders: str) -> str:
+    """Check SQL: the order lines that survive against the orders of ``orders``."""
     return (f"SELECT * FROM order_items WHERE order_id IN (SELECT order_id FROM ({orders})) "
             f"OR (order_id IS NULL AND EXISTS (SELECT 1 FROM ({orders})))")
 
@@ -136,15 +138,15 @@ def _flag(orders: str, items: str) -> str:
 
 
 DEDUPE_ORDERS_SQL = _DEDUPE
-PURGE_DEAD_ORDERS_SQL = _purge("SELECT * FROM retail_orders")
-DROP_ORPHAN_ITEMS_SQL = _kept_items("SELECT * FROM retail_orders")
+PURGE_DEAD_ORDERS_SQL = purge_sql("SELECT * FROM retail_orders")
+DROP_ORPHAN_ITEMS_SQL = kept_items_sql("SELECT * FROM retail_orders")
 FLAG_INCOMPLETE_ORDERS_SQL = (
     f"SELECT order_id, customer_id, order_date, ship_date, ship_mode, "
     f"CASE WHEN {_flag('retail_orders', 'SELECT * FROM order_items')} THEN 'Incomplete' ELSE order_status END "
     f"AS order_status, total_amount, discount_percent FROM retail_orders")
 
 ORDER_CLEANUP_SQL = f"""
-WITH p AS ({_purge(_DEDUPE)}), i AS ({_kept_items('SELECT * FROM p')})
+WITH p AS ({purge_sql(_DEDUPE)}), i AS ({kept_items_sql('SELECT * FROM p')})
 SELECT 'Order Cleanup Complete' AS status,
        CAST((SELECT count(*) FROM retail_orders) - (SELECT count(*) FROM p)
             + (SELECT count(*) FROM order_items) - (SELECT count(*) FROM i) AS BIGINT) AS records_deleted,

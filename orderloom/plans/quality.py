@@ -471,3 +471,8 @@ APPEND_QUALITY_LOG_SQL = (
     "+ row_number() OVER (ORDER BY rule_no) AS log_id, check_name, check_category, records_checked, "
     "issues_found, severity, issue_details, TIMESTAMP '2024-07-01 12:00:00' AS checked_at FROM ("
     + " UNION ALL ".join(_RULE_SQL.values()) + ") WHERE issues_found > 0")
+
+RUN_QUALITY_CHECKS_SQL = (
+    "SELECT 'Data Quality Check Complete' AS status, CAST((SELECT count(*) FROM " + _TODAY + ") + "
+    "(SELECT count(*) FROM (" + " UNION ALL ".join(_RULE_SQL.values()) + ") WHERE issues_found > 0) AS BIGINT) "
+    "AS total_issues_found, TIMESTAMP '2024-07-01 12:00:00' AS completed_at")

@@ -211,32 +211,40 @@ def discount_effectiveness(orders: DataFrame) -> DataFrame:
             .orderBy(F.col("avg_order_value").desc_nulls_last(), "discount_range"))
 
 
-def _orders_with_customer(orders: DataFrame, customers: DataFrame, column: str) -> DataFrame:
-    # Left join on the customer key; AQE splits the partition of a dominant customer.
-    attrs = customers.select("customer_id", column)
-    return orders.join(attrs, "customer_id", "left")
+def _per_customer_then_attribute(orders: DataFrame, customers: DataFrame, column: str,
+                                  group: F.Column, group_name: str) -> DataFrame:
+    """Delivered orders summed per (customer, group) and then given the customer's ``column``.
+
+    Summing before the join turns a dominant customer's orders into one row per group, so
+    the join sees customer-sized input without a hot key.
+    """
+    per_customer = (delivered_orders(orders)
+                    .groupBy("customer_id", group.alias(group_name))
+                    .agg(F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_sum"),
+                         F.count("total_amount").alias("_n")))
+    return per_customer.join(customers.select("customer_id", column), "customer_id", "left")
 
 
 def monthly_segment_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered order count and revenue per month and customer segment."""
-    return (_orders_with_customer(delivered_orders(orders), customers, "customer_segment")
-            .groupBy(month_of("order_date").alias("month"), ci("customer_segment").alias("_key"))
+    return (_per_customer_then_attribute(orders, customers, "customer_segment", month_of("order_date"), "month")
+            .groupBy("month", ci("customer_segment").alias("_key"))
             .agg(F.min("customer_segment").alias("customer_segment"),
-                 F.count(F.lit(1)).alias("total_orders"),
-                 F.sum("total_amount").cast(MONEY_SUM).alias("total_revenue"))
+                 F.sum("_orders").alias("total_orders"),
+                 F.sum("_sum").cast(MONEY_SUM).alias("total_revenue"))
             .select("month", "customer_segment", "total_orders", "total_revenue")
             .orderBy(F.col("month").asc_nulls_first(), F.col("customer_segment").asc_nulls_first()))
 
 
 def discount_impact_by_tier(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders per loyalty tier and discount band."""
-    return (_orders_with_customer(delivered_orders(orders), customers, "loyalty_tier")
-            .groupBy(ci("loyalty_tier").alias("_key"),
-                     discount_band("discount_percent").alias("discount_range"))
+    return (_per_customer_then_attribute(orders, customers, "loyalty_tier", discount_band("discount_percent"),
+                                         "discount_range")
+            .groupBy(ci("loyalty_tier").alias("_key"), "discount_range")
             .agg(F.min("loyalty_tier").alias("loyalty_tier"),
-                 F.count(F.lit(1)).alias("order_count"),
-                 F.sum("total_amount").alias("_sum"),
-                 F.count("total_amount").alias("_n"))
+                 F.sum("_orders").alias("order_count"),
+                 F.sum("_sum").alias("_sum"),
+                 F.sum("_n").alias("_n"))
             .select("loyalty_tier", "discount_range", "order_count",
                     div_half_up("_sum", "_n", 2, 2, 0, AVG2).alias("avg_order_value"),
                     F.col("_sum").cast(MONEY_SUM).alias("total_revenue"))
@@ -343,19 +351,24 @@ def executive_summary(customers: DataFrame, orders: DataFrame, as_of: dt.date,
 # Check SQL (DuckDB) over the raw tables, with the report date 2024-07-01. Tests run
 # it next to the Spark plans; it is written independently of them, row by row.
 
-CUSTOMER_REVENUE_SUMMARY_CTE = f"""
+def customer_revenue_summary_cte(customers: str = "customers", orders: str = "retail_orders") -> str:
+    """The summary as a ``crs`` CTE over the given customer and order relations."""
+    return f"""
 crs AS (
   WITH o AS (
     SELECT customer_id, count(*) AS n, sum(total_amount) AS s, count(total_amount) AS na,
            sum({_cents('total_amount')}) AS sc, max(order_date) AS last_d
-    FROM retail_orders WHERE customer_id IS NOT NULL GROUP BY customer_id)
+    FROM {orders} WHERE customer_id IS NOT NULL GROUP BY customer_id)
   SELECT c.customer_id, c.customer_name, c.customer_segment, c.loyalty_tier, c.city, c.state,
          CAST(coalesce(o.n, 0) AS BIGINT) AS total_orders,
          CAST(o.s AS DECIMAL(20,2)) AS total_revenue,
          {_half_up('o.sc * 10000', 'o.na', 6, 'DECIMAL(14,6)')} AS avg_order_value,
          o.last_d AS last_order_date,
          CAST(date_diff('day', o.last_d, DATE '2024-07-01') AS INTEGER) AS days_since_last_order
-  FROM customers c LEFT JOIN o ON c.customer_id = o.customer_id)"""
+  FROM {customers} c LEFT JOIN o ON c.customer_id = o.customer_id)"""
+
+
+CUSTOMER_REVENUE_SUMMARY_CTE = customer_revenue_summary_cte()
 
 CUSTOMER_REVENUE_SUMMARY_SQL = f"WITH {CUSTOMER_REVENUE_SUMMARY_CTE} SELECT * FROM crs"
 

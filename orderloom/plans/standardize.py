@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import ts_ntz
+from orderloom.plans.cleanup import DEDUPE_ORDERS_SQL, kept_items_sql, purge_sql
+from orderloom.plans.reports import customer_revenue_summary_cte
 from orderloom.operators import lines_by_order
 from orderloom.schema import MONEY
 
@@ -208,3 +210,13 @@ SELECT 'Data Standardization Complete' AS status, CAST(
    FROM retail_orders o LEFT JOIN ({_LINE_SUMS}) s ON o.order_id = s.order_id) AS BIGINT) AS total_records_updated,
   'All text fields formatted, prices rounded, data cleaned' AS actions_performed,
   TIMESTAMP '2024-07-01 12:00:00' AS completed_at"""
+
+CLEANED_CUSTOMER_REVENUE_SQL = (
+    "WITH p AS (" + purge_sql(DEDUPE_ORDERS_SQL) + "), i AS (" + kept_items_sql("SELECT * FROM p") + "), "
+    "o AS (SELECT p.order_id, p.customer_id, p.order_date, CASE WHEN s.order_id IS NOT NULL "
+    "THEN CAST(round(s.t, 2) AS DECIMAL(10,2)) ELSE p.total_amount END AS total_amount FROM p LEFT JOIN "
+    "(SELECT order_id, sum(line_total) AS t FROM (SELECT DISTINCT * FROM i) WHERE order_id IS NOT NULL "
+    "GROUP BY order_id) s ON p.order_id = s.order_id), "
+    "c AS (SELECT customer_id, " + _proper_sql("customer_name") + " AS customer_name, customer_segment, "
+    "loyalty_tier, trim(city, ' ') AS city, upper(trim(state, ' ')) AS state FROM customers), "
+    + customer_revenue_summary_cte("c", "o") + " SELECT * FROM crs")
