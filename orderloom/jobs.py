@@ -96,6 +96,11 @@ def monthly_trend(spark, folder) -> DataFrame:
     return R.monthly_trend(orders)
 
 
+def customer_cohort_retention(spark, folder) -> DataFrame:
+    (orders,) = _t(spark, folder, "retail_orders")
+    return R.customer_cohort_retention(orders)
+
+
 def discount_effectiveness(spark, folder) -> DataFrame:
     (orders,) = _t(spark, folder, "retail_orders")
     return R.discount_effectiveness(orders)

@@ -251,6 +251,36 @@ def discount_impact_by_tier(orders: DataFrame, customers: DataFrame) -> DataFram
             .orderBy(label_rank("loyalty_tier", TIER_ORDER), "loyalty_tier", "discount_range"))
 
 
+def _month_index(col: str = "order_date") -> F.Column:
+    return F.year(col) * 12 + F.month(col) - 1
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each first-order month's customers who order in each later month.
+
+    A customer's cohort is the month of their first order (any status); they are active in
+    every month with an order. Orders are first reduced to distinct (customer, month) pairs,
+    so a customer with many orders adds at most one row per month, and the pairs, not the
+    orders, are joined to the first months.
+    """
+    active = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_id", _month_index().alias("_month")).distinct())
+    first = active.groupBy("customer_id").agg(F.min("_month").alias("_cohort"))
+    counts = (active.join(first, "customer_id")
+              .groupBy("_cohort", (F.col("_month") - F.col("_cohort")).alias("months_since_first"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # One row per cohort month: bounded by the number of months in the data.
+    sizes = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    month = F.format_string("%04d-%02d", F.floor(F.col("_cohort") / 12).cast("int"),
+                            (F.col("_cohort") % 12 + 1).cast("int"))
+    return (counts.join(F.broadcast(sizes), "_cohort")
+            .select(month.alias("cohort_month"), F.col("months_since_first").cast("int").alias("months_since_first"),
+                    "active_customers", "cohort_customers",
+                    div_half_up(F.col("active_customers") * 100, "cohort_customers", 2, 0, 0, PCT)
+                    .alias("retention_pct"))
+            .orderBy("cohort_month", "months_since_first"))
+
+
 def product_line_stats(items: DataFrame) -> DataFrame:
     """Per product: distinct orders, units, line revenue and line count, repeats counted once."""
     return (product_order_pairs(items).groupBy("product_id")
@@ -521,3 +551,15 @@ SELECT * FROM (
      CAST({_half_up(_cents('c.cs') + ' * 10000', _cents('allrev.allrev'), 2, 'DECIMAL(10,2)')} AS VARCHAR) || '%'
      FROM c, allrev)
 ORDER BY line_no"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS m FROM retail_orders
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS c FROM a GROUP BY customer_id),
+n AS (SELECT f.c, a.m - f.c AS since, count(*) AS active_customers FROM a JOIN f ON a.customer_id = f.customer_id
+      GROUP BY 1, 2),
+s AS (SELECT c, count(*) AS cohort_customers FROM f GROUP BY c)
+SELECT printf('%04d-%02d', CAST(n.c // 12 AS INTEGER), CAST(n.c % 12 + 1 AS INTEGER)) AS cohort_month,
+       CAST(n.since AS INTEGER) AS months_since_first, n.active_customers, s.cohort_customers,
+       {_half_up('n.active_customers * 10000', 's.cohort_customers', 2, 'DECIMAL(10,2)')} AS retention_pct
+FROM n JOIN s ON n.c = s.c ORDER BY 1, 2"""

@@ -26,6 +26,7 @@ CASES = [
     (jobs.churn_risk_by_tier, reports.CHURN_RISK_BY_TIER_SQL),
     (jobs.executive_summary, reports.EXECUTIVE_SUMMARY_SQL),
     (jobs.monthly_trend, reports.MONTHLY_TREND_SQL),
+    (jobs.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
     (jobs.discount_effectiveness, reports.DISCOUNT_EFFECTIVENESS_SQL),
     (jobs.monthly_segment_revenue, reports.MONTHLY_SEGMENT_REVENUE_SQL),
     (jobs.discount_impact_by_tier, reports.DISCOUNT_IMPACT_BY_TIER_SQL),
