@@ -195,6 +195,10 @@ def quality_trends(spark, folder, as_of=REPORT_DATE, days: int = 30) -> DataFram
     return Q.quality_trends(_log(spark, folder), as_of, days)
 
 
+def quality_rule_history(spark, folder) -> DataFrame:
+    return Q.quality_rule_history(_log(spark, folder))
+
+
 def _write_log(spark, log: DataFrame, path: str) -> DataFrame:
     """Write a log partitioned by check date and read it back with its own columns."""
     written = write_parquet(log.withColumn("check_date", F.to_date("checked_at")), path,

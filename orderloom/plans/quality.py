@@ -355,6 +355,21 @@ def quality_trends(log: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
             .orderBy(F.col("check_date").desc(), "check_category"))
 
 
+def quality_rule_history(log: DataFrame) -> DataFrame:
+    """Each logged rule result with the issue count of the same rule's previous logged run.
+
+    The window is partitioned by rule, so a task holds the logged runs of one rule; the log
+    keeps one row per failing rule per run, bounded by its retention.
+    """
+    by_rule = Window.partitionBy("check_name").orderBy("checked_at", "log_id")
+    previous = F.lag("issues_found").over(by_rule)
+    return (log.where(F.col("check_name").isNotNull())
+            .select("check_name", "check_category", "checked_at", "issues_found",
+                    previous.alias("previous_issues"),
+                    (F.col("issues_found") - previous).alias("change"))
+            .orderBy("check_name", "checked_at"))
+
+
 def issues_on(log: DataFrame, day: dt.date) -> DataFrame:
     """One row: log rows checked on ``day``."""
     return _on_day(log, day).agg(F.count(F.lit(1)).alias("total_issues_found"))
@@ -476,3 +491,9 @@ RUN_QUALITY_CHECKS_SQL = (
     "SELECT 'Data Quality Check Complete' AS status, CAST((SELECT count(*) FROM " + _TODAY + ") + "
     "(SELECT count(*) FROM (" + " UNION ALL ".join(_RULE_SQL.values()) + ") WHERE issues_found > 0) AS BIGINT) "
     "AS total_issues_found, TIMESTAMP '2024-07-01 12:00:00' AS completed_at")
+
+QUALITY_RULE_HISTORY_SQL = """
+SELECT check_name, check_category, checked_at, issues_found,
+       lag(issues_found) OVER (PARTITION BY check_name ORDER BY checked_at, log_id) AS previous_issues,
+       issues_found - lag(issues_found) OVER (PARTITION BY check_name ORDER BY checked_at, log_id) AS change
+FROM data_quality_log WHERE check_name IS NOT NULL ORDER BY check_name, checked_at"""

@@ -41,6 +41,7 @@ CASES = [
     (jobs.quality_severity_summary, quality.QUALITY_SEVERITY_SUMMARY_SQL),
     (jobs.latest_quality_report, quality.LATEST_QUALITY_REPORT_SQL),
     (jobs.quality_trends, quality.QUALITY_TRENDS_SQL),
+    (jobs.quality_rule_history, quality.QUALITY_RULE_HISTORY_SQL),
     (jobs.run_quality_checks, quality.RUN_QUALITY_CHECKS_SQL),
     (jobs.cleaned_customer_revenue, standardize.CLEANED_CUSTOMER_REVENUE_SQL),
     (jobs.dedupe_orders, cleanup.DEDUPE_ORDERS_SQL),
