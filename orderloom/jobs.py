@@ -53,38 +53,47 @@ def customer_revenue_summary(spark: SparkSession, folder: str, as_of: dt.date =
 
 
 def top_customers(spark, folder, as_of=REPORT_DATE, n: int = 20) -> DataFrame:
+    """The ``n`` customers with the highest revenue over orders of every status."""
     return R.top_customers(_summary(spark, folder, as_of), n)
 
 
 def top_share_summary(spark, folder, as_of=REPORT_DATE, pct: int = 15) -> DataFrame:
+    """Revenue share of the top ``pct`` percent of customers with positive revenue."""
     return R.top_share_summary(_summary(spark, folder, as_of), pct)
 
 
 def top_share_customers(spark, folder, as_of=REPORT_DATE, pct: int = 15) -> DataFrame:
+    """The top ``pct`` percent of positive-revenue customers in rank order, with percentile."""
     return R.top_share_customers(_summary(spark, folder, as_of), pct)
 
 
 def revenue_by_segment(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """Customers, revenue, average revenue per customer and share of revenue per segment."""
     return R.revenue_by_segment(_summary(spark, folder, as_of))
 
 
 def revenue_by_tier(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """As the segment report per loyalty tier, Platinum to Bronze."""
     return R.revenue_by_tier(_summary(spark, folder, as_of))
 
 
 def purchase_frequency(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """Customers bucketed by order count, with count, average and total revenue."""
     return R.purchase_frequency(_summary(spark, folder, as_of))
 
 
 def churn_risk(spark, folder, as_of=REPORT_DATE, min_days: int = 30, n: int = 20) -> DataFrame:
+    """The ``n`` paying customers idle longest (over ``min_days``), labelled by churn risk."""
     return R.churn_risk(_summary(spark, folder, as_of), min_days, n)
 
 
 def churn_risk_by_tier(spark, folder, as_of=REPORT_DATE, min_days: int = 30) -> DataFrame:
+    """At-risk customers and their revenue per loyalty tier and churn label."""
     return R.churn_risk_by_tier(_summary(spark, folder, as_of), min_days)
 
 
 def executive_summary(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """Eight text lines: customers, delivered orders and revenue, top-15% size and share."""
     customers, orders = _t(spark, folder, "customers", "retail_orders")
     return R.executive_summary(customers, orders, as_of)
 
@@ -92,26 +101,31 @@ def executive_summary(spark, folder, as_of=REPORT_DATE) -> DataFrame:
 # Order reports ------------------------------------------------------------------------
 
 def monthly_trend(spark, folder) -> DataFrame:
+    """Delivered orders per month: count, distinct customers, revenue, average value."""
     (orders,) = _t(spark, folder, "retail_orders")
     return R.monthly_trend(orders)
 
 
 def customer_cohort_retention(spark, folder) -> DataFrame:
+    """Share of each first-order month's customers who order in each later month."""
     (orders,) = _t(spark, folder, "retail_orders")
     return R.customer_cohort_retention(orders)
 
 
 def discount_effectiveness(spark, folder) -> DataFrame:
+    """Delivered orders per discount band: count, average value and revenue."""
     (orders,) = _t(spark, folder, "retail_orders")
     return R.discount_effectiveness(orders)
 
 
 def monthly_segment_revenue(spark, folder) -> DataFrame:
+    """Delivered order count and revenue per month and customer segment."""
     orders, customers = _t(spark, folder, "retail_orders", "customers")
     return R.monthly_segment_revenue(orders, customers)
 
 
 def discount_impact_by_tier(spark, folder) -> DataFrame:
+    """Delivered orders per loyalty tier and discount band."""
     orders, customers = _t(spark, folder, "retail_orders", "customers")
     return R.discount_impact_by_tier(orders, customers)
 
@@ -119,16 +133,19 @@ def discount_impact_by_tier(spark, folder) -> DataFrame:
 # Product reports ----------------------------------------------------------------------
 
 def top_products(spark, folder, n: int = 15) -> DataFrame:
+    """The ``n`` products with the highest line revenue, with orders, units and margin."""
     products, items = _t(spark, folder, "products", "order_items")
     return R.top_products(products, items, n)
 
 
 def category_performance(spark, folder) -> DataFrame:
+    """Per category: products sold, orders, units, line revenue and average line revenue."""
     products, items = _t(spark, folder, "products", "order_items")
     return R.category_performance(products, items)
 
 
 def slow_movers(spark, folder, max_orders: int = 7) -> DataFrame:
+    """Products in at most ``max_orders`` distinct orders, labelled as clearance candidates."""
     products, items = _t(spark, folder, "products", "order_items")
     return R.slow_movers(products, items, max_orders)
 
@@ -172,10 +189,12 @@ dq_zero_stock_active = _rule_job("dq_zero_stock_active")
 
 
 def quality_check_group(spark, folder, category: str = "Missing Data", as_of=REPORT_DATE) -> DataFrame:
+    """Result rows of the quality rules of one category, passing rules included."""
     return Q.quality_check_group(_db(spark, folder), category, as_of)
 
 
 def quality_scorecard(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """All nineteen quality rule results with their error rate; the log is not touched."""
     return Q.quality_scorecard(_db(spark, folder), as_of)
 
 
@@ -184,18 +203,22 @@ def _log(spark, folder) -> DataFrame:
 
 
 def quality_severity_summary(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """One day's log rows per severity, with the affected categories."""
     return Q.quality_severity_summary(_log(spark, folder), as_of)
 
 
 def latest_quality_report(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """One day's log rows with their error rate, most severe and largest first."""
     return Q.latest_quality_report(_log(spark, folder), as_of)
 
 
 def quality_trends(spark, folder, as_of=REPORT_DATE, days: int = 30) -> DataFrame:
+    """Daily log totals per check category over the last ``days`` days."""
     return Q.quality_trends(_log(spark, folder), as_of, days)
 
 
 def quality_rule_history(spark, folder) -> DataFrame:
+    """Each logged rule result with the same rule's previous issue count and the change."""
     return Q.quality_rule_history(_log(spark, folder))
 
 
@@ -247,21 +270,25 @@ def run_quality_checks(spark, folder, now: dt.datetime = RUN_TIME, out_dir: str
 # Order cleanup --------------------------------------------------------------------------
 
 def dedupe_orders(spark, folder) -> DataFrame:
+    """Orders without re-entries: the lowest id per customer, date and amount is kept."""
     (orders,) = _t(spark, folder, "retail_orders")
     return C.dedupe_orders(orders)
 
 
 def purge_dead_orders(spark, folder, days_threshold: int = 90, as_of=REPORT_DATE) -> DataFrame:
+    """Orders without cancelled, failed and refunded ones older than ``days_threshold``."""
     (orders,) = _t(spark, folder, "retail_orders")
     return C.purge_dead_orders(orders, days_threshold, as_of)
 
 
 def drop_orphan_items(spark, folder) -> DataFrame:
+    """Order lines whose order exists (NULL-order lines stay while there are orders)."""
     items, orders = _t(spark, folder, "order_items", "retail_orders")
     return C.drop_orphan_items(items, orders)
 
 
 def flag_incomplete_orders(spark, folder) -> DataFrame:
+    """Orders with pending ones that have no lines marked Incomplete."""
     orders, items = _t(spark, folder, "retail_orders", "order_items")
     return C.flag_incomplete_orders(orders, items)
 
@@ -295,11 +322,13 @@ def order_cleanup(spark, folder, days_threshold: int = 90, as_of=REPORT_DATE, no
 # Discounts ------------------------------------------------------------------------------
 
 def customer_lifetime_value(spark, folder) -> DataFrame:
+    """Per order, the total of the same customer's other delivered orders."""
     (orders,) = _t(spark, folder, "retail_orders")
     return D.customer_lifetime_value(orders)
 
 
 def quote_discounts(spark, folder) -> DataFrame:
+    """Each order's tiered discount quote, without changing the orders."""
     orders, customers = _t(spark, folder, "retail_orders", "customers")
     return D.quote_discounts(orders, customers)
 
@@ -324,6 +353,7 @@ def apply_discounts(spark, folder, out_dir: str | None = None) -> DataFrame:
 
 
 def repeated_discount_rounds(spark, folder, rounds: int = 2) -> DataFrame:
+    """Orders after applying the discount ``rounds`` times, each round on the last."""
     orders, customers = _t(spark, folder, "retail_orders", "customers")
     return D.repeated_discount_rounds(orders, customers, rounds)
 
@@ -347,18 +377,22 @@ def stale_pricing_detection_full(spark, folder, as_of=REPORT_DATE, now=RUN_TIME,
 
 
 def stale_pricing_detection(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """Products whose price has not changed for over 180 days, with the action to take."""
     return _stale(spark, folder, as_of)
 
 
 def stale_pricing_by_category(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """Stale-priced products per category with their average and largest age."""
     return P.stale_pricing_by_category(_stale(spark, folder, as_of))
 
 
 def stale_pricing_status(spark, folder, as_of=REPORT_DATE, now=RUN_TIME) -> DataFrame:
+    """One status row for a stale-pricing run: products flagged and when."""
     return P.stale_pricing_status(_stale(spark, folder, as_of), now)
 
 
 def stale_price_sales_exposure(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """Recent delivered sales of each stale-priced product."""
     items, orders = _t(spark, folder, "order_items", "retail_orders")
     return P.stale_price_sales_exposure(_stale(spark, folder, as_of), items, orders, as_of)
 
@@ -366,43 +400,51 @@ def stale_price_sales_exposure(spark, folder, as_of=REPORT_DATE) -> DataFrame:
 # Standardization ------------------------------------------------------------------------
 
 def standardize_names(spark, folder) -> DataFrame:
+    """Customers with two-word ASCII names proper-cased."""
     (customers,) = _t(spark, folder, "customers")
     return customers.withColumn("customer_name", S.proper_name("customer_name"))
 
 
 def standardize_emails(spark, folder) -> DataFrame:
+    """Customer emails trimmed and lower-cased."""
     (customers,) = _t(spark, folder, "customers")
     return customers.select("customer_id", S.clean_email("email").alias("email"))
 
 
 def standardize_phones(spark, folder) -> DataFrame:
+    """Customer phone numbers reduced to their digits."""
     (customers,) = _t(spark, folder, "customers")
     return customers.select("customer_id", S.digits_only("phone").alias("phone"))
 
 
 def standardize_states(spark, folder) -> DataFrame:
+    """Customer states trimmed and upper-cased."""
     (customers,) = _t(spark, folder, "customers")
     return customers.select("customer_id", S.clean_state("state").alias("state"))
 
 
 def capitalize_product_names(spark, folder) -> DataFrame:
+    """Product names with a leading lower-case ASCII letter capitalized."""
     (products,) = _t(spark, folder, "products")
     return products.select("product_id", S.capitalized("product_name").alias("product_name"))
 
 
 def standardize_categories(spark, folder) -> DataFrame:
+    """Product category and subcategory: capital first letter, lower-case rest, trimmed."""
     (products,) = _t(spark, folder, "products")
     flagged = S.standardize_products(products, RUN_TIME)
     return flagged.select("product_id", "category", "subcategory")
 
 
 def round_prices(spark, folder) -> DataFrame:
+    """Product prices and costs rounded half away from zero to cents."""
     (products,) = _t(spark, folder, "products")
     return products.select("product_id", F.round("unit_price", 2).cast("decimal(10,2)").alias("unit_price"),
                            F.round("cost", 2).cast("decimal(10,2)").alias("cost"))
 
 
 def reconcile_order_totals(spark, folder) -> DataFrame:
+    """Orders whose total is the sum of their line totals where they have lines."""
     orders, items = _t(spark, folder, "retail_orders", "order_items")
     return S.without_flags(S.reconcile_orders(orders, items))
 
@@ -439,6 +481,7 @@ def standardize_data_full(spark, folder, now=RUN_TIME, out_dir: str | None = Non
 
 
 def standardize_data(spark, folder, now=RUN_TIME, out_dir: str | None = None) -> DataFrame:
+    """Summary row of a full standardization; the standardized tables are written beside it."""
     return standardize_data_full(spark, folder, now, out_dir)[1]
 
 
@@ -476,6 +519,7 @@ def cleaned_customer_revenue(spark, folder, as_of=REPORT_DATE, now=RUN_TIME,
 # Loading --------------------------------------------------------------------------------
 
 def conform_customer_intake(spark, folder) -> DataFrame:
+    """Sign-up forms cast to the customer schema with declared defaults, without ids."""
     (intake,) = _t(spark, folder, "customer_intake")
     return L.conform_customer_intake(intake)
 
@@ -520,10 +564,12 @@ def load_retail_tables(spark, folder, out_dir: str | None = None) -> DataFrame:
 
 
 def load_summary(spark, folder) -> DataFrame:
+    """One-row load check: rows per table and total order amount over all statuses."""
     return L.load_summary(_db(spark, folder))
 
 
 def generate_order_items(spark, folder, seed: int = 42) -> DataFrame:
+    """One stand-in line per order from a seeded hash draw of product and quantity."""
     orders, products = _t(spark, folder, "retail_orders", "products")
     return G.generate_order_items(orders, products, seed)
 
@@ -531,11 +577,13 @@ def generate_order_items(spark, folder, seed: int = 42) -> DataFrame:
 # Profiles -------------------------------------------------------------------------------
 
 def customer_360(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """One profile row per customer: all-status and delivered revenue, recency, bucket, churn."""
     customers, orders = _t(spark, folder, "customers", "retail_orders")
     return PR.customer_360(customers, orders, as_of)
 
 
 def product_health(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """One row per product: sales movement, price staleness, stock and margin flags."""
     tables = load_tables(spark, folder, ["products", "order_items", "retail_orders", "pricing_history"])
     return PR.product_health(tables, as_of)
 
@@ -543,19 +591,23 @@ def product_health(spark, folder, as_of=REPORT_DATE) -> DataFrame:
 # Approximate reports ------------------------------------------------------------------------
 
 def approx_monthly_unique_customers(spark, folder) -> DataFrame:
+    """Estimated distinct customers per month of delivered orders."""
     (orders,) = _t(spark, folder, "retail_orders")
     return A.approx_monthly_unique_customers(orders)
 
 
 def approx_customer_revenue_quantiles(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of revenue per segment."""
     return A.approx_customer_revenue_quantiles(_summary(spark, folder, as_of))
 
 
 def approx_top_share_summary(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """Approximate revenue share of the top 15% of customers, without a global sort."""
     return A.approx_top_share_summary(_summary(spark, folder, as_of))
 
 
 def approx_product_order_counts(spark, folder) -> DataFrame:
+    """Products in at least half a percent of the orders with lines, with order counts."""
     (items,) = _t(spark, folder, "order_items")
     return A.approx_product_order_counts(items)
 
@@ -563,11 +615,13 @@ def approx_product_order_counts(spark, folder) -> DataFrame:
 # Models -----------------------------------------------------------------------------------
 
 def churn_propensity_model(spark, folder, as_of=REPORT_DATE, horizon_days: int = 90) -> DataFrame:
+    """Each ordering customer's learned probability of placing no order in the next horizon."""
     customers, orders, items = _t(spark, folder, "customers", "retail_orders", "order_items")
     return M.churn_propensity_model(customers, orders, items, as_of, horizon_days)
 
 
 def customer_value_clusters(spark, folder, as_of=REPORT_DATE, k: int = 4) -> DataFrame:
+    """Ordering customers grouped by recency, frequency and spend with k-means."""
     return M.customer_value_clusters(_summary(spark, folder, as_of), k)
 
 

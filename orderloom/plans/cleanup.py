@@ -101,6 +101,7 @@ def cleanup_orders(orders: DataFrame, items: DataFrame, days_threshold: int, as_
 
 
 def cleanup_summary(removed: Column, updated: Column, days_threshold: int, completed_at: Column) -> list[Column]:
+    """Columns of the cleanup's one-row summary."""
     return [F.lit("Order Cleanup Complete").alias("status"),
             removed.cast("bigint").alias("records_deleted"),
             updated.cast("bigint").alias("records_updated"),

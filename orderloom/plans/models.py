@@ -13,8 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import ci_in, is_delivered
@@ -75,6 +74,26 @@ def _churn_pipeline() -> Pipeline:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
 
 
+def _standardized(features: list[str], mean, std) -> list[Column]:
+    """The scaler's output as plain columns (a constant feature contributes 0)."""
+    return [((F.col(c) - float(m)) / float(sd)) if sd > 0 else F.lit(0.0)
+            for c, m, sd in zip(features, mean, std)]
+
+
+def _churn_score(model) -> Column:
+    """The fitted model's probability of label 1, as a Spark expression.
+
+    Scoring with the coefficients keeps the work in generated code and avoids shipping the
+    model object to the executors.
+    """
+    scaler, lr = model.stages[1], model.stages[2]
+    margin = F.lit(float(lr.intercept))
+    for weight, value in zip(lr.coefficients.toArray(), _standardized(CHURN_FEATURES, scaler.mean.toArray(),
+                                                                       scaler.std.toArray())):
+        margin = margin + F.lit(float(weight)) * value
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def _holdout(df: DataFrame, share: int = 20) -> tuple[DataFrame, DataFrame]:
     """Deterministic split by a hash of the customer id: ``share`` percent held out."""
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(100))
@@ -85,7 +104,8 @@ def churn_model_auc(customers, orders, items, as_of: dt.date, horizon_days: int
     """Area under the ROC curve of the churn model on held-out customers."""
     train, test = _holdout(churn_training_set(customers, orders, items, as_of, horizon_days))
     model = _churn_pipeline().fit(train)
-    return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    scored = test.select("label", _churn_score(model).alias("score"))
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(scored)
 
 
 def churn_propensity_model(customers, orders, items, as_of: dt.date, horizon_days: int = 90) -> DataFrame:
@@ -96,7 +116,7 @@ def churn_propensity_model(customers, orders, items, as_of: dt.date, horizon_day
     """
     model = _churn_pipeline().fit(churn_training_set(customers, orders, items, as_of, horizon_days))
     current = customer_features(customers, orders, items, as_of)
-    scored = model.transform(current).withColumn("churn_score", vector_to_array("probability")[1])
+    scored = current.withColumn("churn_score", _churn_score(model))
     return scored.select(
         "customer_id", F.col("recency_days").cast("int").alias("days_since_last_order"),
         F.col("order_count").cast("bigint").alias("orders_to_date"), "churn_score",
@@ -108,7 +128,8 @@ def customer_value_clusters(crs: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     """Group ordering customers by recency, frequency and spend with k-means.
 
     Spend is log-scaled and all three are standardized before clustering. Clusters are
-    numbered by their mean spend, 1 for the highest.
+    numbered by their mean spend, 1 for the highest. Customers are assigned to the nearest
+    of the k learned centres with plain expressions.
     """
     ordering = crs.where((F.col("total_orders") > 0) & F.col("total_revenue").isNotNull()
                          & F.col("days_since_last_order").isNotNull())
@@ -117,14 +138,25 @@ def customer_value_clusters(crs: DataFrame, k: int = 4, seed: int = 7) -> DataFr
         F.col("total_orders").cast("double").alias("frequency"),
         F.col("total_revenue").cast("double").alias("monetary"),
         (F.signum("total_revenue") * F.log1p(F.abs(F.col("total_revenue").cast("double")))).alias("log_spend"))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=["recency_days", "frequency", "log_spend"], outputCol="_raw"),
+    inputs = ["recency_days", "frequency", "log_spend"]
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="_cluster", k=k, seed=seed)])
-    assigned = pipeline.fit(rfm).transform(rfm).drop("_raw", "features")
+        KMeans(featuresCol="features", predictionCol="_cluster", k=k, seed=seed)]).fit(rfm)
+    scaler, kmeans = model.stages[1], model.stages[2]
+    scaled = _standardized(inputs, scaler.mean.toArray(), scaler.std.toArray())
+    centres = [c.tolist() for c in kmeans.clusterCenters()]
+    distances = [sum(((x - float(v)) * (x - float(v)) for x, v in zip(scaled, centre)), F.lit(0.0))
+                 for centre in centres]
+    nearest = F.lit(0)
+    best = distances[0]
+    for i, d in enumerate(distances[1:], start=1):
+        nearest = F.when(d < best, F.lit(i)).otherwise(nearest)
+        best = F.least(best, d)
+    assigned = rfm.withColumn("_cluster", nearest)
     # At most k rows: ranking them in one window is bounded.
     ranks = (assigned.groupBy("_cluster").agg(F.avg("monetary").alias("_mean_spend"))
-             .withColumn("value_rank", F.row_number().over(Window.orderBy(F.col("_mean_spend").desc()))))
+             .withColumn("value_rank", F.row_number().over(Window.orderBy(F.col("_mean_spend").desc(), "_cluster"))))
     return (assigned.join(F.broadcast(ranks), "_cluster")
             .select("customer_id", F.col("value_rank").cast("int").alias("value_segment"),
                     F.col("recency_days").cast("int").alias("recency_days"),

@@ -56,6 +56,7 @@ def stale_pricing_by_category(stale: DataFrame) -> DataFrame:
 
 
 def stale_pricing_status(stale: DataFrame, now: dt.datetime) -> DataFrame:
+    """One status row: the number of stale-priced products and the run time."""
     return stale.agg(F.count(F.lit(1)).alias("products_flagged")).select(
         F.lit("Stale Pricing Detection Complete").alias("status"), "products_flagged",
         ts_ntz(now).alias("report_generated_at"))

@@ -82,6 +82,7 @@ RESULT_COLUMNS = ["check_name", "check_category", "records_checked", "issues_fou
 
 
 def rules_of(category: str) -> list[str]:
+    """Names of the rules of one category, in run order."""
     return [r.name for r in RULES if r.category == category]
 
 
@@ -273,6 +274,7 @@ def quality_check_group(t: Tables, category: str, as_of: dt.date) -> DataFrame:
 
 
 def error_rate(issues="issues_found", checked="records_checked") -> Column:
+    """Issues per record checked, in percent, half up to 2 places; NULL when nothing was checked."""
     return div_half_up(F.col(issues) * 100, checked, 2, 0, 0, T.DecimalType(10, 2))
 
 

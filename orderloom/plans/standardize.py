@@ -38,14 +38,17 @@ def proper_name(col) -> Column:
 
 
 def clean_email(col) -> Column:
+    """Trim surrounding spaces (U+0020 only) and lower-case."""
     return F.lower(F.trim(_c(col)))
 
 
 def digits_only(col) -> Column:
+    """Keep the characters 0-9 only; the result may be empty."""
     return F.regexp_replace(_c(col), "[^0-9]", "")
 
 
 def clean_state(col) -> Column:
+    """Trim surrounding spaces (U+0020 only) and upper-case."""
     return F.upper(F.trim(_c(col)))
 
 
@@ -131,10 +134,12 @@ def reconcile_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def flag_columns(df: DataFrame) -> list[str]:
+    """The per-step change flags a standardized table carries."""
     return [c for c in df.columns if c.startswith("_chg_")]
 
 
 def without_flags(df: DataFrame) -> DataFrame:
+    """The table without its change flags."""
     return df.drop(*flag_columns(df))
 
 
@@ -151,6 +156,7 @@ def standardize_data(customers: DataFrame, products: DataFrame, orders: DataFram
 
 
 def standardize_summary(total_updated: Column, now: dt.datetime) -> list[Column]:
+    """Columns of the standardization's one-row summary."""
     return [F.lit("Data Standardization Complete").alias("status"),
             total_updated.cast("bigint").alias("total_records_updated"),
             F.lit("All text fields formatted, prices rounded, data cleaned").alias("actions_performed"),

@@ -47,3 +47,22 @@ def test_executive_summary_lines(spark):
     rows = jobs.executive_summary(spark, data_dir()).collect()
     assert [r.line_no for r in rows] == list(range(1, 9))
     assert rows[4].value.startswith("$") and rows[7].value.endswith("%")
+
+
+def test_cohort_retention_starts_at_full_cohort(spark):
+    rows = jobs.customer_cohort_retention(spark, data_dir()).collect()
+    first = [r for r in rows if r.months_since_first == 0]
+    assert first and all(r.active_customers == r.cohort_customers and r.retention_pct == 100 for r in first)
+    assert all(r.months_since_first >= 0 and r.active_customers <= r.cohort_customers for r in rows)
+    assert _is_sorted(rows, lambda r: (r.cohort_month, r.months_since_first))
+
+
+def test_rule_history_changes_follow_previous_runs(spark):
+    rows = jobs.quality_rule_history(spark, data_dir()).collect()
+    assert _is_sorted(rows, lambda r: (r.check_name, r.checked_at))
+    previous = {}
+    for r in rows:
+        assert r.previous_issues == previous.get(r.check_name)
+        if r.previous_issues is not None:
+            assert r.change == r.issues_found - r.previous_issues
+        previous[r.check_name] = r.issues_found
