@@ -124,21 +124,22 @@ def stream_monthly_trend(spark: SparkSession, folder: str, out_dir: str | None =
     customers new to a month, so distinct customers stay exact without re-reading history.
     """
     out = _out(spark, out_dir, "stream_monthly_trend")
-    root = f"{out}/increments"
-    ensure_increments(spark, root, _MONTH_DELTA)
+    totals_root, customers_root = f"{out}/order_totals", f"{out}/new_customers"
+    ensure_increments(spark, totals_root, _MONTH_DELTA)
+    ensure_increments(spark, customers_root, _MONTH_DELTA)
     null_long = F.lit(None).cast("bigint")
 
     def add_totals(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("month").agg(
             F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY_SUM).alias("revenue"),
             F.count("total_amount").alias("priced"), null_long.alias("new_customers"))
-        write_increment(delta, f"{root}/{BATCH_COLUMN}=totals", batch_id)
+        write_increment(delta, totals_root, batch_id)
 
     def add_customers(batch: DataFrame, batch_id: int) -> None:
         delta = batch.where(F.col("customer_id").isNotNull()).groupBy("month").agg(
             null_long.alias("orders"), F.lit(None).cast(MONEY_SUM).alias("revenue"), null_long.alias("priced"),
             F.count(F.lit(1)).alias("new_customers"))
-        write_increment(delta, f"{root}/{BATCH_COLUMN}=customers", batch_id)
+        write_increment(delta, customers_root, batch_id)
 
     def delivered():
         orders = stream_table(spark, folder, "retail_orders", max_files_per_trigger)
@@ -148,7 +149,9 @@ def stream_monthly_trend(spark: SparkSession, folder: str, out_dir: str | None =
     run_until_caught_up(delivered(), f"{out}/_checkpoint_totals", add_totals)
     run_until_caught_up(delivered().select("month", "customer_id").dropDuplicates(["month", "customer_id"]),
                         f"{out}/_checkpoint_customers", add_customers)
-    increments = spark.read.option("recursiveFileLookup", "true").schema(_MONTH_DELTA).parquet(root)
+    columns = _MONTH_DELTA.fieldNames()
+    increments = (read_increments(spark, totals_root).select(*columns)
+                  .unionByName(read_increments(spark, customers_root).select(*columns)))
     per_month = increments.groupBy("month").agg(
         F.sum("orders").alias("total_orders"), F.sum("revenue").alias("_revenue"),
         F.sum("priced").alias("_priced"), F.coalesce(F.sum("new_customers"), F.lit(0)).alias("unique_customers"))
