@@ -1,9 +1,11 @@
 """Order-line helpers.
 
 The order feed re-sends some lines; a repeat is identical in every column, so any copy can
-be kept. Dropping repeats on ``(key, order_item_id)`` after partitioning the lines by the key
-the next step needs gives the same rows as dropping them on the line id alone, and lets the
-dedupe, the aggregate and a join on that key share one shuffle of the lines.
+be kept. Dropping repeats is an aggregate, so Spark first collapses the copies inside each
+map task and only then shuffles: even a line re-sent millions of times moves one copy per
+task. The shuffle key is the line id together with the key the next step needs, which
+spreads the lines evenly even when one order or one product holds a large share of them;
+the per-order or per-product totals that follow again aggregate map-side first.
 """
 
 from __future__ import annotations
@@ -13,29 +15,22 @@ from pyspark.sql import functions as F
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """One row per ``order_item_id`` (one shuffle on the line id, whose values are spread evenly)."""
+    """One row per ``order_item_id``."""
     return items.dropDuplicates(["order_item_id"])
 
 
 def lines_by_order(items: DataFrame) -> DataFrame:
-    """Distinct lines with a non-NULL order id, hash-partitioned by ``order_id``.
+    """Distinct lines with a non-NULL order id.
 
-    A later aggregate or join on ``order_id`` reuses the partitioning. Lines without an
-    order id are left out; callers that need them handle them apart, so a mass of NULL
-    keys never lands in one task.
+    Lines without an order id are left out; callers that need them handle them apart.
     """
-    return (items.where(F.col("order_id").isNotNull()).repartition("order_id")
-            .dropDuplicates(["order_id", "order_item_id"]))
+    return items.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id", "order_item_id"])
 
 
 def product_order_pairs(items: DataFrame) -> DataFrame:
     """Per (product, order) pair of distinct lines with a product: units, revenue and the
-    number of lines with a line total.
-
-    Lines are partitioned by the pair, not by product, so the best-selling product is spread
-    over all tasks; the per-product totals that follow aggregate pairs map-side first.
-    """
-    lines = (items.where(F.col("product_id").isNotNull()).repartition("product_id", "order_id")
+    number of lines with a line total."""
+    lines = (items.where(F.col("product_id").isNotNull())
              .dropDuplicates(["product_id", "order_id", "order_item_id"]))
     return lines.groupBy("product_id", "order_id").agg(
         F.sum("quantity").alias("_units"), F.sum("line_total").alias("_revenue"),

@@ -68,8 +68,7 @@ def recent_delivered_sales(items: DataFrame, orders: DataFrame, as_of: dt.date,
                            & (F.col("order_date") > F.date_sub(F.lit(as_of), days))
                            & (F.col("order_date") <= F.lit(as_of)))
               .select("order_id"))
-    # Lines partitioned by order serve the semi join and the (product, order) pairs without
-    # another shuffle; only the pair totals move to the per-product aggregate.
+    # Lines are reduced to (product, order) pairs before the per-product totals.
     lines = lines_by_order(items).where(F.col("product_id").isNotNull()).join(recent, "order_id", "left_semi")
     pairs = lines.groupBy("product_id", "order_id").agg(
         F.sum("quantity").alias("_units"), F.sum("line_total").alias("_revenue"))

@@ -201,8 +201,8 @@ def _order_counts(t: Tables, as_of: dt.date, wanted: set[str]) -> DataFrame | No
 def _item_counts(t: Tables, wanted: set[str]) -> DataFrame | None:
     if not wanted & {"dq_high_quantity", "dq_orphan_item", "dq_invalid_product_ref"}:
         return None
-    # Lines with an order id are deduplicated in the partitioning of the order join; lines
-    # without one are deduplicated apart and are orphans by definition.
+    # Lines with an order id are checked against the orders; lines without one are
+    # deduplicated apart and are orphans by definition.
     keyed = lines_by_order(t.order_items)
     unkeyed = distinct_lines(t.order_items.where(F.col("order_id").isNull()))
     if "dq_orphan_item" in wanted:
