@@ -226,3 +226,17 @@ CLEANED_CUSTOMER_REVENUE_SQL = (
     "c AS (SELECT customer_id, " + _proper_sql("customer_name") + " AS customer_name, customer_segment, "
     "loyalty_tier, trim(city, ' ') AS city, upper(trim(state, ' ')) AS state FROM customers), "
     + customer_revenue_summary_cte("c", "o") + " SELECT * FROM crs")
+
+# Every step but the category step returns its own output unchanged, and the category step
+# settles on its second application, so a run takes at most three rounds: everything, then
+# only categories whose first character was a space, then nothing.
+STANDARDIZE_TO_FIXPOINT_SQL = f"""
+WITH r1 AS (SELECT total_records_updated AS n FROM ({STANDARDIZE_DATA_SQL})),
+p1 AS (SELECT {_CATEGORY} AS category, {_SUBCATEGORY} AS subcategory FROM products),
+r2 AS (SELECT count(*) FILTER (WHERE category IS DISTINCT FROM {_CATEGORY}
+                               OR subcategory IS DISTINCT FROM {_SUBCATEGORY}) AS n FROM p1)
+SELECT round_no, CAST(total AS BIGINT) AS total_records_updated FROM (
+  SELECT 1 AS round_no, r1.n AS total FROM r1
+  UNION ALL SELECT 2, r2.n FROM r1, r2 WHERE r1.n > 0
+  UNION ALL SELECT 3, 0 FROM r1, r2 WHERE r1.n > 0 AND r2.n > 0)
+ORDER BY round_no"""

@@ -67,6 +67,7 @@ CASES = [
     (jobs.reconcile_order_totals, standardize.RECONCILE_ORDER_TOTALS_SQL),
     (jobs.trim_text_fields, standardize.TRIM_TEXT_FIELDS_SQL),
     (jobs.standardize_data, standardize.STANDARDIZE_DATA_SQL),
+    (jobs.standardize_to_fixpoint, standardize.STANDARDIZE_TO_FIXPOINT_SQL),
     (jobs.conform_customer_intake, loading.CONFORM_CUSTOMER_INTAKE_SQL),
     (jobs.append_customer_intake, loading.APPEND_CUSTOMER_INTAKE_SQL),
     (jobs.load_summary, loading.LOAD_SUMMARY_SQL),
