@@ -308,17 +308,27 @@ def top_products(products: DataFrame, items: DataFrame, n: int = 15) -> DataFram
 
 
 def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Per product category: products sold, orders, units and line revenue."""
-    # Lines are first reduced to (product, order) pairs, so the join to products and the
-    # two distinct counts work on pairs rather than on raw lines.
-    joined = product_order_pairs(items).join(products.select("product_id", "category"), "product_id", "inner")
-    return (joined.groupBy(ci("category").alias("_key"))
-            .agg(F.min("category").alias("category"),
-                 F.countDistinct("product_id").alias("product_count"),
-                 F.countDistinct("order_id").alias("total_orders"),
-                 F.sum("_units").alias("units_sold"),
-                 F.sum("_revenue").alias("_sum"),
-                 F.sum("_priced_lines").alias("_n"))
+    """Per product category: products sold, orders, units and line revenue.
+
+    Lines are first reduced to (product, order) pairs. The order count comes from a
+    (category, order) aggregate that also carries the sums, and the product count from the
+    distinct product ids of the lines, so no pair is expanded once per distinct count.
+    """
+    joined = product_order_pairs(items).join(
+        products.select("product_id", "category", ci("category").alias("_key")), "product_id", "inner")
+    per_order = (joined.groupBy("_key", "order_id")
+                 .agg(F.min("category").alias("_label"), F.sum("_units").alias("_units"),
+                      F.sum("_revenue").alias("_revenue"), F.sum("_priced_lines").alias("_priced_lines")))
+    per_category = per_order.groupBy("_key").agg(
+        F.min("_label").alias("category"), F.count("order_id").alias("total_orders"),
+        F.sum("_units").alias("units_sold"), F.sum("_revenue").alias("_sum"), F.sum("_priced_lines").alias("_n"))
+    # Which products sold needs only their ids: a distinct over one column, at most one row
+    # per product per task before the shuffle.
+    sold_ids = items.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    products_sold = (sold_ids.join(products.select("product_id", ci("category").alias("_product_key")),
+                                   "product_id", "inner")
+                     .groupBy("_product_key").agg(F.count(F.lit(1)).alias("product_count")))
+    return (per_category.join(products_sold, per_category["_key"].eqNullSafe(products_sold["_product_key"]))
             .select("category", "product_count", "total_orders",
                     F.col("units_sold").cast("bigint").alias("units_sold"),
                     F.col("_sum").cast(MONEY_SUM).alias("total_revenue"),
