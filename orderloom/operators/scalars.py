@@ -10,6 +10,9 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of ``one_row`` to every row of ``df``.
 
     ``one_row`` must be a global aggregate (an ``agg`` without grouping), so it has exactly
-    one row; it is broadcast, and ``df`` is neither shuffled nor multiplied.
+    one row. It is evaluated once as a scalar subquery and read by every task as a constant:
+    nothing is joined, shuffled or multiplied.
     """
-    return df.join(F.broadcast(one_row), how="cross")
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return (df.withColumn("_row", packed)
+            .select(*[F.col(c) for c in df.columns], *[F.col("_row").getField(c).alias(c) for c in one_row.columns]))
