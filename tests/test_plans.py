@@ -35,3 +35,16 @@ def test_customer_rank_is_not_a_single_partition_window(spark):
     # Single-partition steps only gather one-row partial totals or the per-partition row
     # counts (one row per partition), never customer rows.
     assert all("_n#" in lines[i + 1] or "HashAggregate(keys=[]" in lines[i + 1] for i in single)
+
+
+def test_no_cross_joins(spark):
+    for job in [jobs.top_share_summary, jobs.executive_summary, jobs.revenue_by_segment, jobs.quality_scorecard,
+                jobs.order_cleanup, jobs.apply_discounts, jobs.generate_order_items, jobs.category_performance]:
+        plan = _plan(job(spark, data_dir()))
+        assert "CartesianProduct" not in plan
+        assert "Cross" not in plan
+
+
+def test_model_scoring_runs_without_python(spark):
+    plan = _plan(jobs.churn_propensity_model(spark, data_dir()))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "ScalaUDF" not in plan
