@@ -336,3 +336,13 @@ def test_rule_detail_text(spark):
     t = Tables(customers=customers_df(spark, [(1, "A", "Gold", None)]))
     row = quality.run_rule(t, "dq_missing_email", AS_OF).first()
     assert row.issue_details == "1 customers have missing email addresses"
+
+
+def test_approximate_share_without_paying_customers(spark):
+    from orderloom.plans import approx
+
+    row = approx.approx_top_share_summary(_crs(spark, [-5, 0])).first()
+    assert (row.top_customer_count, row.total_company_revenue, row.approx_top_revenue,
+            row.approx_revenue_percentage) == (0, None, None, None)
+    exact = approx.approx_top_share_summary(_crs(spark, [10, 20, 30, 40])).first()
+    assert exact.top_customer_count == 1 and exact.approx_top_revenue == 40.0
