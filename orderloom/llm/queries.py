@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import decontaminate, packing
+from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.sources.tables import table_path
 
 
@@ -24,3 +25,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return packing.pack_documents(read(spark, folder, "documents"), packing.tokenizer_file())
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates each document belongs to, and whether it would stay."""
+    groups = near_duplicate_groups(read(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
