@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.components import connected_components
@@ -123,10 +123,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def _link_members(members: DataFrame, source: DataFrame, similarity: float, width: int) -> DataFrame:
     """``(node, root)`` over all similar pairs that share a bucket.
 
-    Comparing all pairs of a bucket would cost the square of its size. Instead a few members
-    lead at a time and are compared with those not yet connected to them. A bucket is done when
-    it is connected, or when every member outside its largest part has led: then each pair that
-    could still connect two parts has been compared.
+    Comparing all pairs of a bucket would cost the square of its size. Instead one member of
+    each unconnected part leads and is compared with the rest, as long as that connects more.
+    Documents of buckets still in parts are then matched on their rare word runs, which finds
+    every pair across parts that can be similar at all.
     """
     @F.arrow_udf("binary")
     def runs(column: pa.Array) -> pa.Array:
@@ -141,48 +141,64 @@ def _link_members(members: DataFrame, source: DataFrame, similarity: float, widt
     def resemblance(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([_shared(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("lead", "id").alias("a"), F.greatest("lead", "id").alias("b")).distinct()
+        compared = saved(pairs, "pairs").join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a") \
+            .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
+        return compared.select("a", "b", resemblance("x", "y").alias("j")).filter(F.col("j") >= similarity).select("a", "b")
+
     sets = saved(source.join(members.select("id").distinct(), "id", "left_semi")
                  .select("id", runs("text").alias("runs")), "runs")
-    none = members.sparkSession.createDataFrame([], members.select(
-        F.col("id").alias("node"), F.col("id").alias("root")).schema)
-    roots, links = none, none.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    open_, lead = members.select("bucket", "id", F.lit(False).alias("led"), F.col("id").alias("part")), 1
+    leads = saved(members.groupBy("bucket").agg(F.min("id").alias("lead")), "leads")
+    links = saved(similar(members.join(leads, "bucket").filter("id > lead")), "links")
     while True:
-        if lead == 1:
-            first = open_.groupBy("bucket").agg(F.min("id").alias("a"))
-        else:
-            ranked = F.row_number().over(_by_bucket())
-            first = open_.filter("NOT led AND NOT main").select("bucket", "part", F.col("id").alias("a"), ranked.alias("k")) \
-                .filter(F.col("k") <= lead).select("bucket", "a", F.col("part").alias("of"))
-        first = saved(first, "leads")
-        pairs = open_.join(first, "bucket").filter("id != a" if lead == 1 else "part != of")
-        pairs = saved(pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct(), "pairs")
-        compared = pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a") \
-            .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
-        found = compared.select("a", "b", resemblance("x", "y").alias("j")).filter(F.col("j") >= similarity)
-        links = saved(links.unionByName(found.select("a", "b")), "links")
         roots = connected_components(links)
-        led = first.select("bucket", F.col("a").alias("id"), F.lit(True).alias("now"))
-        open_ = open_.select("bucket", "id", "led").join(led, ["bucket", "id"], "left") \
-            .join(roots.withColumnRenamed("node", "id"), "id", "left") \
-            .select("bucket", "id", (F.col("led") | F.coalesce("now", F.lit(False))).alias("led"),
-                    F.coalesce("root", "id").alias("part"))
-        open_ = saved(open_, "open")
-        parts = open_.groupBy("bucket", "part").agg(F.count("*").alias("n"), F.count_if(~F.col("led")).alias("left"))
-        parts = parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("largest"),
-                                            F.max(F.struct("n", "part", "left"))["left"].alias("inside"),
-                                            F.sum("left").alias("left"))
-        parts = saved(parts.filter(F.col("left") > F.col("inside")).select("bucket", "largest"), "parts")
-        if parts.isEmpty():
+        parted = members.join(roots.withColumnRenamed("node", "id"), "id", "left") \
+            .select("bucket", "id", F.coalesce("root", "id").alias("part"))
+        parted = saved(parted, "parted")
+        sizes = parted.groupBy("bucket", "part").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+        sizes = sizes.groupBy("bucket").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts"),
+                                            F.max_by("last", F.struct("n", "part")).alias("lead"))
+        open_ = saved(sizes.filter("parts > 1"), "open")
+        if open_.isEmpty():
             return roots
-        open_ = saved(open_.join(parts, "bucket").withColumn("main", F.col("part") == F.col("largest")).drop("largest"), "open")
-        lead *= 2
-
-
-def _by_bucket():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("bucket").orderBy("id")
+        # The newest member of the largest part meets everyone outside it.
+        found = saved(similar(parted.join(open_, "bucket").filter("part != main")), "links")
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+    parts = saved(parted.join(open_.select("bucket"), "bucket").select("id", "part").distinct(), "parts")
+    found = saved(similar(_possible_pairs(parts, sets, similarity)), "links")
+    return roots if found.isEmpty() else connected_components(links.unionByName(found))
+
+
+def _possible_pairs(parts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of documents in different parts that may reach ``similarity``.
+
+    With its n runs ordered from rare to frequent, a document shares one of its first
+    n - similarity * n + 1 with every document that similar, so only those are matched. Runs
+    that no other document has count only towards the union: of n runs with u of its own, at
+    most n - u are shared with a document that has v of its own, out of at least n + v.
+    """
+    @F.arrow_udf("array<bigint>")
+    def values(column: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(x.as_py(), np.int64) for x in column], pa.list_(pa.int64()))
+
+    size = (F.octet_length("runs") / 8).alias("size")
+    each = saved(sets.join(parts, "id").select("id", "part", size, F.explode(values("runs")).alias("run")), "each")
+    often = saved(each.groupBy("run").agg(F.count("*").alias("often")), "often")
+    order = Window.partitionBy("id").orderBy("often", "run")
+    rare = each.join(often, "run").select(
+        "*", F.row_number().over(order).alias("k"), F.count_if(F.col("often") == 1).over(Window.partitionBy("id")).alias("own"))
+    limit = F.lit(similarity)
+    rare = rare.filter((F.col("often") > 1) & (F.col("k") <= F.floor(F.col("size") * (1 - limit) + 1e-6) + 1))
+    rare = saved(rare.select("run", "id", "part", "size", "own"), "rare")
+    other = rare.select("run", *[F.col(c).alias(f"lead_{c}") for c in ("id", "part", "size", "own")])
+    return rare.join(other, "run").filter(
+        (F.col("part") != F.col("lead_part")) & (F.col("id") < F.col("lead_id"))
+        & (F.col("size") - F.col("own") >= limit * (F.col("size") + F.col("lead_own")) - 1e-6)
+        & (F.col("lead_size") - F.col("lead_own") >= limit * (F.col("lead_size") + F.col("own")) - 1e-6)
+        & (F.least("size", "lead_size") >= limit * F.greatest("size", "lead_size") - 1e-6)).withColumnRenamed("lead_id", "lead")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
