@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import decontaminate, packing
+from orderloom.llm import decontaminate, packing, toxicity
 from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.sources.tables import table_path
 
@@ -31,3 +31,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates each document belongs to, and whether it would stay."""
     groups = near_duplicate_groups(read(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def third(id_col: str = "doc_id") -> Column:
+    """A fixed share of ids, by checksum: 0, 1 or 2."""
+    return F.crc32(F.col(id_col).cast("string")) % 3
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids is held out from learning."""
+    docs = read(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, read(spark, folder, "labels"), third() != 1)
+    scored = docs.select("doc_id", (third() == 1).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
