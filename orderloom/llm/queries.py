@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import decontaminate, packing, toxicity
+from orderloom.llm import decontaminate, packing, pages, toxicity, urls
 from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.sources.tables import table_path
 
@@ -44,3 +44,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read(spark, folder, "labels"), third() != 1)
     scored = docs.select("doc_id", (third() == 1).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
+
+
+URL_RULES = [urls.Rule("allow", "org"), urls.Rule("block", "example.org", "/es/"), urls.Rule("block", "example.org", "/en/1"),
+             urls.Rule("allow", "com", "/fr/"), urls.Rule("block", "com", "/de/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by rule or through its aliases."""
+    return urls.judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    text = pages.extract_main_text(F.col("html"))
+    return read(spark, folder, "pages").select("page_id", "url", text.alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
