@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import decontaminate, packing, pages, toxicity, urls
+from orderloom.llm import decontaminate, packing, pages, toxicity, urls, warc
 from orderloom.llm.near_duplicates import near_duplicate_groups
+from orderloom.session import new_output_dir
 from orderloom.sources.tables import table_path
 
 
@@ -60,3 +61,10 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     text = pages.extract_main_text(F.col("html"))
     return read(spark, folder, "pages").select("page_id", "url", text.alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back."""
+    path = new_output_dir(spark, "archives")
+    warc.write_archives(read(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
