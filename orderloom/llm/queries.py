@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import decontaminate, likelihood, packing, pages, toxicity, urls, warc
+from orderloom.llm import decontaminate, likelihood, packing, pages, toxicity, urls, vectors, warc
 from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.session import new_output_dir
 from orderloom.sources.tables import table_path
@@ -74,3 +74,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document; a seventh of the ids is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return likelihood.text_likelihood(read(spark, folder, "documents"), held_out)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings within each label."""
+    return vectors.link_vectors(read(spark, folder, "embeddings"))
