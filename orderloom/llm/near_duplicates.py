@@ -176,9 +176,8 @@ def _possible_pairs(parts: DataFrame, sets: DataFrame, similarity: float) -> Dat
     """Pairs of documents in different parts that may reach ``similarity``.
 
     With its n runs ordered from rare to frequent, a document shares one of its first
-    n - similarity * n + 1 with every document that similar, so only those are matched. Runs
-    that no other document has count only towards the union: of n runs with u of its own, at
-    most n - u are shared with a document that has v of its own, out of at least n + v.
+    n - similarity * n + 1 with every document that similar, so only those are matched. Where
+    two documents first meet, their places in the order also bound what they can still share.
     """
     @F.arrow_udf("array<bigint>")
     def values(column: pa.Array) -> pa.Array:
@@ -188,17 +187,15 @@ def _possible_pairs(parts: DataFrame, sets: DataFrame, similarity: float) -> Dat
     each = saved(sets.join(parts, "id").select("id", "part", size, F.explode(values("runs")).alias("run")), "each")
     often = saved(each.groupBy("run").agg(F.count("*").alias("often")), "often")
     order = Window.partitionBy("id").orderBy("often", "run")
-    rare = each.join(often, "run").select(
-        "*", F.row_number().over(order).alias("k"), F.count_if(F.col("often") == 1).over(Window.partitionBy("id")).alias("own"))
     limit = F.lit(similarity)
+    rare = each.join(often, "run").withColumn("k", F.row_number().over(order))
     rare = rare.filter((F.col("often") > 1) & (F.col("k") <= F.floor(F.col("size") * (1 - limit) + 1e-6) + 1))
-    rare = saved(rare.select("run", "id", "part", "size", "own"), "rare")
-    other = rare.select("run", *[F.col(c).alias(f"lead_{c}") for c in ("id", "part", "size", "own")])
+    rare = saved(rare.select("run", "id", "part", "size", (F.col("size") - F.col("k") + 1).alias("left")), "rare")
+    other = rare.select("run", *[F.col(c).alias(f"lead_{c}") for c in ("id", "part", "size", "left")])
     return rare.join(other, "run").filter(
         (F.col("part") != F.col("lead_part")) & (F.col("id") < F.col("lead_id"))
-        & (F.col("size") - F.col("own") >= limit * (F.col("size") + F.col("lead_own")) - 1e-6)
-        & (F.col("lead_size") - F.col("lead_own") >= limit * (F.col("lead_size") + F.col("own")) - 1e-6)
-        & (F.least("size", "lead_size") >= limit * F.greatest("size", "lead_size") - 1e-6)).withColumnRenamed("lead_id", "lead")
+        & (F.least("left", "lead_left") >= limit / (1 + limit) * (F.col("size") + F.col("lead_size")) - 1e-6)
+    ).withColumnRenamed("lead_id", "lead")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
