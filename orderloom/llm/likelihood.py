@@ -20,12 +20,12 @@ from orderloom.llm.saved import saved
 from orderloom.llm.words import SPACED, blocks, find_words, mix
 
 # Words that every task holds in memory; the counts of rarer ones are joined.
-SHARED_WORDS = 1_000_000
+SHARED_WORDS = 500_000
 SINGLE_WORDS, CLASSES = 72, 96
-FEATURES = 1 << 12
+FEATURES = 1 << 10
 STEPS, RATE = 25, 0.5
 # Distinct words a task gathers before it passes their counts on.
-HELD_WORDS = 2_000_000
+HELD_WORDS = 1_000_000
 _END = mix(np.array([0xE0D], dtype=np.uint64))[0]
 
 
@@ -137,9 +137,9 @@ def train_classes(seen: DataFrame, start: np.ndarray, steps: int = STEPS, rate:
     """
     weights = np.zeros((FEATURES + 1, CLASSES))
     weights[-1] = np.log(start)
-    speed, total = np.full(weights.shape, 1e-12), None
+    speed = np.full(weights.shape, 1e-12)
     for step in range(steps):
-        def gradient(batches, weights=weights):
+        def gradient(batches, weights=weights.astype(np.float32)):
             slope, tokens_ = np.zeros(weights.shape), 0
             for batch in batches:
                 context, which = np.unique(batch["context"].to_numpy(), return_inverse=True)
@@ -150,11 +150,11 @@ def train_classes(seen: DataFrame, start: np.ndarray, steps: int = STEPS, rate:
                     np.add.at(slope, feature, miss)
                 slope[-1] += miss.sum(axis=0)
                 tokens_ += int(count.sum())
-            yield pa.RecordBatch.from_arrays([pa.array([slope.tobytes()]), pa.array([tokens_])], ["slope", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([slope.astype(np.float32).tobytes()]), pa.array([tokens_])], ["slope", "n"])
 
         parts = seen.mapInArrow(gradient, "slope binary, n bigint").collect()
         total = sum(row["n"] for row in parts) or 1
-        slope = sum(np.frombuffer(row["slope"]).reshape(weights.shape) for row in parts) / total + 1e-7 * weights
+        slope = sum(np.frombuffer(row["slope"], np.float32).reshape(weights.shape) for row in parts) / total + 1e-7 * weights
         speed = 0.9 * speed + 0.1 * slope ** 2
         weights = weights - rate * 0.93 ** step * slope / (np.sqrt(speed) + 1e-7)
     return weights
@@ -205,7 +205,7 @@ def text_likelihood(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         yield pa.RecordBatch.from_arrays([pa.array(used // CLASSES), pa.array(used % CLASSES), pa.array(cells[used])], ["context", "class", "n"])
 
     seen = learned.mapInArrow(classes_seen, "context bigint, class bigint, n bigint").groupBy("context", "class").agg(F.sum("n").alias("n"))
-    weights = train_classes(saved(seen.coalesce(4), "contexts"), vocabulary.size / vocabulary.size.sum())
+    weights = train_classes(saved(seen.coalesce(2), "contexts"), vocabulary.size / vocabulary.size.sum())
     chances = docs.sparkSession.sparkContext.broadcast(
         (log_chances(weights, np.arange((CLASSES + 1) ** 2)) / np.log(10)).astype(np.float32))
 
