@@ -11,6 +11,7 @@ and never over their input.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from orderloom.plans import profiles as PR
 from orderloom.plans import quality as Q
 from orderloom.plans import reports as R
 from orderloom.plans import standardize as S
-from orderloom.session import new_output_dir
-from orderloom.sources import Tables, load_tables, read_table, write_observed, write_parquet
+from orderloom.sources import Tables, load_tables, read_table, run_folder, write_observed, write_parquet
+from orderloom.sources.fs import exists
 
 REPORT_DATE = dt.date(2024, 7, 1)
 RUN_TIME = dt.datetime(2024, 7, 1, 12, 0, 0)
@@ -48,7 +49,7 @@ def _summary(spark, folder, as_of) -> DataFrame:
 def customer_revenue_summary(spark: SparkSession, folder: str, as_of: dt.date = REPORT_DATE,
                              out_dir: str | None = None) -> DataFrame:
     """Per-customer revenue summary, written as a table for the other reports."""
-    path = out_dir or new_output_dir(spark, "customer_revenue_summary")
+    path = run_folder(spark, out_dir, "customer_revenue_summary", folder, as_of=as_of)
     return write_parquet(_summary(spark, folder, as_of), path)
 
 
@@ -233,38 +234,47 @@ def prune_quality_log(spark, folder, now: dt.datetime = RUN_TIME, days: int = 30
                       out_dir: str | None = None) -> DataFrame:
     """Drop log rows older than ``days`` days and write the pruned log to a new folder."""
     pruned = Q.prune_quality_log(_log(spark, folder), now, days)
-    return _write_log(spark, pruned, out_dir or new_output_dir(spark, "quality_log"))
+    return _write_log(spark, pruned, run_folder(spark, out_dir, "quality_log", folder, now=now, days=days))
+
+
+def _last_log(spark, folder, log_dir: str | None) -> DataFrame:
+    """The log an earlier run wrote to ``log_dir``, or else the one in ``folder``."""
+    return spark.read.parquet(log_dir).select(*Q.LOG_COLUMNS) if log_dir else _log(spark, folder)
 
 
 def append_quality_log(spark, folder, now: dt.datetime = RUN_TIME, as_of: dt.date | None = None,
-                       out_dir: str | None = None) -> DataFrame:
-    """Evaluate the nineteen rules and write the log with one new row per failing rule."""
+                       out_dir: str | None = None, log_dir: str | None = None) -> DataFrame:
+    """Evaluate the nineteen rules and write the log with one new row per failing rule.
+
+    With ``log_dir`` the run carries on the log an earlier run wrote there."""
     as_of = as_of or now.date()
     results = Q.evaluate_rules(_db(spark, folder), as_of)
-    log = Q.append_quality_log(_log(spark, folder), results, now)
-    return _write_log(spark, log, out_dir or new_output_dir(spark, "quality_log"))
+    log = Q.append_quality_log(_last_log(spark, folder, log_dir), results, now)
+    return _write_log(spark, log, run_folder(spark, out_dir, "quality_log", folder, now=now, as_of=as_of, log_dir=log_dir))
 
 
-def run_quality_checks_full(spark, folder, now: dt.datetime = RUN_TIME, out_dir: str | None = None):
+def run_quality_checks_full(spark, folder, now: dt.datetime = RUN_TIME, out_dir: str | None = None,
+                            log_dir: str | None = None):
     """Prune the log, run all rules, append failing ones and write the log.
 
     Returns ``(log, status, severity_summary)``; the log is written partitioned by check
     date into a folder of this run, so a restarted run rewrites nothing twice.
     """
     as_of = now.date()
-    pruned = Q.prune_quality_log(_log(spark, folder), now)
+    pruned = Q.prune_quality_log(_last_log(spark, folder, log_dir), now)
     results = Q.evaluate_rules(_db(spark, folder), as_of)
     log = _write_log(spark, Q.append_quality_log(pruned, results, now),
-                     out_dir or new_output_dir(spark, "quality_log"))
+                     run_folder(spark, out_dir, "quality_log", folder, now=now, log_dir=log_dir))
     status = Q.issues_on(log, as_of).select(
         F.lit("Data Quality Check Complete").alias("status"), "total_issues_found",
         ts_ntz(now).alias("completed_at"))
     return log, status, Q.quality_severity_summary(log, as_of)
 
 
-def run_quality_checks(spark, folder, now: dt.datetime = RUN_TIME, out_dir: str | None = None) -> DataFrame:
-    """Status row of a full quality run."""
-    return run_quality_checks_full(spark, folder, now, out_dir)[1]
+def run_quality_checks(spark, folder, now: dt.datetime = RUN_TIME, out_dir: str | None = None,
+                       log_dir: str | None = None) -> DataFrame:
+    """Status row of a full quality run; ``log_dir`` is the log of the run before, if any."""
+    return run_quality_checks_full(spark, folder, now, out_dir, log_dir)[1]
 
 
 # Order cleanup --------------------------------------------------------------------------
@@ -300,7 +310,7 @@ def order_cleanup_full(spark, folder, days_threshold: int = 90, as_of=REPORT_DAT
     Returns ``(orders, items, summary)``. The orders are computed once: they are written
     first, and the orphan step reads the written order ids back.
     """
-    out = out_dir or new_output_dir(spark, "order_cleanup")
+    out = run_folder(spark, out_dir, "order_cleanup", folder, days_threshold=days_threshold, as_of=as_of, now=now)
     orders, items = _t(spark, folder, "retail_orders", "order_items")
     flagged, _ = C.cleanup_orders(orders, items, days_threshold, as_of)
     orders_out, metrics = write_observed(
@@ -335,7 +345,7 @@ def quote_discounts(spark, folder) -> DataFrame:
 
 def apply_discounts(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Write the quotes, then merge them into the orders on ``order_id`` and write those."""
-    out = out_dir or new_output_dir(spark, "apply_discounts")
+    out = run_folder(spark, out_dir, "apply_discounts", folder)
     orders, customers = _t(spark, folder, "retail_orders", "customers")
     quotes = write_parquet(D.quote_discounts(orders, customers), f"{out}/quotes")
     changes = quotes.select("order_id", F.col("discount_applied").alias("_pct"),
@@ -370,7 +380,7 @@ def stale_pricing_detection_full(spark, folder, as_of=REPORT_DATE, now=RUN_TIME,
 
     The status row and category summary read the written report, not the inputs.
     """
-    out = out_dir or new_output_dir(spark, "stale_pricing")
+    out = run_folder(spark, out_dir, "stale_pricing", folder, as_of=as_of, now=now)
     stale = write_parquet(_stale(spark, folder, as_of), f"{out}/stale_pricing")
     stale = stale.orderBy(F.col("days_since_update").desc(), "product_id")
     return stale, P.stale_pricing_status(stale, now), P.stale_pricing_by_category(stale)
@@ -452,7 +462,7 @@ def reconcile_order_totals(spark, folder) -> DataFrame:
 def trim_text_fields(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Customer cities trimmed; products with trimmed suppliers are written as a side output."""
     customers, products = _t(spark, folder, "customers", "products")
-    out = out_dir or new_output_dir(spark, "trim_text_fields")
+    out = run_folder(spark, out_dir, "trim_text_fields", folder)
     write_parquet(products.withColumn("supplier", F.trim("supplier")), f"{out}/products")
     return customers.select("customer_id", F.trim("city").alias("city"))
 
@@ -472,7 +482,7 @@ def _standardize_tables(spark, customers, products, orders, items, now, out):
 def standardize_data_full(spark, folder, now=RUN_TIME, out_dir: str | None = None):
     """Standardize and write customers, products and reconciled orders; returns
     ``(tables, summary)`` with the per-step changed-row counts summed in the summary."""
-    out = out_dir or new_output_dir(spark, "standardize_data")
+    out = run_folder(spark, out_dir, "standardize_data", folder, now=now)
     customers, products, orders, items = _t(spark, folder, "customers", "products", "retail_orders",
                                             "order_items")
     written, counts = _standardize_tables(spark, customers, products, orders, items, now, out)
@@ -485,14 +495,13 @@ def standardize_data(spark, folder, now=RUN_TIME, out_dir: str | None = None) ->
     return standardize_data_full(spark, folder, now, out_dir)[1]
 
 
-def standardize_to_fixpoint(spark, folder, now=RUN_TIME, out_dir: str | None = None,
-                            max_rounds: int = 20) -> DataFrame:
+def standardize_to_fixpoint(spark, folder, now=RUN_TIME, out_dir: str | None = None) -> DataFrame:
     """Repeat the standardization on its own output until a round changes nothing."""
-    out = out_dir or new_output_dir(spark, "standardize_to_fixpoint")
+    out = run_folder(spark, out_dir, "standardize_to_fixpoint", folder, now=now)
     customers, products, orders, items = _t(spark, folder, "customers", "products", "retail_orders",
                                             "order_items")
     history = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         written, counts = _standardize_tables(spark, customers, products, orders, items, now,
                                               f"{out}/round={round_no}")
         total = sum(counts.values())
@@ -500,8 +509,6 @@ def standardize_to_fixpoint(spark, folder, now=RUN_TIME, out_dir: str | None = N
         customers, products, orders = written["customers"], written["products"], written["retail_orders"]
         if total == 0:
             break
-    else:
-        raise RuntimeError(f"standardization did not settle within {max_rounds} rounds")
     return spark.createDataFrame(history, "round_no int, total_records_updated bigint")
 
 
@@ -528,19 +535,23 @@ def append_customer_intake(spark, folder, out_dir: str | None = None) -> DataFra
     """Write the customers table with the new sign-ups appended; returns the appended rows.
 
     The appended rows are written first and the full table is the input plus those rows,
-    so a restart recomputes the same rows, and a run over an already appended table adds
-    none.
+    so a restart recomputes the same rows. The loaded forms are kept beside the table, and a run
+    over a folder that has them skips just those.
     """
-    out = out_dir or new_output_dir(spark, "append_customer_intake")
+    out = run_folder(spark, out_dir, "append_customer_intake", folder)
     customers, intake = _t(spark, folder, "customers", "customer_intake")
-    added = write_parquet(L.new_customer_rows(customers, intake), f"{out}/appended")
+    known = f"{folder.rstrip('/')}/loaded_forms"
+    loaded = spark.read.parquet(known) if exists(spark, known) else None
+    added = write_parquet(L.new_customer_rows(customers, intake, loaded), f"{out}/appended")
     write_parquet(customers.unionByName(added), f"{out}/customers")
+    forms = intake if loaded is None else loaded.unionByName(intake, allowMissingColumns=True)
+    write_parquet(forms.distinct(), f"{out}/loaded_forms")
     return added
 
 
 def validate_constraints(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Write and return the list of broken constraints."""
-    out = out_dir or new_output_dir(spark, "validate_constraints")
+    out = run_folder(spark, out_dir, "validate_constraints", folder)
     tables = load_tables(spark, folder, ["customers", "products", "retail_orders", "order_items",
                                          "pricing_history"])
     return write_parquet(L.validate_constraints(tables), f"{out}/constraint_violations")
@@ -549,7 +560,7 @@ def validate_constraints(spark, folder, out_dir: str | None = None) -> DataFrame
 def load_retail_tables(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Read the five tables with their declared schemas, conform them, write them to a new
     folder, write the constraint violations beside them, and report rows per table."""
-    out = out_dir or new_output_dir(spark, "load_retail_tables")
+    out = run_folder(spark, out_dir, "load_retail_tables", folder)
     written = {}
     for name in ["customers", "products", "retail_orders", "order_items", "pricing_history"]:
         written[name] = write_parquet(read_table(spark, folder, name), f"{out}/{name}")
@@ -634,7 +645,7 @@ def nightly_maintenance_run(spark, folder, now=RUN_TIME, days_threshold: int = 9
 
     Returns one row per written output: step number, step, output name, rows and path.
     """
-    out = out_dir or new_output_dir(spark, "nightly_maintenance_run")
+    out = run_folder(spark, out_dir, "nightly_maintenance_run", folder, now=now, days_threshold=days_threshold)
     as_of = now.date()
     produced: list[tuple[int, str, str, DataFrame, str]] = []
 

@@ -14,28 +14,24 @@ from orderloom import schema as S
 from orderloom.operators import global_rank, with_row
 from orderloom.sources import Tables, conform_table, write_parquet
 
-CUSTOMER_VALUE_COLUMNS = ["customer_name", "email", "phone", "customer_segment", "registration_date",
-                          "city", "state", "loyalty_tier"]
-
 
 def conform_customer_intake(intake: DataFrame) -> DataFrame:
     """Sign-up forms cast to the customer schema; ``loyalty_tier`` takes its default, no id yet."""
     return conform_table(intake, "customers")
 
 
-def new_customer_rows(customers: DataFrame, intake: DataFrame) -> DataFrame:
+def new_customer_rows(customers: DataFrame, intake: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Customer rows for the sign-ups, with ids after the largest existing id.
 
-    A form received twice (identical in every column) is loaded once. A form already present
-    in ``customers`` (equal in every value column, NULL equal to NULL) is not loaded again,
-    so re-running after the append adds nothing. Ids follow received time, then email, name
+    A form received twice (identical in every column, NULL equal to NULL) is loaded once, and
+    one among the ``loaded`` forms not again. A form that merely equals an existing account is
+    a new account. Ids follow received time, then email, name
     and phone (NULLs first).
     """
     forms = intake.distinct()
-    conformed = forms.select("received_at", *[col.alias(name) for name, col in _conformed_columns(forms)])
-    existing = customers.select(*CUSTOMER_VALUE_COLUMNS)
-    same = [conformed[c].eqNullSafe(existing[c]) for c in CUSTOMER_VALUE_COLUMNS]
-    fresh = conformed.join(existing, same, "left_anti")
+    if loaded is not None:
+        forms = forms.join(loaded, [forms[c].eqNullSafe(loaded[c]) for c in forms.columns], "left_anti")
+    fresh = forms.select("received_at", *[col.alias(name) for name, col in _conformed_columns(forms)])
     order = [F.col(c).asc_nulls_first() for c in
              ["received_at", "email", "customer_name", "phone", "customer_segment", "registration_date",
               "city", "state"]]
@@ -144,19 +140,12 @@ SELECT CAST(NULL AS BIGINT) AS customer_id, customer_name, email, phone, custome
        city, state, 'Bronze' AS loyalty_tier FROM customer_intake"""
 
 APPEND_CUSTOMER_INTAKE_SQL = """
-WITH f AS (SELECT DISTINCT * FROM customer_intake),
-n AS (SELECT f.* FROM f WHERE NOT EXISTS (
-        SELECT 1 FROM customers c WHERE c.customer_name IS NOT DISTINCT FROM f.customer_name
-          AND c.email IS NOT DISTINCT FROM f.email AND c.phone IS NOT DISTINCT FROM f.phone
-          AND c.customer_segment IS NOT DISTINCT FROM f.customer_segment
-          AND c.registration_date IS NOT DISTINCT FROM f.registration_date
-          AND c.city IS NOT DISTINCT FROM f.city AND c.state IS NOT DISTINCT FROM f.state
-          AND c.loyalty_tier IS NOT DISTINCT FROM 'Bronze'))
+WITH f AS (SELECT DISTINCT * FROM customer_intake)
 SELECT CAST((SELECT coalesce(max(customer_id), 0) FROM customers)
             + row_number() OVER (ORDER BY received_at NULLS FIRST, email NULLS FIRST, customer_name NULLS FIRST,
                                  phone NULLS FIRST) AS BIGINT) AS customer_id,
        customer_name, email, phone, customer_segment, registration_date, city, state, 'Bronze' AS loyalty_tier
-FROM n"""
+FROM f"""
 
 LOAD_SUMMARY_SQL = """
 SELECT (SELECT count(*) FROM customers) AS total_customers, (SELECT count(*) FROM products) AS total_products,

@@ -104,6 +104,17 @@ def _key_presence(df: DataFrame, key: str, parent: DataFrame, parent_key: str, f
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+def _reference_counts(df: DataFrame, key: str, parent: DataFrame, rule: str) -> DataFrame:
+    """One row: how many rows there are, and how many whose ``key`` is NULL or not in ``parent``.
+
+    Rows are counted per key before the join, so a key that many rows share is one row there.
+    """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    known = _key_presence(per_key, key, parent, key, "_known")
+    return known.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias(f"{rule}_checked"),
+                     F.coalesce(F.sum(F.when(~F.col("_known"), F.col("_rows"))), F.lit(0)).cast("bigint").alias(f"{rule}_issues"))
+
+
 def _customer_counts(t: Tables, wanted: set[str]) -> DataFrame | None:
     exprs = []
     email = F.col("email")
@@ -151,7 +162,7 @@ def zero_stock_recent_products(t: Tables, as_of: dt.date, days: int = 7) -> Data
     recent = (t.retail_orders.where(F.col("order_date") > F.date_sub(F.lit(as_of), days))
               .select("order_id"))
     sold = (t.order_items.select("order_id", "product_id")
-            .join(recent, "order_id", "left_semi").select("product_id"))
+            .join(recent, "order_id", "left_semi").select("product_id").distinct())
     return (t.products.where(F.col("stock_quantity") == 0).select("product_id")
             .join(sold, "product_id", "left_semi").distinct())
 
@@ -173,8 +184,6 @@ def _order_counts(t: Tables, as_of: dt.date, wanted: set[str]) -> DataFrame | No
     exprs = []
     if "dq_order_without_items" in wanted:
         orders = _key_presence(orders, "order_id", t.order_items, "order_id", "_has_items")
-    if "dq_invalid_customer_ref" in wanted:
-        orders = _key_presence(orders, "customer_id", t.customers, "customer_id", "_known_customer")
     if "dq_order_outlier" in wanted:
         orders = with_row(orders, order_mean_amount(t.retail_orders))
     total = F.count(F.lit(1))
@@ -183,7 +192,6 @@ def _order_counts(t: Tables, as_of: dt.date, wanted: set[str]) -> DataFrame | No
         "dq_excessive_discount": _is(F.col("discount_percent") > 30),
         "dq_zero_value_order": _is((F.col("total_amount") <= 0) & _not_status("Cancelled", "Refunded")),
         "dq_order_without_items": _is(~F.col("_has_items") & _not_status("Cancelled", "Incomplete")),
-        "dq_invalid_customer_ref": ~F.col("_known_customer"),
         "dq_order_outlier": _is((F.col("total_amount") > F.col("_mean_amount") * 10)
                                 & _not_status("Cancelled", "Refunded")),
     }
@@ -195,7 +203,11 @@ def _order_counts(t: Tables, as_of: dt.date, wanted: set[str]) -> DataFrame | No
     for name, cond in conds.items():
         if name in wanted:
             exprs += [total.alias(f"{name}_checked"), F.count_if(cond).alias(f"{name}_issues")]
-    return orders.agg(*exprs) if exprs else None
+    counts = orders.agg(*exprs) if exprs else None
+    if "dq_invalid_customer_ref" in wanted:
+        known = _reference_counts(t.retail_orders, "customer_id", t.customers, "dq_invalid_customer_ref")
+        counts = known if counts is None else with_row(counts, known)
+    return counts
 
 
 def _item_counts(t: Tables, wanted: set[str]) -> DataFrame | None:
@@ -209,18 +221,19 @@ def _item_counts(t: Tables, wanted: set[str]) -> DataFrame | None:
         keyed = _key_presence(keyed, "order_id", t.retail_orders, "order_id", "_known_order")
         unkeyed = unkeyed.withColumn("_known_order", F.lit(False))
     lines = keyed.unionByName(unkeyed)
-    if "dq_invalid_product_ref" in wanted:
-        lines = _key_presence(lines, "product_id", t.products, "product_id", "_known_product")
     conds = {
         "dq_high_quantity": _is(F.col("quantity") > 100),
         "dq_orphan_item": ~F.col("_known_order"),
-        "dq_invalid_product_ref": ~F.col("_known_product"),
     }
     exprs = []
     for name, cond in conds.items():
         if name in wanted:
             exprs += [F.count(F.lit(1)).alias(f"{name}_checked"), F.count_if(cond).alias(f"{name}_issues")]
-    return lines.agg(*exprs)
+    counts = lines.agg(*exprs) if exprs else None
+    if "dq_invalid_product_ref" in wanted:
+        known = _reference_counts(distinct_lines(t.order_items), "product_id", t.products, "dq_invalid_product_ref")
+        counts = known if counts is None else with_row(counts, known)
+    return counts
 
 
 def evaluate_rules(t: Tables, as_of: dt.date, names: list[str] | None = None) -> DataFrame:

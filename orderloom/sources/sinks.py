@@ -1,15 +1,36 @@
 """Writing tables. Jobs always write into a folder of their own and never over their input.
 
-A job restarted with the same output folder reuses every table an earlier attempt finished
+A job names its settings and inputs when it takes an output folder, and a folder taken with
+others is refused. A job restarted with the same ones reuses every table an earlier attempt finished
 (Spark marks a finished write with ``_SUCCESS``) and rewrites only a table that attempt left
 unfinished, so a restart never writes a row twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
 
-from orderloom.sources.fs import write_state
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.session import new_output_dir
+from orderloom.sources.fs import input_bytes, is_empty, read_note, write_note, write_state
+
+
+def run_folder(spark: SparkSession, out_dir: str | None, job: str, folder: str, **settings) -> str:
+    """The folder a run writes into: ``out_dir``, or a new one under the shared root.
+
+    A note beside the folder holds the job, its settings and the size of its input. Taking the
+    folder again for the same run resumes it; for any other run it is an error.
+    """
+    path = (out_dir or new_output_dir(spark, job)).rstrip("/")
+    run = json.dumps({"job": job, "folder": folder, "input_bytes": input_bytes(spark, folder), **settings},
+                     default=str, sort_keys=True)
+    known = read_note(spark, f"{path}.run.json")
+    if known is None and is_empty(spark, path):
+        write_note(spark, f"{path}.run.json", run)
+    elif known != run:
+        raise ValueError(f"{path} holds the results of another run ({known}); this one is {run}")
+    return path
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from orderloom import schema as S
 from orderloom.functions import div_half_up, is_delivered, month_of
 from orderloom.operators import global_rank, with_row
 from orderloom.plans.cleanup import DUPLICATE_KEY
-from orderloom.plans.loading import CUSTOMER_VALUE_COLUMNS, _conformed_columns
+from orderloom.plans.loading import _conformed_columns
 from orderloom.plans.quality import RULES_BY_NAME
 from orderloom.schema import MONEY_SUM
 from orderloom.session import new_output_dir
@@ -208,14 +208,11 @@ def stream_customer_intake(spark: SparkSession, folder: str, out_dir: str | None
     ensure_increments(spark, marks, T.StructType([T.StructField("max_id", T.LongType())]))
     customers = read_table(spark, folder, "customers")
     base_max = customers.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("m")).first()["m"]
-    existing = customers.select(*CUSTOMER_VALUE_COLUMNS)
     forms = stream_table(spark, folder, "customer_intake", max_files_per_trigger)
     distinct_forms = forms.dropDuplicates(forms.columns)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        conformed = batch.select("received_at", *[c.alias(n) for n, c in _conformed_columns(batch)])
-        same = [conformed[c].eqNullSafe(existing[c]) for c in CUSTOMER_VALUE_COLUMNS]
-        fresh = conformed.join(existing, same, "left_anti")
+        fresh = batch.select("received_at", *[c.alias(n) for n, c in _conformed_columns(batch)])
         top = (read_increments(spark, marks).where(F.col(BATCH_COLUMN) < batch_id)
                .agg(F.greatest(F.coalesce(F.max("max_id"), F.lit(base_max)), F.lit(base_max)).alias("_max_id")))
         ranked = global_rank(fresh, [F.col(c).asc_nulls_first() for c in

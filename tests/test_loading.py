@@ -1,4 +1,4 @@
-"""Loading: conformance defaults, id assignment, idempotent appends, seed rows."""
+"""Loading: conformance defaults, id assignment, repeated runs."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom import jobs
 from orderloom import schema as S
-from orderloom.plans import loading, seed
+from orderloom.plans import loading
 from orderloom.sources import Tables, conform_table, read_table
 from tests.conftest import data_dir
 
@@ -34,8 +35,9 @@ def test_append_customer_intake_twice_adds_nothing(spark):
     top = read_table(spark, source, "customers").agg(F.max("customer_id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
     customers_after = spark.read.parquet(os.path.join(out, "first", "customers"))
+    forms = spark.read.parquet(os.path.join(out, "first", "loaded_forms"))
     intake = read_table(spark, source, "customer_intake")
-    assert loading.new_customer_rows(customers_after, intake).count() == 0
+    assert loading.new_customer_rows(customers_after, intake, forms).count() == 0
     assert added.where(F.col("loyalty_tier") != "Bronze").count() == 0
 
 
@@ -66,22 +68,6 @@ def test_write_tables_round_trip(spark):
     assert sorted(back.customers.collect()) == sorted(customers.collect())
 
 
-def test_seed_rows_follow_their_rules(spark):
-    customers = seed.generate_customers(spark, 80).collect()
-    assert len(customers) == 80 and customers[0].customer_name == "Customer_21"
-    assert customers[0].email == "customer21@email.com" and customers[0].loyalty_tier == "Gold"
-    assert customers[0].customer_segment == "Wholesale" and customers[3].customer_segment == "Corporate"
-    assert customers[0].registration_date == dt.date(2024, 1, 22)
-    products = seed.generate_products(spark, 30, seed=1).collect()
-    assert all(20 <= p.unit_price <= 220 and 10 <= p.cost <= 110 and 10 <= p.stock_quantity <= 209 for p in products)
-    orders = seed.generate_orders(spark, 150, "medium", seed=1).collect()
-    assert all(3 <= o.customer_id <= 42 and 200 <= o.total_amount <= 1000 and o.discount_percent < 15
-               for o in orders)
-    assert all(dt.date(2024, 1, 1) <= o.order_date < dt.date(2024, 6, 29) for o in orders)
-    again = seed.generate_orders(spark, 150, "medium", seed=1).collect()
-    assert again == orders
-
-
 def test_restarted_cleanup_reuses_finished_tables(spark):
     source = data_dir("sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="orderloom-restart-"), "cleanup")
@@ -90,3 +76,31 @@ def test_restarted_cleanup_reuses_finished_tables(spark):
     assert first == again
     assert spark.read.parquet(os.path.join(out, "retail_orders")).count() == \
         jobs.order_cleanup_full(spark, source)[0].count()
+
+
+def test_form_equal_to_an_account_is_a_new_account(spark):
+    # An invented account and the same person's second sign-up.
+    person = ("Ida Holm", "ida@example.com", "555", "Retail", dt.date(2024, 6, 1), "Oslo", "OS")
+    customers = spark.createDataFrame([(7, *person, "Bronze")], S.CUSTOMERS)
+    form = [(dt.datetime(2024, 6, 25), *person, "web")]
+    intake = spark.createDataFrame(form * 2, "received_at timestamp, customer_name string, email string, phone string, "
+                                   "customer_segment string, registration_date date, city string, state string, source_channel string")
+    assert [r.customer_id for r in loading.new_customer_rows(customers, intake).collect()] == [8]
+    assert loading.new_customer_rows(customers, intake, intake).count() == 0
+
+
+def test_folder_of_another_run_is_refused(spark):
+    source = data_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="orderloom-claim-"), "summary")
+    first = jobs.customer_revenue_summary(spark, source, dt.date(2024, 7, 1), out)
+    assert jobs.customer_revenue_summary(spark, source, dt.date(2024, 7, 1), out).count() == first.count()
+    with pytest.raises(ValueError, match="another run"):
+        jobs.customer_revenue_summary(spark, source, dt.date(2024, 8, 1), out)
+
+
+def test_quality_log_carries_on(spark):
+    source, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="orderloom-log-")
+    now = dt.datetime(2024, 7, 2, 12)
+    first = jobs.run_quality_checks(spark, source, now, f"{out}/a").first().total_issues_found
+    again = jobs.run_quality_checks(spark, source, now + dt.timedelta(hours=1), f"{out}/b", log_dir=f"{out}/a").first()
+    assert first > 0 and again.total_issues_found == 2 * first

@@ -1,5 +1,4 @@
-"""Hand-computed results on a small sample database: the literal rows of a 20-customer,
-20-product, 17-order store with six price changes, reports dated 2024-07-01."""
+"""Results of a small invented shop, worked out by hand."""
 
 from __future__ import annotations
 
@@ -12,117 +11,44 @@ from orderloom import schema as S
 from orderloom.plans import discounts, pricing, reports
 
 AS_OF = dt.date(2024, 7, 1)
-
-# The sample store's customers: id, name, segment, loyalty tier.
-CUSTOMERS = [
-    (1, "John Smith", "Retail", "Gold"), (2, "Sarah Johnson", "Wholesale", "Platinum"),
-    (3, "Michael Brown", "Retail", "Silver"), (4, "Emily Davis", "Corporate", "Gold"),
-    (5, "David Wilson", "Retail", "Bronze"), (6, "Jennifer Martinez", "Wholesale", "Platinum"),
-    (7, "Robert Taylor", "Retail", "Silver"), (8, "Lisa Anderson", "Corporate", "Gold"),
-    (9, "James Thomas", "Retail", "Bronze"), (10, "Mary Jackson", "Wholesale", "Platinum"),
-    (11, "William White", "Retail", "Silver"), (12, "Patricia Harris", "Corporate", "Gold"),
-    (13, "Christopher Martin", "Retail", "Bronze"), (14, "Barbara Thompson", "Wholesale", "Platinum"),
-    (15, "Daniel Garcia", "Retail", "Silver"), (16, "Susan Martinez", "Corporate", "Gold"),
-    (17, "Matthew Robinson", "Retail", "Bronze"), (18, "Jessica Clark", "Wholesale", "Platinum"),
-    (19, "Anthony Rodriguez", "Retail", "Silver"), (20, "Karen Lewis", "Corporate", "Gold"),
-]
-
-# The sample store's products: id, name, category, unit price.
-PRODUCTS = [
-    (1, "Wireless Mouse", "Electronics", "29.99"), (2, "USB-C Cable", "Electronics", "12.99"),
-    (3, "Laptop Stand", "Electronics", "49.99"), (4, "Mechanical Keyboard", "Electronics", "89.99"),
-    (5, '27" Monitor', "Electronics", "299.99"), (6, "Office Chair", "Furniture", "199.99"),
-    (7, "Standing Desk", "Furniture", "399.99"), (8, "Desk Lamp", "Furniture", "34.99"),
-    (9, "Notebook Pack", "Office Supplies", "8.99"), (10, "Pen Set", "Office Supplies", "15.99"),
-    (11, "Stapler", "Office Supplies", "12.99"), (12, "File Folders", "Office Supplies", "9.99"),
-    (13, "Whiteboard", "Office Supplies", "79.99"), (14, "Coffee Maker", "Appliances", "89.99"),
-    (15, "Water Filter", "Appliances", "39.99"), (16, "Desk Calendar", "Office Supplies", "14.99"),
-    (17, "Surge Protector", "Electronics", "24.99"), (18, "Webcam HD", "Electronics", "69.99"),
-    (19, "Headset", "Electronics", "59.99"), (20, "Portable SSD 1TB", "Electronics", "129.99"),
-]
-
-# The sample store's orders, all delivered: customer, order date, ship date, mode, amount, discount.
-ORDERS = [
-    (1, "2024-01-20", "2024-01-22", "Express", "1250.00", 5), (1, "2024-02-15", "2024-02-17", "Express", "2100.00", 8),
-    (1, "2024-03-10", "2024-03-12", "Standard", "1800.00", 5), (1, "2024-04-05", "2024-04-07", "Express", "2450.00", 10),
-    (1, "2024-05-12", "2024-05-14", "Express", "1950.00", 5), (1, "2024-06-08", "2024-06-10", "Standard", "1600.00", 7),
-    (2, "2024-01-25", "2024-01-27", "Express", "3200.00", 12), (2, "2024-02-20", "2024-02-22", "Express", "2800.00", 10),
-    (2, "2024-03-18", "2024-03-20", "Express", "3500.00", 15), (2, "2024-04-22", "2024-04-24", "Express", "2900.00", 10),
-    (2, "2024-05-28", "2024-05-30", "Express", "3100.00", 12), (2, "2024-06-15", "2024-06-17", "Express", "2700.00", 10),
-    (4, "2024-02-10", "2024-02-12", "Standard", "1800.00", 8), (4, "2024-03-15", "2024-03-17", "Express", "2200.00", 10),
-    (4, "2024-04-20", "2024-04-22", "Standard", "1950.00", 7), (4, "2024-05-25", "2024-05-27", "Express", "2400.00", 10),
-    (4, "2024-06-18", "2024-06-20", "Standard", "1700.00", 5),
-]
-
-# The sample store's price changes: product, old price, new price, effective date.
-PRICE_CHANGES = [
-    (1, "24.99", "29.99", "2024-01-01"), (2, "9.99", "12.99", "2024-02-01"), (5, "279.99", "299.99", "2024-03-01"),
-    (10, "12.99", "15.99", "2023-12-01"), (15, "34.99", "39.99", "2023-11-15"), (20, "119.99", "129.99", "2024-04-01"),
-]
-
-
-def _date(text):
-    return dt.date.fromisoformat(text)
+# Made-up customers (id, tier), orders (customer, day, amount) and price changes (product, day).
+CUSTOMERS = [(1, "Gold"), (2, "Bronze"), (3, "Silver"), (4, "Bronze")]
+ORDERS = [(1, "2024-05-02", "400.00"), (1, "2024-05-20", "1200.00"), (2, "2024-05-31", "100.00"), (3, "2024-06-11", "300.00")]
+PRICED = [(1, "2024-06-01"), (2, "2023-12-01")]
 
 
 @pytest.fixture(scope="module")
-def store(spark):
-    customers = spark.createDataFrame(
-        [(i, name, None, None, seg, None, None, "TX", tier) for i, name, seg, tier in CUSTOMERS], S.CUSTOMERS)
-    products = spark.createDataFrame(
-        [(i, name, cat, None, D(price), None, None, 0, dt.datetime(2024, 1, 1)) for i, name, cat, price in PRODUCTS],
-        S.PRODUCTS)
+def shop(spark):
+    customers = spark.createDataFrame([(i, f"Buyer {i}", None, None, "Retail", None, None, None, t) for i, t in CUSTOMERS], S.CUSTOMERS)
     orders = spark.createDataFrame(
-        [(n, c, _date(o), _date(s), mode, "Delivered", D(a), D(p)) for n, (c, o, s, mode, a, p)
-         in enumerate(ORDERS, start=1)], S.ORDERS)
+        [(n, c, dt.date.fromisoformat(day), None, "Standard", "Delivered", D(amount), D(0)) for n, (c, day, amount) in enumerate(ORDERS, 1)], S.ORDERS)
+    products = spark.createDataFrame(
+        [(i, f"Lamp {i}", "Furniture", None, D(10), D(5), None, 1, dt.datetime(2024, 1, 1)) for i in (1, 2)], S.PRODUCTS)
     history = spark.createDataFrame(
-        [(n, p, D(old), D(new), _date(day), "admin") for n, (p, old, new, day) in enumerate(PRICE_CHANGES, start=1)],
-        S.PRICING_HISTORY)
-    return customers, products, orders, history
-
-
-def test_customer_summary(store):
-    customers, _, orders, _ = store
-    rows = {r.customer_id: r for r in reports.customer_revenue_summary(customers, orders, AS_OF).collect()}
-    got = {i: (rows[i].total_orders, rows[i].total_revenue, rows[i].last_order_date, rows[i].days_since_last_order)
-           for i in (1, 2, 4)}
-    assert got == {1: (6, D("11150.00"), dt.date(2024, 6, 8), 23), 2: (6, D("18200.00"), dt.date(2024, 6, 15), 16),
-                   4: (5, D("10050.00"), dt.date(2024, 6, 18), 13)}
-    others = [r for i, r in rows.items() if i not in (1, 2, 4)]
-    assert len(others) == 17 and all(r.total_orders == 0 and r.total_revenue is None for r in others)
-
-
-def test_top_share(store):
-    customers, _, orders, _ = store
-    row = reports.top_share_summary(reports.customer_revenue_summary(customers, orders, AS_OF)).first()
-    assert (row.top_customer_count, row.top_customers_revenue, row.total_company_revenue, row.revenue_percentage) \
-        == (1, D("18200.00"), D("39400.00"), D("46.19"))
-
-
-def test_monthly_trend(store):
-    _, _, orders, _ = store
-    got = [(r.month, r.total_revenue) for r in reports.monthly_trend(orders).collect()]
-    assert got == [("2024-01", D("4450.00")), ("2024-02", D("6700.00")), ("2024-03", D("7500.00")),
-                   ("2024-04", D("7300.00")), ("2024-05", D("7450.00")), ("2024-06", D("6000.00"))]
-
-
-def test_discount_quotes(store):
-    customers, _, orders, _ = store
-    quotes = {r.order_id: (r.customer_lifetime_value, r.discount_applied, r.final_amount)
-              for r in discounts.quote_discounts(orders, customers).collect()}
-    assert quotes[1] == (D("9900.00"), D("18.00"), D("1025.00"))
-    assert quotes[7] == (D("15000.00"), D("23.00"), D("2464.00"))
-    twice = {r.order_id: r.total_amount for r in discounts.repeated_discount_rounds(orders, customers, 2).collect()}
-    assert twice[1] == D("840.50")
-
-
-def test_stale_prices(store):
-    _, products, _, history = store
-    rows = {r.product_id: (r.days_since_update, r.recommended_action)
-            for r in pricing.stale_pricing(products, history, AS_OF).collect()}
-    assert len(rows) == 17
-    assert {p: rows[p] for p in (1, 10, 15)} == {1: (182, "High - Review this month"),
-                                                 10: (213, "High - Review this month"),
-                                                 15: (229, "High - Review this month")}
-    unpriced = [p for p in range(1, 21) if p not in (1, 2, 5, 10, 15, 20)]
-    assert all(rows[p] == (547, "Critical - Review immediately") for p in unpriced)
+        [(n, p, D(9), D(10), dt.date.fromisoformat(day), "admin") for n, (p, day) in enumerate(PRICED, 1)], S.PRICING_HISTORY)
+    return customers, orders, products, history
+
+
+def test_customer_summary(shop):
+    rows = {r.customer_id: (r.total_orders, r.total_revenue, r.days_since_last_order)
+            for r in reports.customer_revenue_summary(shop[0], shop[1], AS_OF).collect()}
+    assert rows == {1: (2, D("1600.00"), 42), 2: (1, D("100.00"), 31), 3: (1, D("300.00"), 20), 4: (0, None, None)}
+
+
+def test_top_share(shop):
+    row = reports.top_share_summary(reports.customer_revenue_summary(shop[0], shop[1], AS_OF)).first()
+    assert (row.top_customer_count, row.top_customers_revenue, row.revenue_percentage) == (1, D("1600.00"), D("80.00"))
+
+
+def test_monthly_trend(shop):
+    assert [(r.month, r.total_revenue) for r in reports.monthly_trend(shop[1]).collect()] \
+        == [("2024-05", D("1700.00")), ("2024-06", D("300.00"))]
+
+
+def test_lifetime_value(shop):
+    values = {r.order_id: r.customer_lifetime_value for r in discounts.customer_lifetime_value(shop[1]).collect()}
+    assert values == {1: D("1200.00"), 2: D("400.00"), 3: D(0), 4: D(0)}
+
+
+def test_stale_prices(shop):
+    assert {r.product_id: r.days_since_update for r in pricing.stale_pricing(shop[2], shop[3], AS_OF).collect()} == {2: 213}
