@@ -162,7 +162,7 @@ def train_classes(seen: DataFrame, start: np.ndarray, steps: int = STEPS, rate:
 
 def _score(column: pa.Array, vocabulary: Vocabulary, chances: np.ndarray) -> pa.Array:
     """Sums over the tokens of each text, and the words whose counts are not shared."""
-    sums, rare, size = [np.zeros((4, 0))], [], np.log10(vocabulary.size)
+    sums, rare, size = [np.zeros((4, 0))], [], np.log10(np.maximum(vocabulary.size, 1))
     for _, hashes, bounds in tokens(column):
         place, shared, own, context = vocabulary.contexts(hashes, bounds)
         count = np.zeros(len(hashes))
@@ -205,7 +205,7 @@ def text_likelihood(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         yield pa.RecordBatch.from_arrays([pa.array(used // CLASSES), pa.array(used % CLASSES), pa.array(cells[used])], ["context", "class", "n"])
 
     seen = learned.mapInArrow(classes_seen, "context bigint, class bigint, n bigint").groupBy("context", "class").agg(F.sum("n").alias("n"))
-    weights = train_classes(saved(seen.coalesce(2), "contexts"), vocabulary.size / vocabulary.size.sum())
+    weights = train_classes(saved(seen.coalesce(2), "contexts"), np.maximum(vocabulary.size, 1e-3) / vocabulary.size.sum())
     chances = docs.sparkSession.sparkContext.broadcast(
         (log_chances(weights, np.arange((CLASSES + 1) ** 2)) / np.log(10)).astype(np.float32))
 

@@ -159,10 +159,18 @@ def calibrate(odds: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[flo
     yes = toxic.sum()
     target = np.where(toxic > 0, (yes + 1) / (yes + 2), 1 / (len(toxic) - yes + 2))
     inputs, theta = np.stack([odds, np.ones(len(odds))], axis=1), np.array([1.0, 0.0])
+
+    def loss(theta: np.ndarray) -> float:
+        score = inputs @ theta
+        return float((np.logaddexp(0, score) - target * score).sum() + 1e-3 * theta @ theta)
+
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ theta, -30, 30)))
-        curve = (inputs * (chance * (1 - chance) + 1e-6)[:, None]).T @ inputs + 1e-6 * np.eye(2)
-        theta -= np.clip(np.linalg.solve(curve, inputs.T @ (chance - target)), -1, 1)
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 2e-3 * np.eye(2)
+        move = np.linalg.solve(curve, inputs.T @ (chance - target) + 2e-3 * theta)
+        while loss(theta - move) > loss(theta) and np.abs(move).max() > 1e-9:
+            move /= 2
+        theta = theta - move
     return float(max(theta[0], 1e-3)), float(theta[1])
 
 
