@@ -116,11 +116,12 @@ def label_model(votes: np.ndarray, times: np.ndarray, prior: float, steps: int =
     """Posterior probability of the toxic label for each row of distinct votes.
 
     ``votes`` is 0/1 per voter, ``times`` how often the row occurs. Each voter has a chance to
-    speak up on toxic and on clean texts; silence says nothing. Voters whose errors go together share their weight,
+    speak up on toxic and on clean texts; a silent voter says nothing,
+    and a text on which all are silent counts as clean. Voters whose errors go together share their weight,
     so a term seen by five voters is not five pieces of evidence.
     """
-    posterior = np.clip(votes.mean(axis=1), 0.01, 0.99)
-    posterior[votes.any(axis=1)] = np.maximum(posterior[votes.any(axis=1)], 0.5)
+    silent = ~votes.any(axis=1)
+    posterior = np.where(silent, 0.01, np.clip(votes.mean(axis=1), 0.5, 0.99))
     for _ in range(steps):
         logs, together = [], np.zeros((votes.shape[1],) * 2)
         for weight in (posterior * times, (1 - posterior) * times):
@@ -130,7 +131,7 @@ def label_model(votes: np.ndarray, times: np.ndarray, prior: float, steps: int =
             together += (off * weight[:, None]).T @ off / times.sum()
         share = 1 / np.clip(np.abs(together), 0, 1).sum(axis=1).clip(1)
         odds = np.log(prior / (1 - prior)) + votes @ ((logs[0] - logs[1]) * share)
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        posterior = np.where(silent, 0.01, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
     return posterior
 
 
