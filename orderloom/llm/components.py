@@ -26,8 +26,12 @@ def _stars(edges: DataFrame) -> DataFrame:
     return saved(moved.unionByName(least.withColumnRenamed("least", "root")).distinct(), "stars")
 
 
-def _content(edges: DataFrame):
-    return edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root only, and no root hangs on another."""
+    places = edges.select("node", F.lit(1).alias("above"), F.lit(0).alias("below")).unionByName(
+        edges.select(F.col("root").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below")))
+    return places.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below")) \
+        .filter("above > 1 OR above = 1 AND below = 1").isEmpty()
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -37,11 +41,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     edges = saved(links.filter(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "links")
-    before = _content(edges)
-    while before[0]:
+    while not _settled(edges):
         edges = _stars(edges)
-        after = _content(edges)
-        if after == before:
-            break
-        before = after
     return edges

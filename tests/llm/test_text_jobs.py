@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderloom.llm import chats, decontaminate, likelihood, near_duplicates, packing, pages, toxicity, urls, vectors, warc
+from orderloom.llm.components import connected_components
 from orderloom.llm.words import find_words
 from orderloom.session import new_output_dir
 
@@ -136,3 +137,10 @@ def test_similar_vectors(spark):
     links = (unit @ unit.T >= vectors.COSINE) & (label[:, None] == label)
     assert found.n_links[[r[0] for r in usable]].tolist() == (links.sum(axis=1) - 1).tolist()
     assert found.n_links[[300, 301, 302, 303]].sum() == 0 and found.component_id[304] == 0
+
+
+def test_components_of_chains_rings_and_stars(spark):
+    links = [(i, i + 1) for i in range(40)] + [(50, 51), (51, 52), (52, 50)] + [(90, i) for i in range(60, 80)] + [(7, 7), (None, 3), (51, 50)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {(r.node, r.root) for r in found} == {(i, 0) for i in range(1, 41)} | {(51, 50), (52, 50), (90, 60)} | {(i, 60) for i in range(61, 80)}
+    assert connected_components(spark.createDataFrame([(7, 7)], "a long, b long")).isEmpty()
