@@ -23,6 +23,7 @@ from orderloom.plans import discounts as D
 from orderloom.plans import generate as G
 from orderloom.plans import loading as L
 from orderloom.plans import models as M
+from orderloom.plans import price_moves as PM
 from orderloom.plans import pricing as P
 from orderloom.plans import profiles as PR
 from orderloom.plans import quality as Q
@@ -407,6 +408,18 @@ def stale_price_sales_exposure(spark, folder, as_of=REPORT_DATE) -> DataFrame:
     return P.stale_price_sales_exposure(_stale(spark, folder, as_of), items, orders, as_of)
 
 
+def supplier_price_drift(spark, folder, tolerance_pct: float = 1) -> DataFrame:
+    """Products that suppliers' lines sell off their list price, to renegotiate or re-list."""
+    products, items = _t(spark, folder, "products", "order_items")
+    return PM.supplier_price_drift(products, items, tolerance_pct)
+
+
+def price_change_impact(spark, folder, as_of=REPORT_DATE, days: int = 30) -> DataFrame:
+    """Sales before and after each price change, to see what repricing does to demand."""
+    history, products, items, orders = _t(spark, folder, "pricing_history", "products", "order_items", "retail_orders")
+    return PM.price_change_impact(history, products, items, orders, as_of, days)
+
+
 # Standardization ------------------------------------------------------------------------
 
 def standardize_names(spark, folder) -> DataFrame:
@@ -678,10 +691,19 @@ def nightly_maintenance_run(spark, folder, now=RUN_TIME, days_threshold: int = 9
     summary = write_parquet(R.customer_revenue_summary(customers, orders, as_of),
                             f"{out}/06_reports/customer_revenue_summary")
     record(6, "customer reports", "customer_revenue_summary", summary, f"{out}/06_reports/customer_revenue_summary")
-    share = write_parquet(R.top_share_summary(summary), f"{out}/06_reports/top_share_summary")
-    record(6, "customer reports", "top_share_summary", share, f"{out}/06_reports/top_share_summary")
-    for name, df in (("top_products", R.top_products(products, items)),
-                     ("slow_movers", R.slow_movers(products, items))):
-        record(7, "product reports", name, write_parquet(df, f"{out}/07_reports/{name}"), f"{out}/07_reports/{name}")
+    customer_reports = {
+        "top_customers": R.top_customers(summary), "top_share_summary": R.top_share_summary(summary),
+        "top_share_customers": R.top_share_customers(summary), "revenue_by_segment": R.revenue_by_segment(summary),
+        "revenue_by_tier": R.revenue_by_tier(summary), "purchase_frequency": R.purchase_frequency(summary),
+        "churn_risk": R.churn_risk(summary), "monthly_trend": R.monthly_trend(orders),
+        "discount_effectiveness": R.discount_effectiveness(orders),
+        "executive_summary": R.executive_summary(customers, orders, as_of)}
+    product_reports = {
+        "top_products": R.top_products(products, items), "category_performance": R.category_performance(products, items),
+        "slow_movers": R.slow_movers(products, items)}
+    for no, step, reports in ((6, "customer reports", customer_reports), (7, "product reports", product_reports)):
+        for name, df in reports.items():
+            path = f"{out}/0{no}_reports/{name}"
+            record(no, step, name, write_parquet(df, path), path)
     rows = [(no, step, name, df.count(), path) for no, step, name, df, path in produced]
     return spark.createDataFrame(rows, "step_no int, step string, output string, rows bigint, path string")

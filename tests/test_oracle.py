@@ -9,7 +9,7 @@ import pytest
 
 from orderloom import jobs
 from orderloom.plans import (
-    cleanup, discounts, generate, loading, pricing, profiles, quality, reports, standardize,
+    cleanup, discounts, generate, loading, price_moves, pricing, profiles, quality, reports, standardize,
 )
 from orderloom.streaming import jobs as stream_jobs
 from tests.conftest import duck, rows_of, same_rows, sql_rows
@@ -57,6 +57,8 @@ CASES = [
     (jobs.stale_pricing_by_category, pricing.STALE_PRICING_BY_CATEGORY_SQL),
     (jobs.stale_pricing_status, pricing.STALE_PRICING_STATUS_SQL),
     (jobs.stale_price_sales_exposure, pricing.STALE_PRICE_SALES_EXPOSURE_SQL),
+    (jobs.supplier_price_drift, price_moves.SUPPLIER_PRICE_DRIFT_SQL),
+    (jobs.price_change_impact, price_moves.PRICE_CHANGE_IMPACT_SQL),
     (jobs.standardize_names, standardize.STANDARDIZE_NAMES_SQL),
     (jobs.standardize_emails, standardize.STANDARDIZE_EMAILS_SQL),
     (jobs.standardize_phones, standardize.STANDARDIZE_PHONES_SQL),
