@@ -92,12 +92,13 @@ def text_lines(page: str) -> list[tuple[str, bool, bool]]:
 def line_sizes(lines: list[tuple[str, bool, bool]]) -> list[int]:
     """Text length of each line as the distribution counts it.
 
-    On a page that marks an article only its lines count, each as a surge of its own. Elsewhere
-    a short paragraph or heading still counts as prose.
+    A short line still counts as prose if it is a paragraph or heading, or inside a marked
+    article. This holds only on the side of the mark, inside or outside, that has most of the
+    page's text: pages also mark teasers and other small items as articles.
     """
-    if any(marked for _, marked, _ in lines):
-        return [max(len(text), SURGE_CHARS) if marked else 0 for text, marked, _ in lines]
-    return [max(len(text), PROSE_CHARS) if prose else len(text) for text, _, prose in lines]
+    inside = sum(len(text) for text, marked, _ in lines if marked)
+    main = 2 * inside >= sum(len(text) for text, _, _ in lines)
+    return [max(len(text), PROSE_CHARS) if marked == main and (marked or prose) else len(text) for text, marked, prose in lines]
 
 
 def main_text(page: str | None) -> str:
@@ -114,7 +115,7 @@ def main_text(page: str | None) -> str:
         return "\n\n".join(text for text, _, _ in lines)
     prose = [i for i in range(rich[0], min(rich[-1] + WINDOW_LINES, len(sizes))) if sizes[i] >= PROSE_CHARS]
     surge, dive = (prose[0], prose[-1]) if prose else (rich[0], rich[-1] + WINDOW_LINES - 1)
-    return "\n\n".join(text for (text, _, _), size in zip(lines[surge:dive + 1], sizes[surge:]) if size)
+    return "\n\n".join(text for text, _, _ in lines[surge:dive + 1])
 
 
 def extract_main_text(page: Column) -> Column:

@@ -109,6 +109,14 @@ def test_main_text(page, text):
     assert pages.main_text(page) == text
 
 
+BODY = "word " * 30 + "end"
+
+
+def test_main_text_outside_small_marked_items():
+    teasers = "<article><h3>Card</h3><p>More</article>" * 3
+    assert pages.main_text(f"<div><p>{BODY}<p>{BODY}</div>{teasers}").startswith(f"{BODY}\n\n{BODY}")
+
+
 def test_archives_read_back(spark):
     rows = [(1, "http://a", "é" * 100 + "WARC/1.1\r\n\r\n" * 40), (2, None, "same"), (3, "u v", None), (4, "http://b", "same")]
     path = new_output_dir(spark, "archive-test")
