@@ -30,19 +30,26 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+
+
+def read_attributes(text: str) -> dict[str, str]:
+    """Attributes of a tag by name in lower case; of a repeated name the first one counts."""
+    found: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), html.unescape("".join(value)))
+    return found
 
 
 def _set_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or tag == "header" and not in_article:
         return True
-    for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
-        name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id") and _ASIDE_NAME.search(value) or name == "role" and value.lower() in _ASIDE_ROLE \
-                or name == "hidden" or name == "aria-hidden" and value.lower() == "true" \
-                or name == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            return tag not in ("html", "body", "article", "main")
-    return False
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return False
+    has = read_attributes(attributes)
+    return bool("hidden" in has or _ASIDE_NAME.search(has.get("class", "")) or _ASIDE_NAME.search(has.get("id", ""))
+                or has.get("role", "").lower() in _ASIDE_ROLE or has.get("aria-hidden", "").lower() == "true"
+                or re.search(r"display\s*:\s*none", has.get("style", ""), re.I))
 
 
 def text_lines(page: str) -> list[tuple[str, bool, bool]]:

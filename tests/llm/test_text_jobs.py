@@ -117,6 +117,15 @@ def test_main_text_outside_small_marked_items():
     assert pages.main_text(f"<div><p>{BODY}<p>{BODY}</div>{teasers}").startswith(f"{BODY}\n\n{BODY}")
 
 
+@pytest.mark.parametrize("page,text", [
+    (f'<p>{BODY} <a href="/wiki/Hidden_Figures">film</a> on', f"{BODY} film on"),
+    (f'<div title="hidden gems"><p>{BODY}</div>', BODY), (f'<div data-hidden="false"><p>{BODY}</div>', BODY),
+    (f"<div HIDDEN>x</div><p>{BODY}", BODY),
+])
+def test_main_text_reads_whole_attributes(page, text):
+    assert pages.main_text(page) == text
+
+
 def test_archives_read_back(spark):
     rows = [(1, "http://a", "é" * 100 + "WARC/1.1\r\n\r\n" * 40), (2, None, "same"), (3, "u v", None), (4, "http://b", "same")]
     path = new_output_dir(spark, "archive-test")
