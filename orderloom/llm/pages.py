@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,7 +21,7 @@ SURGE_CHARS, PROSE_CHARS = 90, 30
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "select", "button"}
-_ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "figcaption"}
+_ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert|popup|modal"
     r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|footer|masthead|site-header|page-header|share|sharing|social|related|recommended"
@@ -30,8 +31,19 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+_IN_HEAD = {"head", "base", "link", "meta"}
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
+# Elements whose end tag may be left out: for each opening tag, those it ends, and the elements it cannot reach out of.
+_CELL = {"table", "caption", "td", "th"}
+_ENDS = dict.fromkeys(
+    ["address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form",
+     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "ul"], ({"p"}, _CELL))
+_ENDS |= {"li": ({"li", "p"}, _CELL | {"ul", "ol", "menu"})} | dict.fromkeys(["dt", "dd"], ({"dt", "dd", "p"}, _CELL | {"dl"}))
+_ENDS |= dict.fromkeys(["td", "th"], ({"td", "th"}, {"table"})) | {"tr": ({"tr"}, {"table"})}
+_ENDS |= dict.fromkeys(["thead", "tbody", "tfoot"], ({"thead", "tbody", "tfoot", "tr"}, {"table"}))
+_TABLE_PARTS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
+
 
 def read_attributes(text: str) -> dict[str, str]:
     """Attributes of a tag by name in lower case; of a repeated name the first one counts."""
@@ -52,46 +64,93 @@ def _set_aside(tag: str, attributes: str, in_article: bool) -> bool:
                 or re.search(r"display\s*:\s*none", has.get("style", ""), re.I))
 
 
+class _Open:
+    """The elements open at a point of the page, outermost first."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self.count: Counter[str] = Counter()
+
+    def add(self, tag: str) -> None:
+        self.tags.append(tag)
+        self.count[tag] += 1
+
+    def end(self, ended: set[str], within: set[str], inline: bool = False) -> bool:
+        """End the innermost element of ``ended`` and all inside it, unless one of ``within``,
+        or for an ``inline`` one any block, stands between."""
+        if not any(self.count[tag] for tag in ended):
+            return False
+        at = len(self.tags) - 1
+        while at >= 0 and self.tags[at] not in ended:
+            if self.tags[at] in within or inline and self.tags[at] not in _INLINE:
+                return False
+            at -= 1
+        self.count.subtract(self.tags[at:])
+        del self.tags[at:]
+        return True
+
+    def opening(self, tag: str) -> None:
+        """End what cannot go on after the opening ``tag``."""
+        if self.count["head"] and tag not in _IN_HEAD:
+            self.end({"head"}, set())
+        if tag in _ENDS:
+            while self.end(*_ENDS[tag]):
+                pass
+
+    def closing(self, tag: str) -> None:
+        self.end({tag}, {"table"} - {tag} if tag in _TABLE_PARTS else _CELL, tag in _INLINE)
+
+
 def text_lines(page: str) -> list[tuple[str, bool, bool]]:
     """Blocks of text in page order, whether each lies inside a marked article, and whether it
     is marked as a paragraph or heading."""
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
-    article = depth = 0
-    aside = raw = block = ""
+    open_ = _Open()
+    # Place among the open elements of the one that is left out with all inside it.
+    aside: int | None = None
+    raw = block = ""
+
+    def in_article() -> bool:
+        return open_.count["article"] + open_.count["main"] > 0
 
     def end_line():
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, article > 0, block in _PROSE))
+            lines.append((text, in_article(), block in _PROSE))
         parts.clear()
 
     for token in _TOKEN.finditer(page):
         tag = token[2]
         if tag is None:
-            if not raw and not aside and not token[0].startswith(("<!", "<?")):
+            if not raw and aside is None and not token[0].startswith(("<!", "<?")):
                 parts.append(token[0])
             continue
         tag, closing = tag.lower(), bool(token[1])
         if raw:
             if closing and tag == raw:
                 raw = ""
-        elif tag in _RAW:
+            continue
+        if tag in _RAW:
             if not closing and not token[3].endswith("/"):
                 raw = tag
-        elif aside:
-            if tag == aside:
-                depth += -1 if closing else 1
-                if not depth:
-                    aside = ""
-        elif not closing and tag not in _VOID and _set_aside(tag, token[3], article > 0):
-            end_line()
-            aside, depth = tag, 1
-        elif tag not in _INLINE:
+            continue
+        if tag not in _INLINE:
             end_line()
-            block = "" if closing else block if tag == "br" else tag
-            if tag in ("article", "main"):
-                article = max(0, article + (-1 if closing else 1))
+        if closing:
+            open_.closing(tag)
+        else:
+            open_.opening(tag)
+        if aside is not None and len(open_.tags) <= aside:
+            aside = None
+        if aside is None:
+            if not closing and tag not in _VOID and _set_aside(tag, token[3], in_article()):
+                end_line()
+                aside = len(open_.tags)
+            elif tag not in _INLINE:
+                block = "" if closing else block if tag == "br" else tag
+        if not closing and tag not in _VOID:
+            open_.add(tag)
     end_line()
     return lines
 

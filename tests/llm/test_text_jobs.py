@@ -126,6 +126,16 @@ def test_main_text_reads_whole_attributes(page, text):
     assert pages.main_text(page) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    (f'<p class="notice">Note<p>{BODY}', BODY), (f'<ul><li class="ad">Buy<ul><li>x</ul><li>{BODY}</ul>', BODY),
+    (f'<div><p class="notice">Note <b>now</div>{BODY}', BODY), (f"<head><title>T</title><body><p>{BODY}", BODY),
+    (f'<div class="ad"><p>One</b><p>Two</div><p>{BODY}', BODY),
+    (f"<article><p>{BODY}<figure><img><figcaption>A caption</figcaption></figure><p>{BODY}</article>", f"{BODY}\n\nA caption\n\n{BODY}"),
+])
+def test_main_text_after_parts_without_end_tags(page, text):
+    assert pages.main_text(page) == text
+
+
 def test_archives_read_back(spark):
     rows = [(1, "http://a", "é" * 100 + "WARC/1.1\r\n\r\n" * 40), (2, None, "same"), (3, "u v", None), (4, "http://b", "same")]
     path = new_output_dir(spark, "archive-test")
