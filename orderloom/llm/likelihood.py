@@ -3,8 +3,12 @@
 The chance of a word is that of its class in context times that of the word in its class. The
 most frequent words are classes of their own, the others share classes of similar frequency,
 and words too rare for the shared vocabulary form the last one together with unseen words. The
-class model is log-linear in hashed features of the words before: the previous one (n-gram),
-the one before that (skip) and both together.
+class is chosen by binary decisions down a tree. Each is log-linear in hashed features of the
+words before: the previous one (n-gram), the one before that (skip) and both together.
+
+Contexts are dealt into parts by their previous word. A part has its own features, so its
+weights are learned and used by one task and never meet elsewhere. The number of parts grows
+with the corpus, and so do features and classes.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +26,12 @@ from orderloom.llm.words import SPACED, blocks, find_words, mix
 
 # Words that every task holds in memory; the counts of rarer ones are joined.
 SHARED_WORDS = 500_000
-SINGLE_WORDS, CLASSES = 72, 96
-FEATURES = 1 << 10
-STEPS, RATE = 25, 0.5
+# Tokens learned from for each part of the model.
+PART_TOKENS = 1_000_000
+# Rounds over the three kinds of features, and how strongly weights are held at zero.
+ROUNDS, PRIOR = 2, 2.0
+# Bits of a packed token that tell each of the two words before; the rest tells its class.
+WORD_BITS = 22
 # Distinct words a task gathers before it passes their counts on.
 HELD_WORDS = 1_000_000
 _END = mix(np.array([0xE0D], dtype=np.uint64))[0]
@@ -63,12 +71,14 @@ def _count(batches):
 @dataclass
 class Vocabulary:
     """Shared words in hash order with their counts and classes; ``size`` is, per class, the
-    sum of counts plus one for each word, and for the last class one more for unseen words."""
+    sum of counts plus one for each word, and for the last class one more for unseen words.
+    There are two to the power of ``depth`` classes."""
 
     words: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
     size: np.ndarray
+    depth: int
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word and whether it is shared."""
@@ -77,15 +87,13 @@ class Vocabulary:
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return place, self.words[place] == hashes
 
-    def contexts(self, hashes: np.ndarray, bounds: np.ndarray):
-        """Class of each word, and its context: the classes of the two words before."""
-        place, shared = self.look_up(hashes)
-        own = np.where(shared, self.classes[place] if len(self.classes) else 0, CLASSES - 1)
-        before = np.concatenate([[CLASSES], own[:-1]])[:len(own)]
-        before[bounds[:-1]] = CLASSES
-        skip = np.concatenate([[CLASSES], before[:-1]])[:len(own)]
-        skip[bounds[:-1]] = CLASSES
-        return place, shared, own, skip * (CLASSES + 1) + before
+    def class_of(self, place: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return np.where(shared, self.classes[place] if len(self.classes) else 0, len(self.size) - 1)
+
+    def odds(self, level: int) -> np.ndarray:
+        """Log-odds of the second branch at each node of a level, without regard to context."""
+        first, second = np.maximum(self.size, 1e-3).reshape(1 << level, 2, -1).sum(axis=2).T
+        return np.log(second / first).astype(np.float32)
 
 
 def share_vocabulary(counts: DataFrame, words: int, total: int, limit: int = SHARED_WORDS) -> Vocabulary:
@@ -103,71 +111,105 @@ def share_vocabulary(counts: DataFrame, words: int, total: int, limit: int = SHA
     order = np.argsort(hashes)
     hashes, times = hashes[order], table["n"].to_numpy()[order]
     rank = np.lexsort([hashes, -times])
+    depth = min(max(3, int(total).bit_length() // 2), 64 - 2 * WORD_BITS)
+    all_, single = 1 << depth, 3 << depth - 2
     classes = np.zeros(len(hashes), dtype=np.int64)
-    classes[rank[:SINGLE_WORDS]] = np.arange(min(SINGLE_WORDS, len(rank)))
-    rest = rank[SINGLE_WORDS:]
+    classes[rank[:single]] = np.arange(min(single, len(rank)))
+    rest = rank[single:]
     mass = np.cumsum(np.sqrt(times[rest]))
     if len(rest):
-        classes[rest] = SINGLE_WORDS + np.minimum((mass / mass[-1] * (CLASSES - 1 - SINGLE_WORDS)).astype(np.int64), CLASSES - 2 - SINGLE_WORDS)
-    size = np.bincount(classes, times + 1.0, CLASSES)
+        classes[rest] = single + np.minimum((mass / mass[-1] * (all_ - 1 - single)).astype(np.int64), all_ - 2 - single)
+    size = np.bincount(classes, times + 1.0, all_)
     size[-1] = total - times.sum() + words - len(hashes) + 1
-    return Vocabulary(hashes, times, classes, size)
-
-
-def _features(context: np.ndarray) -> np.ndarray:
-    """The three hashed features of each context."""
-    before, skip = context % (CLASSES + 1), context // (CLASSES + 1)
-    with np.errstate(over="ignore"):
-        keys = np.stack([before + 1_000, skip + 2_000, context + 10_000], axis=1).astype(np.uint64)
-    return (mix(keys) % np.uint64(FEATURES)).astype(np.int64)
+    return Vocabulary(hashes, times, classes, size, depth)
 
 
-def log_chances(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """Natural log of the chance of every class in each context."""
-    score = weights[_features(context)].sum(axis=1) + weights[-1]
-    score -= score.max(axis=1, keepdims=True)
-    return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
+def _before(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The value one token earlier in the same text, or 0."""
+    out = np.concatenate([values[:1], values[:-1]])
+    out[bounds[:-1]] = 0
+    return out
 
 
-def train_classes(seen: DataFrame, start: np.ndarray, steps: int = STEPS, rate: float = RATE) -> np.ndarray:
-    """Fit the class model to ``seen`` (context, class, n) by gradient steps.
+def deal_tokens(column: pa.Array, vocabulary: Vocabulary, parts: int, total: int):
+    """Blocks of (part, row, tokens): the tokens of each text that belong to each part, packed
+    with their class and the two words before.
 
-    Tasks add up the gradient over their contexts; only those sums, of fixed size, reach the
-    driver, which moves the weights.
+    A previous word with more tokens than a part should have is spread by the word before it.
     """
-    weights = np.zeros((FEATURES + 1, CLASSES))
-    weights[-1] = np.log(start)
-    speed = np.full(weights.shape, 1e-12)
-    for step in range(steps):
-        def gradient(batches, weights=weights.astype(np.float32)):
-            slope, tokens_ = np.zeros(weights.shape), 0
-            for batch in batches:
-                context, which = np.unique(batch["context"].to_numpy(), return_inverse=True)
-                count = np.zeros((len(context), CLASSES))
-                np.add.at(count, (which, batch["class"].to_numpy()), batch["n"].to_numpy())
-                miss = np.exp(log_chances(weights, context)) * count.sum(axis=1, keepdims=True) - count
-                for feature in _features(context).T:
-                    np.add.at(slope, feature, miss)
-                slope[-1] += miss.sum(axis=0)
-                tokens_ += int(count.sum())
-            yield pa.RecordBatch.from_arrays([pa.array([slope.astype(np.float32).tobytes()]), pa.array([tokens_])], ["slope", "n"])
-
-        parts = seen.mapInArrow(gradient, "slope binary, n bigint").collect()
-        total = sum(row["n"] for row in parts) or 1
-        slope = sum(np.frombuffer(row["slope"], np.float32).reshape(weights.shape) for row in parts) / total + 1e-7 * weights
-        speed = 0.9 * speed + 0.1 * slope ** 2
-        weights = weights - rate * 0.93 ** step * slope / (np.sqrt(speed) + 1e-7)
-    return weights
-
-
-def _score(column: pa.Array, vocabulary: Vocabulary, chances: np.ndarray) -> pa.Array:
-    """Sums over the tokens of each text, and the words whose counts are not shared."""
+    mask = np.uint64((1 << WORD_BITS) - 1)
+    for first, hashes, bounds in tokens(column):
+        place, shared = vocabulary.look_up(hashes)
+        own, often = vocabulary.class_of(place, shared), np.zeros(len(hashes), np.int64)
+        often[shared] = vocabulary.counts[place[shared]]
+        previous = _before(hashes, bounds)
+        skip = _before(previous, bounds)
+        pieces = (1 + _before(often, bounds) * parts // max(total, 1)).astype(np.uint64)
+        with np.errstate(over="ignore"):
+            part = (mix(previous + mix(skip) % pieces) % np.uint64(parts)).astype(np.int64)
+        packed = own.astype(np.uint64) << np.uint64(2 * WORD_BITS) | (previous & mask) << np.uint64(WORD_BITS) | skip & mask
+        texts = len(bounds) - 1
+        key = part * texts + np.repeat(np.arange(texts), np.diff(bounds))
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        ends = (np.append(starts, len(key)) * 8).astype(np.int32)
+        data = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(packed[order])])
+        yield key[starts] // texts, first + key[starts] % texts, data
+
+
+def _packed(column: pa.Array) -> np.ndarray:
+    """All tokens of a column of packed ones."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(np.uint64)
+
+
+def class_chances(packed: np.ndarray, learned: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Natural log of the chance of each token's class, under weights fitted to the tokens that
+    are ``learned`` from.
+
+    Decisions on different levels share no weights, so levels are fitted one by one. Each kind
+    of feature in turn moves by a Newton step that leaves the other kinds as they are.
+    """
+    # Those learned from come first, and equal contexts together, whose weights then stay in cache.
+    n = int(learned.sum())
+    order = np.argsort(packed & np.uint64((1 << 2 * WORD_BITS) - 1) | (~learned).astype(np.uint64) << np.uint64(63))
+    packed = packed[order]
+    own = (packed >> np.uint64(2 * WORD_BITS)).astype(np.int64)
+    context = packed & np.uint64((1 << 2 * WORD_BITS) - 1)
+    kinds = [mix(context >> np.uint64(WORD_BITS)), mix(context & np.uint64((1 << WORD_BITS) - 1)), mix(context + np.uint64(1 << 63))]
+    slots = 1 << max(10, n.bit_length())
+    chance = np.zeros(len(packed))
+    for level in range(vocabulary.depth):
+        node = own >> vocabulary.depth - level
+        second = (own >> vocabulary.depth - level - 1 & 1).astype(np.float32)
+        score = vocabulary.odds(level)[node]
+        with np.errstate(over="ignore"):
+            spread = mix(node + 1)
+            cells = [((kind + spread) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) & slots - 1 for kind in kinds]
+        weights = np.zeros((len(kinds), slots), np.float32)
+        for _ in range(ROUNDS):
+            for weight, cell in zip(weights, cells):
+                guess = 1 / (1 + np.exp(-score[:n]))
+                slope = np.bincount(cell[:n], second[:n] - guess, slots) - PRIOR * weight
+                step = np.clip(slope / (np.bincount(cell[:n], guess * (1 - guess), slots) + PRIOR), -2, 2).astype(np.float32)
+                weight += step
+                score += step[cell]
+        chance -= np.logaddexp(0, np.where(second > 0, -score, score))
+    out = np.empty_like(chance)
+    out[order] = chance
+    return out
+
+
+def _score(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Sums over the tokens of each text, and the words whose counts are not shared. ``score``
+    holds the chances of words in their classes."""
     sums, rare, size = [np.zeros((4, 0))], [], np.log10(np.maximum(vocabulary.size, 1))
     for _, hashes, bounds in tokens(column):
-        place, shared, own, context = vocabulary.contexts(hashes, bounds)
+        place, shared = vocabulary.look_up(hashes)
         count = np.zeros(len(hashes))
         count[shared] = np.log10(vocabulary.counts[place[shared]] + 1.0)
-        parts = (np.ones(len(hashes)), shared.astype(float), count, count + chances[context, own] - size[own])
+        parts = (np.ones(len(hashes)), shared.astype(float), count, count - size[vocabulary.class_of(place, shared)])
         sums.append(np.stack([np.add.reduceat(part, bounds[:-1]) for part in parts]))
         left = np.flatnonzero(~shared)
         cuts, missing = np.searchsorted(left, bounds).tolist(), hashes[left].view(np.int64)
@@ -195,30 +237,36 @@ def text_likelihood(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     vocabulary = share_vocabulary(counts, words, total, shared_words)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def classes_seen(batches):
-        cells = np.zeros((CLASSES + 1) ** 2 * CLASSES, dtype=np.int64)
-        for batch in batches:
-            for _, hashes, bounds in tokens(batch.column(0)):
-                _, _, own, context = shared.value.contexts(hashes, bounds)
-                np.add.at(cells, context * CLASSES + own, 1)
-        used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(used // CLASSES), pa.array(used % CLASSES), pa.array(cells[used])], ["context", "class", "n"])
+    parts = 1 + total // PART_TOKENS
 
-    seen = learned.mapInArrow(classes_seen, "context bigint, class bigint, n bigint").groupBy("context", "class").agg(F.sum("n").alias("n"))
-    weights = train_classes(saved(seen.coalesce(2), "contexts"), np.maximum(vocabulary.size, 1e-3) / vocabulary.size.sum())
-    chances = docs.sparkSession.sparkContext.broadcast(
-        (log_chances(weights, np.arange((CLASSES + 1) ** 2)) / np.log(10)).astype(np.float32))
+    def deal(batches):
+        for batch in batches:
+            for part, row, data in deal_tokens(batch["text"], shared.value, parts, total):
+                yield pa.RecordBatch.from_arrays([pa.array(part), batch["id"].take(pa.array(row)), batch["held_out"].take(pa.array(row)), data],
+                                                 ["part", "id", "held_out", "tokens"])
+
+    def judge(table: pa.Table) -> pa.Table:
+        packed = np.concatenate([_packed(chunk) for chunk in table["tokens"].chunks])
+        n = pc.binary_length(table["tokens"]).to_numpy() // 8
+        learned = np.repeat(~table["held_out"].to_numpy(), n)
+        chance = np.add.reduceat(class_chances(packed, learned, shared.value), np.cumsum(n) - n) / np.log(10)
+        return pa.table({"id": table["id"], "chance": chance})
+
+    id_type = source.schema["id"].dataType.simpleString()
+    dealt = source.mapInArrow(deal, f"part bigint, id {id_type}, held_out boolean, tokens binary")
+    chances = saved(dealt.groupBy("part").applyInArrow(judge, f"id {id_type}, chance double"), "chances") \
+        .groupBy(F.col("id").alias("judged")).agg(F.sum("chance").alias("chance"))
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<bigint>>")
     def score_texts(column: pa.Array) -> pa.Array:
-        return _score(column, shared.value, chances.value)
+        return _score(column, shared.value)
 
     partial = saved(source.select("id", "held_out", score_texts("text").alias("s")).select("id", "held_out", "s.*"), "scores")
     rare = partial.select("id", F.explode("rare").alias("word")).join(counts, "word") \
         .groupBy("id").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1.0)).alias("more"))
     smooth = float(np.log10(total + words + 1))
     more = F.coalesce("more", F.lit(0.0))
-    return partial.join(rare, "id", "left").select(
+    return partial.join(rare, "id", "left").join(chances, F.col("id").eqNullSafe(F.col("judged"))).select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more - F.col("n_tokens") * smooth).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+        (F.col("score") + F.col("chance") + more).alias("score"))

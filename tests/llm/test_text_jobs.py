@@ -151,6 +151,16 @@ def test_likelihood_counts_and_gains(spark):
     assert (scored.score[:60] > scored.base_score[:60]).all()
 
 
+def test_likelihood_learns_pairs_of_rarer_words(spark):
+    # 300 made-up words, all equally frequent, each always followed by the same other one.
+    draw, pairs = random.Random(8), [(f"a{i}", f"b{i}") for i in range(150)]
+    rows = [" ".join(f"{a} {b}" for a, b in draw.choices(pairs, k=100)) for _ in range(300)]
+    rows += [" ".join(f"{a} {draw.choice(pairs)[1]}" for a, _ in draw.choices(pairs, k=100)) for _ in range(20)]
+    scored = likelihood.text_likelihood(texts(spark, rows), F.col("doc_id") >= 280).toPandas().set_index("doc_id")
+    gain = (scored.score - scored.base_score).sort_index()
+    assert gain.loc[280:299].min() > 100 + max(0, gain.loc[300:].max())
+
+
 def test_similar_vectors(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(20, 16))
