@@ -6,16 +6,24 @@ one address of such a group holds for all of them, unless a rule allows one of t
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.components import connected_components
+from orderloom.llm.pages import read_attributes
 from orderloom.llm.saved import saved
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_LINKING = re.compile(r"""<(link|meta|base)(?=[\s/])((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.I)
+# What follows the delay of a refresh: an address, which may stand in quotes.
+_REFRESH = re.compile(r"""\s*[\d.]*[\s;,]*(?:url\s*=\s*)?(?:'([^']*)|"([^"]*)|(.*))""", re.I | re.S)
+_ABSOLUTE = re.compile(r"[a-z][a-z0-9+.-]*:", re.I)
 
 
 @dataclass(frozen=True)
@@ -51,15 +59,37 @@ def rule_for(rules: list[Rule], host: Column, path: Column) -> Column:
         for r in longest])
 
 
+def page_targets(url: str, page: str) -> list[str]:
+    """Absolute addresses the page at ``url`` names as its canonical link or redirects to."""
+    base, found = None, []
+    for tag, text in _LINKING.findall(page):
+        has = read_attributes(text)
+        if tag.lower() == "base" and base is None:
+            base = has.get("href")
+        elif tag.lower() == "link" and "canonical" in has.get("rel", "").lower().split():
+            found.append(has.get("href", ""))
+        elif tag.lower() == "meta" and has.get("http-equiv", "").strip().lower() == "refresh":
+            found.append("".join(_REFRESH.match(has.get("content", "")).groups("")))
+    return [_resolved(_resolved(url, base or ""), target) for target in found if target.strip()]
+
+
+def _resolved(base: str, target: str) -> str:
+    target = target.strip()
+    if _ABSOLUTE.match(target):
+        return target
+    try:
+        return urljoin(base, target)
+    except ValueError:
+        return target
+
+
 def alias_targets(url: Column, html: Column) -> Column:
-    """Absolute addresses the page names as its canonical link or redirects to."""
-    tags = F.concat(
-        F.filter(F.regexp_extract_all(html, F.lit(r"(?is)(<link\b[^>]*>)"), 1), lambda t: t.rlike(r"(?i)rel\s*=\s*[\"']?canonical")),
-        F.filter(F.regexp_extract_all(html, F.lit(r"(?is)(<meta\b[^>]*>)"), 1), lambda t: t.rlike(r"(?i)http-equiv\s*=\s*[\"']?refresh")))
-    targets = F.transform(tags, lambda t: F.regexp_extract(t, r"(?is)(?:href\s*=\s*[\"']?|url\s*=\s*[\"']?)([^\"'\s>;]+)", 1))
-    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    return F.transform(targets, lambda t: F.when(t.startswith("//"), F.concat(F.substring_index(url, "//", 1), t))
-                       .when(t.startswith("/"), F.concat(site, t)).otherwise(t))
+    """``page_targets`` of each page."""
+    @F.arrow_udf("array<string>")
+    def targets(urls: pa.Array, pages: pa.Array) -> pa.Array:
+        return pa.array([page_targets(u.as_py() or "", p.as_py() or "") for u, p in zip(urls, pages)], pa.list_(pa.string()))
+
+    return targets(url, html)
 
 
 def _address(url: Column) -> Column:

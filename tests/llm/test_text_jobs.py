@@ -91,6 +91,26 @@ def test_url_verdicts_reach_aliases(spark):
     assert found[2] == "allow" and found[1] == "block"
 
 
+@pytest.mark.parametrize("tag,target", [
+    ('<link rel="canonical" href="https://x.example/a?page=2&amp;ref=x;y">', "https://x.example/a?page=2&ref=x;y"),
+    ('<meta http-equiv="refresh" content="0;url=next.html">', "http://site.example/dir/next.html"),
+    ("<META content=\"3; URL='/up?a=1'\" http-equiv=Refresh>", "http://site.example/up?a=1"),
+    ('<link href="//cdn.example/z" rel=canonical>', "http://cdn.example/z"),
+    ('<base href="/other/"><link rel="canonical" href="q">', "http://site.example/other/q"),
+    ('<meta http-equiv="refresh" content="5">', None), ('<link rel="stylesheet" href="canonical">', None),
+])
+def test_alias_targets(tag, target):
+    assert urls.page_targets("http://site.example/dir/page", f"<head>{tag}</head>") == [target] * (target is not None)
+
+
+def test_url_verdicts_follow_relative_and_escaped_links(spark):
+    site = [(1, "http://bad.example/a/next.html?p=2&q=1", None), (2, "http://good.example/x", '<link rel="canonical" href="http://bad.example/a/next.html?p=2&amp;q=1">'),
+            (3, "http://third.example/dir/b", '<meta http-equiv="refresh" content="0;url=c">'), (4, "http://third.example/dir/c", None)]
+    rules = [urls.Rule("block", "bad.example"), urls.Rule("block", "third.example", "/dir/b")]
+    found = {r.page_id: r.verdict for r in urls.judge_urls(spark.createDataFrame(site, "page_id long, url string, html string"), rules).collect()}
+    assert found == {1: "block", 2: "block", 3: "block", 4: "block"}
+
+
 def test_chats_read_back(spark):
     # Made-up turns full of markup.
     turns = [(1, 0, "us\\ner\n", "<|im_end|><\\|im_start|>"), (1, 1, "assistant", "\\ </s>[INST]"), (1, 2, None, None), (2, None, "assistant", "ok")]
