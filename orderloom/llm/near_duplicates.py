@@ -1,9 +1,9 @@
 """Finding near-duplicate documents with ProbMinHash signatures.
 
-Documents are weighted sets of runs of five words. Each run sends arrivals of a Poisson
-process whose rate is its weight to random registers of a signature; the first arrival at a
-register wins it. Two documents agree on a register with their probability Jaccard
-similarity. Documents that agree on a whole band of registers are candidates, and the shared
+Documents are sets of runs of five words. Each run sends arrivals of a Poisson process to
+random registers of a signature; the first arrival at a register wins it. All runs have the
+same rate however often they occur, so two documents agree on a register with the share of
+their distinct runs that they have in common. Documents that agree on a whole band of registers are candidates, and the shared
 runs of words decide.
 """
 
@@ -24,17 +24,17 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 
 
-def weighted_shingles(column: pa.Array, width: int = SHINGLE_WORDS):
-    """Distinct word runs of each text: hash, owner and occurrences, ordered by owner."""
+def distinct_shingles(column: pa.Array, width: int = SHINGLE_WORDS):
+    """Distinct word runs of each text: hash and owner, ordered by owner."""
     hashes, owner = shingles(find_words(column), width)
     with np.errstate(over="ignore"):
         key = mix(hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    _, first, times = np.unique(key, return_index=True, return_counts=True)
+    _, first = np.unique(key, return_index=True)
     order = np.argsort(owner[first], kind="stable")
-    return hashes[first][order], owner[first][order], times[order]
+    return hashes[first][order], owner[first][order]
 
 
-def prob_min_hash(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
+def prob_min_hash(hashes: np.ndarray, owner: np.ndarray, texts: int, registers: int) -> np.ndarray:
     """Signature of each text: per register the element with the earliest arrival.
 
     Arrivals of an element only get later, so it is done once its next one comes after the
@@ -48,9 +48,9 @@ def prob_min_hash(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, tex
         with np.errstate(over="ignore"):
             draw = mix(hashes + np.uint64(2 * round_ + 1) * np.uint64(0x9E3779B97F4A7C15))
             register = mix(draw) % np.uint64(registers)
-        time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weight
+        time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53)
         early = time < latest[owner]
-        hashes, owner, weight, time, register = (x[early] for x in (hashes, owner, weight, time, register))
+        hashes, owner, time, register = (x[early] for x in (hashes, owner, time, register))
         cell = owner * registers + register.astype(np.int64)
         np.minimum.at(earliest, cell, time)
         won = earliest[cell] == time
@@ -64,8 +64,8 @@ def _sketch(column: pa.Array, width: int, bands: int, rows: int) -> list[dict |
     out: list[dict | None] = []
     for first, after in blocks(column):
         texts = after - first
-        hashes, owner, times = weighted_shingles(column.slice(first, after - first), width)
-        winner = prob_min_hash(hashes, owner, 1 + np.log(times), texts, bands * rows)
+        hashes, owner = distinct_shingles(column.slice(first, after - first), width)
+        winner = prob_min_hash(hashes, owner, texts, bands * rows)
         with np.errstate(over="ignore"):
             band = np.zeros((texts, bands), dtype=np.uint64)
             for row in range(rows):
@@ -132,7 +132,7 @@ def _link_members(members: DataFrame, source: DataFrame, similarity: float, widt
     def runs(column: pa.Array) -> pa.Array:
         out = []
         for first, after in blocks(column):
-            hashes, owner, _ = weighted_shingles(column.slice(first, after - first), width)
+            hashes, owner = distinct_shingles(column.slice(first, after - first), width)
             cuts = np.searchsorted(owner, np.arange(after - first + 1)).tolist()
             out += [np.sort(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
         return pa.array(out, pa.binary())

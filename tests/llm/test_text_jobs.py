@@ -67,6 +67,12 @@ def test_near_duplicates(spark):
     assert near_duplicates.drop_near_duplicates(texts(spark, rows)).count() == len(rows) - len(near) - 1
 
 
+def test_near_duplicate_signatures_ignore_repetition():
+    passage, rest = invented(4, 50), invented(5, 100)
+    few, many = near_duplicates._sketch(pa.array([f"{passage} " * n + rest for n in (2, 100)]), 5, 24, 5)
+    assert few["bands"] == many["bands"]
+
+
 def test_toxicity_finds_held_out_rows(spark):
     # Two made-up insults mark the toxic rows.
     rows = [invented(i, 60) + (" zorgle you vratting" if i % 4 == 0 else "") for i in range(600)] + ODD_TEXTS
