@@ -184,7 +184,7 @@ def test_likelihood_learns_pairs_of_rarer_words(spark):
     rows += [" ".join(f"{a} {draw.choice(pairs)[1]}" for a, _ in draw.choices(pairs, k=100)) for _ in range(20)]
     scored = likelihood.text_likelihood(texts(spark, rows), F.col("doc_id") >= 280).toPandas().set_index("doc_id")
     gain = (scored.score - scored.base_score).sort_index()
-    assert gain.loc[280:299].min() > 100 + max(0, gain.loc[300:].max())
+    assert gain.loc[280:299].min() > 180 + max(0, gain.loc[300:].max())
 
 
 def test_similar_vectors(spark):
