@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import decontaminate, likelihood, packing, pages, toxicity, urls, vectors, warc
+from orderloom.llm import decontaminate, likelihood, packing, pages, periodic, toxicity, urls, vectors, warc
 from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.session import new_output_dir
 from orderloom.sources.tables import table_path
@@ -79,3 +79,18 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate embeddings within each label."""
     return vectors.link_vectors(read(spark, folder, "embeddings"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How each document repeats itself: its longest run and digests of all runs and of the
+    text without the repetition."""
+    found = periodic.mark_repetition(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -39,21 +39,27 @@ _WINDOW = draws(64, seed=7)
 
 @dataclass(frozen=True)
 class Alphabet:
-    """A table that gives 1 for each byte that belongs to words."""
+    """A table that gives 1 for each byte that belongs to words, and one with the byte each
+    byte is compared as."""
 
     word: bytes
-
-
-def _alphabet(separators) -> Alphabet:
-    return Alphabet(bytes(b not in separators for b in range(256)))
+    alike: bytes
 
 
 # ASCII letters compare without case.
 _LOWER = bytes(range(256)).lower()
+
+
+def _alphabet(separators, alike: bytes = _LOWER) -> Alphabet:
+    return Alphabet(bytes(b not in separators for b in range(256)), alike)
+
+
 # Letters, digits and everything outside ASCII; any other ASCII character separates words.
 ALNUM = _alphabet([b for b in range(128) if not chr(b).isalnum()])
 # Everything between white space.
 SPACED = _alphabet([0x20, *range(0x09, 0x0E)])
+# The same, with upper and lower case told apart.
+SPACED_EXACT = _alphabet([0x20, *range(0x09, 0x0E)], bytes(range(256)))
 
 
 @dataclass
@@ -112,12 +118,12 @@ def find_words(column: pa.Array, alphabet: Alphabet = ALNUM) -> Words:
     tails = cuts[1:][cuts[1:] > 0] - 1
     closes[tails] = word[tails]
     start, stop = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(data, start, stop, _hash(data, start, stop), np.searchsorted(start, cuts))
+    return Words(data, start, stop, _hash(data, start, stop, alphabet.alike), np.searchsorted(start, cuts))
 
 
-def _hash(data, start, stop) -> np.ndarray:
+def _hash(data, start, stop, alike) -> np.ndarray:
     """Word hashes from eight bytes at a time; rare giant words are digested one by one."""
-    folded = data.tobytes().translate(_LOWER) + bytes(8)
+    folded = data.tobytes().translate(alike) + bytes(8)
     eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=folded, strides=(1,))
     size = stop - start
     out = size.astype(np.uint64)
