@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import decontaminate, likelihood, packing, pages, periodic, toxicity, urls, vectors, warc
+from orderloom.llm import conversation_trie, decontaminate, likelihood, packing, pages, periodic, toxicity, urls, vectors, warc
 from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.session import new_output_dir
 from orderloom.sources.tables import table_path
@@ -94,3 +94,11 @@ def repetition_report(docs: DataFrame) -> DataFrame:
         F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The trie of conversation openings, with a digest of the conversations that end at each node."""
+    nodes, ends = conversation_trie.prefix_trie(turns, conversations)
+    digests = conversation_trie.end_digests(ends)
+    return nodes.join(digests, ["conv_id", "depth"], "left").select(
+        *nodes.columns, F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
