@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.words import SPACED_EXACT, blocks, draws, find_words, mix
+from orderloom.llm.words import SPACED_EXACT, blocks, draws, find_words, mix, window_min
 
 MIN_WORDS = 12
 # The first scale. Shorter periods than 3 * FIRST_SCALE - 1 are found directly.
@@ -45,17 +45,6 @@ def _agreeing(t: np.ndarray, a: int, b: int, step: int) -> int:
     return room
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` neighbouring values."""
-    n = len(values)
-    rows = np.full(-(-n // width) * width, _NOTHING, dtype=np.uint64)
-    rows[:n] = values
-    rows = rows.reshape(-1, width)
-    before = np.minimum.accumulate(rows, axis=1).ravel()
-    after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(after[:n - width + 1], before[width - 1:n])
-
-
 def _smallest_periods(runs: np.ndarray) -> np.ndarray:
     """Each stretch once, with the smallest of its periods."""
     runs = runs[np.lexsort((runs[:, 2], runs[:, 1], runs[:, 0]))]
@@ -81,7 +70,7 @@ def _picks(group: np.ndarray, scale: int, runs: np.ndarray) -> np.ndarray:
         np.add.at(depth, inside[:, 0], 1)
         np.add.at(depth, inside[:, 1] - scale + 1, -1)
         group = np.where(np.cumsum(depth[:-1]) > 0, _NOTHING, group)
-    least = _smallest(group, scale + 1)
+    least = window_min(group, scale + 1)
     return np.flatnonzero((least != _NOTHING) & ((least == group[:-scale]) | (least == group[scale:])))
 
 

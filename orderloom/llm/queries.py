@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import conversation_trie, decontaminate, likelihood, packing, pages, periodic, toxicity, urls, vectors, warc
+from orderloom.llm import conversation_trie, decontaminate, likelihood, packing, pages, periodic, shared_passages, toxicity, urls, vectors, warc
 from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.session import new_output_dir
 from orderloom.sources.tables import table_path
@@ -102,3 +102,9 @@ def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) ->
     digests = conversation_trie.end_digests(ends)
     return nodes.join(digests, ["conv_id", "depth"], "left").select(
         *nodes.columns, F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents have."""
+    kept = shared_passages.remove_repeated_passages(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

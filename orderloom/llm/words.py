@@ -149,6 +149,19 @@ def window_hash(hashes: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
     return mix(total + np.uint64(width))
 
 
+def window_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values; none if there are fewer."""
+    n = len(values)
+    if n < width:
+        return values[:0]
+    rows = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
+    rows[:n] = values
+    rows = rows.reshape(-1, width)
+    before = np.minimum.accumulate(rows, axis=1).ravel()
+    after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(after[:n - width + 1], before[width - 1:n])
+
+
 def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words and the text each belongs to. A text with fewer
     words, but not none, has one run of all its words."""
