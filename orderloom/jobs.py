@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import ts_ntz
 from orderloom.plans import approx as A
+from orderloom.plans import baskets as B
 from orderloom.plans import cleanup as C
+from orderloom.plans import constraints as K
 from orderloom.plans import discounts as D
+from orderloom.plans import duplicate_customers as DC
+from orderloom.plans import forecast as FC
 from orderloom.plans import generate as G
 from orderloom.plans import loading as L
 from orderloom.plans import models as M
@@ -28,7 +32,9 @@ from orderloom.plans import pricing as P
 from orderloom.plans import profiles as PR
 from orderloom.plans import quality as Q
 from orderloom.plans import reports as R
+from orderloom.plans import sales_facts as SF
 from orderloom.plans import standardize as S
+from orderloom.schema import DATABASE_TABLES
 from orderloom.sources import Tables, load_tables, read_table, run_folder, write_observed, write_parquet
 from orderloom.sources.fs import exists
 
@@ -565,9 +571,8 @@ def append_customer_intake(spark, folder, out_dir: str | None = None) -> DataFra
 def validate_constraints(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Write and return the list of broken constraints."""
     out = run_folder(spark, out_dir, "validate_constraints", folder)
-    tables = load_tables(spark, folder, ["customers", "products", "retail_orders", "order_items",
-                                         "pricing_history"])
-    return write_parquet(L.validate_constraints(tables), f"{out}/constraint_violations")
+    tables = load_tables(spark, folder, DATABASE_TABLES)
+    return write_parquet(K.validate_constraints(tables), f"{out}/constraint_violations")
 
 
 def load_retail_tables(spark, folder, out_dir: str | None = None) -> DataFrame:
@@ -577,8 +582,8 @@ def load_retail_tables(spark, folder, out_dir: str | None = None) -> DataFrame:
     written = {}
     for name in ["customers", "products", "retail_orders", "order_items", "pricing_history"]:
         written[name] = write_parquet(read_table(spark, folder, name), f"{out}/{name}")
-    rows = write_parquet(L.violating_rows(Tables(**written)), f"{out}/violating_rows")
-    write_parquet(L.violations_from_rows(rows), f"{out}/constraint_violations")
+    rows = write_parquet(K.violating_rows(Tables(**written)), f"{out}/violating_rows")
+    write_parquet(K.violations_from_rows(rows), f"{out}/constraint_violations")
     bad = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("violation_rows"))
     counts = spark.createDataFrame([(n, df.count()) for n, df in written.items()],
                                    "table_name string, row_count bigint")
@@ -587,6 +592,13 @@ def load_retail_tables(spark, folder, out_dir: str | None = None) -> DataFrame:
                     F.coalesce("violation_rows", F.lit(0)).cast("bigint").alias("violation_rows")))
 
 
+def enforce_constraints(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Write the rows that keep every declared constraint to a new folder, the others to
+    ``quarantine`` beside them, and return the refused rows with the rules they break."""
+    out = run_folder(spark, out_dir, "enforce_constraints", folder)
+    return K.enforce_constraints(load_tables(spark, folder, DATABASE_TABLES), out)[1]
+
+
 def load_summary(spark, folder) -> DataFrame:
     """One-row load check: rows per table and total order amount over all statuses."""
     return L.load_summary(_db(spark, folder))
@@ -598,6 +610,38 @@ def generate_order_items(spark, folder, seed: int = 42) -> DataFrame:
     return G.generate_order_items(orders, products, seed)
 
 
+def merge_duplicate_customers(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Write one account per email address and the orders moved to it; returns the accounts."""
+    out = run_folder(spark, out_dir, "merge_duplicate_customers", folder)
+    customers, orders = _t(spark, folder, "customers", "retail_orders")
+    return DC.merge_duplicate_customers(customers, orders, out)
+
+
+# Sales ----------------------------------------------------------------------------------
+
+def products_bought_together(spark, folder) -> DataFrame:
+    """Pairs of products bought in the same order, for bundles and recommendations."""
+    products, items = _t(spark, folder, "products", "order_items")
+    return B.products_bought_together(products, items)
+
+
+def product_demand_forecast(spark, folder, as_of=REPORT_DATE, days: int = 30) -> DataFrame:
+    """Units of each product expected in the next 30 days, with a backtest on the last 30."""
+    products, orders, items = _t(spark, folder, "products", "retail_orders", "order_items")
+    return FC.product_demand_forecast(products, orders, items, as_of, days)
+
+
+def build_sales_facts(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Write and return the order lines with all they refer to and the list price of their day."""
+    out = run_folder(spark, out_dir, "build_sales_facts", folder)
+    return write_parquet(SF.build_sales_facts(load_tables(spark, folder, DATABASE_TABLES)), f"{out}/sales")
+
+
+def revenue_subtotals(spark, folder) -> DataFrame:
+    """Delivered revenue, orders and customers by month, segment, tier and category, with all subtotals."""
+    return SF.revenue_subtotals(_db(spark, folder))
+
+
 # Profiles -------------------------------------------------------------------------------
 
 def customer_360(spark, folder, as_of=REPORT_DATE) -> DataFrame:

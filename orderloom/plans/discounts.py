@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import ci, is_delivered
 from orderloom.functions.sqltext import half_up
 from orderloom.schema import MONEY, MONEY_SUM, PERCENT
+from orderloom.sources.scratch import saved
 
 # Base discount percent per loyalty tier; other tiers get none.
 TIER_DISCOUNT = {"platinum": 15, "gold": 10, "silver": 5}
@@ -35,15 +36,16 @@ def _lifetime_value() -> F.Column:
 
 def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     """Per order, the total of the same customer's other delivered orders (0 when none)."""
-    joined = orders.join(delivered_value_per_customer(orders), "customer_id", "left")
+    values = saved(delivered_value_per_customer(orders), "customer_values")
+    joined = orders.join(values, "customer_id", "left")
     return joined.select("order_id", "customer_id", _lifetime_value().alias("customer_lifetime_value"))
 
 
 def _with_quote(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    # Tier and delivered value are combined per customer first (customer-sized data), so the
-    # orders take a single join; adaptive execution splits a dominant customer's partition.
-    per_customer = (customers.select("customer_id", "loyalty_tier")
-                    .join(delivered_value_per_customer(orders), "customer_id", "full"))
+    # Tier and delivered value are combined per customer first (customer-sized data) and saved, so
+    # the orders take a single join in which adaptive execution can split a dominant customer.
+    per_customer = saved(customers.select("customer_id", "loyalty_tier")
+                         .join(delivered_value_per_customer(orders), "customer_id", "full"), "customer_values")
     joined = orders.join(per_customer, "customer_id", "left")
     tier = ci("loyalty_tier")
     base = F.lit(0)

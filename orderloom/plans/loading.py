@@ -1,9 +1,4 @@
-"""Loading the order database: conforming types, checking declared constraints, appending
-new sign-ups and a one-row load check.
-
-Constraint rules are evaluated per row in one projection per table; the key, unique and
-foreign-key rules each add one key-only join, never a window over a whole key.
-"""
+"""Loading the order database: conforming types, appending new sign-ups and a one-row load check."""
 
 from __future__ import annotations
 
@@ -60,69 +55,6 @@ def _conformed_columns(forms: DataFrame) -> list[tuple[str, Column]]:
     return out
 
 
-def _present(df: DataFrame, key: Column, parent_keys: DataFrame, flag: str) -> DataFrame:
-    keys = parent_keys.distinct().withColumn(flag, F.lit(True))
-    return df.join(keys, key == keys["_parent_key"], "left").drop("_parent_key")
-
-
-def constraint_flags(tables: Tables) -> dict[str, DataFrame]:
-    """Per table, one row per input row with ``row_id`` and ``rules``: the broken rules' names."""
-    out = {}
-    for table in S.DATABASE_TABLES:
-        df = getattr(tables, table)
-        if df is None:
-            continue
-        key = S.key_column(table)
-        dup_keys = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-                    .where(F.col("_copies") > 1).select(F.col(key).alias("_dup_key"), F.lit(True).alias("_dup")))
-        annotated = df.join(dup_keys, df[key] == dup_keys["_dup_key"], "left").drop("_dup_key")
-        checks: list[tuple[str, Column]] = [
-            (f"primary_key:{key}", F.col(key).isNull() | F.col("_dup").isNotNull())]
-        for column in S.NOT_NULL.get(table, []):
-            checks.append((f"not_null:{column}", F.col(column).isNull()))
-        if table == "customers":
-            dup_emails = (df.where(F.col("email").isNotNull()).groupBy(F.lower("email").alias("_email_key"))
-                          .agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
-                          .select("_email_key", F.lit(True).alias("_shared_email")))
-            annotated = (annotated.withColumn("_email_key", F.lower("email"))
-                         .join(dup_emails, "_email_key", "left").drop("_email_key"))
-            checks.append(("unique:email", F.col("_shared_email").isNotNull()))
-        for column, limit in S.MAX_LENGTHS.get(table, {}).items():
-            checks.append((f"length:{column}", F.char_length(F.col(column)) > limit))
-        for child, column, parent, parent_key in S.FOREIGN_KEYS:
-            if child != table or getattr(tables, parent) is None:
-                continue
-            flag = f"_fk_{column}"
-            parent_keys = getattr(tables, parent).where(F.col(parent_key).isNotNull()) \
-                .select(F.col(parent_key).alias("_parent_key"))
-            annotated = _present(annotated, annotated[column], parent_keys, flag)
-            checks.append((f"foreign_key:{column}", F.col(column).isNotNull() & F.col(flag).isNull()))
-        rules = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),
-                         lambda r: r.isNotNull())
-        out[table] = annotated.select(F.lit(table).alias("table_name"),
-                                      F.col(key).cast("bigint").alias("row_id"), rules.alias("rules"))
-    return out
-
-
-def violating_rows(tables: Tables) -> DataFrame:
-    """One row per input row that breaks at least one rule."""
-    frames = [f.where(F.size("rules") > 0) for f in constraint_flags(tables).values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def violations_from_rows(rows: DataFrame) -> DataFrame:
-    """The (table_name, row_id, rule) list, each triple once."""
-    return rows.select("table_name", "row_id", F.explode("rules").alias("rule")).distinct()
-
-
-def validate_constraints(tables: Tables) -> DataFrame:
-    """Every broken key, not-null, unique, length or foreign-key rule as (table_name, row_id, rule)."""
-    return violations_from_rows(violating_rows(tables))
-
-
 def load_summary(tables: Tables) -> DataFrame:
     """One row: rows per table as read and total order amount over all statuses."""
     row = tables.customers.agg(F.count(F.lit(1)).alias("total_customers"))
@@ -153,39 +85,6 @@ SELECT (SELECT count(*) FROM customers) AS total_customers, (SELECT count(*) FRO
        (SELECT CAST(sum(total_amount) AS DECIMAL(20,2)) FROM retail_orders) AS total_revenue"""
 
 
-def _rule_conditions(table: str) -> list[tuple[str, str]]:
-    key = S.key_column(table)
-    rules = [(f"primary_key:{key}", f"{key} IS NULL OR {key} IN "
-              f"(SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)")]
-    for column in S.NOT_NULL.get(table, []):
-        rules.append((f"not_null:{column}", f"{column} IS NULL"))
-    if table == "customers":
-        rules.append(("unique:email", "lower(email) IN (SELECT lower(email) FROM customers WHERE email IS NOT NULL "
-                                      "GROUP BY lower(email) HAVING count(*) > 1)"))
-    for column, limit in S.MAX_LENGTHS.get(table, {}).items():
-        rules.append((f"length:{column}", f"length({column}) > {limit}"))
-    for child, column, parent, parent_key in S.FOREIGN_KEYS:
-        if child == table:
-            rules.append((f"foreign_key:{column}", f"{column} IS NOT NULL AND {column} NOT IN "
-                          f"(SELECT {parent_key} FROM {parent} WHERE {parent_key} IS NOT NULL)"))
-    return rules
-
-
-def _violation_sql(table: str) -> str:
-    key = S.key_column(table)
-    return " UNION ALL ".join(f"SELECT '{table}' AS table_name, {key} AS row_id, '{rule}' AS rule "
-                              f"FROM {table} WHERE {cond}" for rule, cond in _rule_conditions(table))
-
-
-VALIDATE_CONSTRAINTS_SQL = ("SELECT DISTINCT table_name, CAST(row_id AS BIGINT) AS row_id, rule FROM ("
-                            + " UNION ALL ".join(_violation_sql(t) for t in S.DATABASE_TABLES) + ")")
-
-LOAD_RETAIL_TABLES_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
-    f"count(*) FILTER (WHERE " + " OR ".join(f"coalesce({c}, false)" for _, c in _rule_conditions(t))
-    + f") AS violation_rows FROM {t}" for t in S.DATABASE_TABLES)
-
-
 def append_rows(target: DataFrame, new: DataFrame, table: str, order_by: list[Column]):
     """Bulk insert: ``new`` rows get consecutive ids after the largest id of ``target``,
     in ``order_by`` order. Returns ``(table_after, appended_rows)``."""

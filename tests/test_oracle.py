@@ -9,7 +9,8 @@ import pytest
 
 from orderloom import jobs
 from orderloom.plans import (
-    cleanup, discounts, generate, loading, price_moves, pricing, profiles, quality, reports, standardize,
+    baskets, cleanup, constraints, discounts, duplicate_customers, generate, loading, price_moves, pricing, profiles,
+    quality, reports, sales_facts, standardize,
 )
 from orderloom.streaming import jobs as stream_jobs
 from tests.conftest import duck, rows_of, same_rows, sql_rows
@@ -73,8 +74,13 @@ CASES = [
     (jobs.conform_customer_intake, loading.CONFORM_CUSTOMER_INTAKE_SQL),
     (jobs.append_customer_intake, loading.APPEND_CUSTOMER_INTAKE_SQL),
     (jobs.load_summary, loading.LOAD_SUMMARY_SQL),
-    (jobs.validate_constraints, loading.VALIDATE_CONSTRAINTS_SQL),
-    (jobs.load_retail_tables, loading.LOAD_RETAIL_TABLES_SQL),
+    (jobs.validate_constraints, constraints.VALIDATE_CONSTRAINTS_SQL),
+    (jobs.load_retail_tables, constraints.LOAD_RETAIL_TABLES_SQL),
+    (jobs.enforce_constraints, constraints.ENFORCE_CONSTRAINTS_SQL),
+    (jobs.merge_duplicate_customers, duplicate_customers.MERGE_DUPLICATE_CUSTOMERS_SQL),
+    (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.build_sales_facts, sales_facts.BUILD_SALES_FACTS_SQL),
+    (jobs.revenue_subtotals, sales_facts.REVENUE_SUBTOTALS_SQL),
     (jobs.generate_order_items, generate.GENERATE_ORDER_ITEMS_SQL),
     (jobs.customer_360, profiles.CUSTOMER_360_SQL),
     (jobs.product_health, profiles.PRODUCT_HEALTH_SQL),
