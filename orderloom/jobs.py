@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from orderloom.functions import ts_ntz
 from orderloom.plans import approx as A
 from orderloom.plans import baskets as B
+from orderloom.plans import changes as CH
+from orderloom.plans import churn_moves as CM
 from orderloom.plans import cleanup as C
 from orderloom.plans import constraints as K
 from orderloom.plans import discounts as D
@@ -383,19 +385,21 @@ def _stale(spark, folder, as_of):
 
 
 def stale_pricing_detection_full(spark, folder, as_of=REPORT_DATE, now=RUN_TIME, out_dir: str | None = None):
-    """Write the stale-price report and return ``(stale, status, by_category)``.
+    """Write the stale-price report, its status row and its summary by category; returns the three.
 
     The status row and category summary read the written report, not the inputs.
     """
     out = run_folder(spark, out_dir, "stale_pricing", folder, as_of=as_of, now=now)
     stale = write_parquet(_stale(spark, folder, as_of), f"{out}/stale_pricing")
-    stale = stale.orderBy(F.col("days_since_update").desc(), "product_id")
-    return stale, P.stale_pricing_status(stale, now), P.stale_pricing_by_category(stale)
+    status = write_parquet(P.stale_pricing_status(stale, now), f"{out}/status")
+    by_category = write_parquet(P.stale_pricing_by_category(stale), f"{out}/by_category")
+    return stale.orderBy(F.col("days_since_update").desc(), "product_id"), status, by_category
 
 
-def stale_pricing_detection(spark, folder, as_of=REPORT_DATE) -> DataFrame:
-    """Products whose price has not changed for over 180 days, with the action to take."""
-    return _stale(spark, folder, as_of)
+def stale_pricing_detection(spark, folder, as_of=REPORT_DATE, now=RUN_TIME, out_dir: str | None = None) -> DataFrame:
+    """Products whose price has not changed for over 180 days, with the action to take. The report, its
+    status row and its summary by category are written beside each other."""
+    return stale_pricing_detection_full(spark, folder, as_of, now, out_dir)[0]
 
 
 def stale_pricing_by_category(spark, folder, as_of=REPORT_DATE) -> DataFrame:
@@ -656,6 +660,12 @@ def product_health(spark, folder, as_of=REPORT_DATE) -> DataFrame:
     return PR.product_health(tables, as_of)
 
 
+def churn_risk_migration(spark, folder, as_of=REPORT_DATE) -> DataFrame:
+    """How many customers move from one churn-risk label to another between month ends."""
+    customers, orders = _t(spark, folder, "customers", "retail_orders")
+    return CM.churn_risk_migration(customers, orders, as_of)
+
+
 # Approximate reports ------------------------------------------------------------------------
 
 def approx_monthly_unique_customers(spark, folder) -> DataFrame:
@@ -693,6 +703,25 @@ def customer_value_clusters(spark, folder, as_of=REPORT_DATE, k: int = 4) -> Dat
     return M.customer_value_clusters(_summary(spark, folder, as_of), k)
 
 
+# Audits -----------------------------------------------------------------------------------
+
+def audit_nightly_changes(spark, folder, as_of=REPORT_DATE, now=RUN_TIME, days_threshold: int = 90,
+                          out_dir: str | None = None) -> DataFrame:
+    """Load the new sign-ups, clean the orders, standardize the fields, and report every row that this
+    added, removed or changed. All tables and the report are written into a new folder."""
+    out = run_folder(spark, out_dir, "audit_nightly_changes", folder, as_of=as_of, now=now, days_threshold=days_threshold)
+    before = _db(spark, folder)
+    append_customer_intake(spark, folder, f"{out}/intake")
+    orders, items, _ = order_cleanup_full(spark, folder, days_threshold, as_of, now, f"{out}/cleanup")
+    after, _ = _standardize_tables(spark, spark.read.parquet(f"{out}/intake/customers"), before.products, orders, items,
+                                   now, f"{out}/standardize")
+    report = None
+    for name in ("customers", "products", "retail_orders", "order_items"):
+        part = CH.table_differences(getattr(before, name), after.get(name, items), name)
+        report = part if report is None else report.unionByName(part)
+    return write_parquet(report, f"{out}/changes")
+
+
 # The nightly run ----------------------------------------------------------------------------
 
 def nightly_maintenance_run(spark, folder, now=RUN_TIME, days_threshold: int = 90,

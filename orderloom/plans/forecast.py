@@ -44,15 +44,15 @@ def _forecast(demand: DataFrame, first: int) -> DataFrame:
 
     trials = None
     for trial in range(first, first + TRIALS):
-        known = past(trial + 1)
-        errors = F.array(*[F.abs(rule - F.col("units")[trial]) for rule in forecast_rules(known)])
-        part = demand.select(_volume(known).alias("volume"), F.posexplode(errors).alias("rule", "error"))
+        known = demand.select(past(trial + 1).alias("known"), F.col("units")[trial].alias("actual"))
+        errors = F.transform(F.array(*forecast_rules(F.col("known"))), lambda forecast: F.abs(forecast - F.col("actual")))
+        part = known.select(_volume(F.col("known")).alias("volume"), F.posexplode(errors).alias("rule", "error"))
         trials = part if trials is None else trials.unionByName(part)
     # One row per order of magnitude.
     best = trials.groupBy("volume", "rule").agg(F.sum("error").alias("error")).groupBy("volume").agg(
         F.min(F.struct("error", "rule"))["rule"].alias("rule"))
-    rules = F.array(*forecast_rules(past(first)))
-    return (demand.withColumn("volume", _volume(past(first))).join(F.broadcast(best), "volume", "left")
+    rules = F.array(*forecast_rules(F.col("known")))
+    return (demand.withColumn("known", past(first)).withColumn("volume", _volume(F.col("known"))).join(F.broadcast(best), "volume", "left")
             .select("product_id", F.greatest(F.get(rules, F.coalesce("rule", F.lit(2))), F.lit(0.0)).alias("forecast")))
 
 

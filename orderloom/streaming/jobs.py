@@ -7,6 +7,7 @@ returned DataFrame is the job's current result, read from what the stream has wr
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom import schema as S
-from orderloom.functions import div_half_up, is_delivered, month_of
+from orderloom.functions import ci_equals, div_half_up, is_delivered, month_of
 from orderloom.operators import global_rank, with_row
 from orderloom.plans.cleanup import DUPLICATE_KEY
 from orderloom.plans.loading import _conformed_columns
@@ -113,54 +114,85 @@ _MONTH_DELTA = T.StructType([
     T.StructField("month", T.StringType()), T.StructField("orders", T.LongType()),
     T.StructField("revenue", MONEY_SUM), T.StructField("priced", T.LongType()),
     T.StructField("new_customers", T.LongType())])
+_MONTH_CUSTOMER = T.StructType([T.StructField("month", T.StringType()), T.StructField("customer_id", T.LongType())])
+_MONTH_TREND = T.StructType([
+    T.StructField("month", T.StringType()), T.StructField("total_orders", T.LongType()),
+    T.StructField("unique_customers", T.LongType()), T.StructField("total_revenue", MONEY_SUM),
+    T.StructField("avg_order_value", T.DecimalType(14, 2))])
+
+
+def _trend_from(increments: DataFrame) -> DataFrame:
+    per_month = increments.groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("orders", "revenue", "priced", "new_customers")])
+    return per_month.select(
+        "month", F.col("orders").alias("total_orders"), F.col("new_customers").alias("unique_customers"),
+        F.col("revenue").cast(MONEY_SUM).alias("total_revenue"),
+        div_half_up("revenue", "priced", 2, 2, 0, T.DecimalType(14, 2)).alias("avg_order_value"))
 
 
 def stream_monthly_trend(spark: SparkSession, folder: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered orders per month kept current as orders arrive, late-dated ones included.
 
-    Two queries share the source: one adds each batch's order totals per month, the other
-    keeps the (month, customer) pairs already seen in its state store and adds only the
-    customers new to a month, so distinct customers stay exact without re-reading history.
+    Each batch adds its totals per month and the customers not yet seen in a month, and then writes
+    the whole table anew to ``monthly_trend/batch_id=<n>``. Readers take the highest batch, so they always see
+    a complete table; orders that were read once are not read again.
     """
     out = _out(spark, out_dir, "stream_monthly_trend")
-    totals_root, customers_root = f"{out}/order_totals", f"{out}/new_customers"
-    ensure_increments(spark, totals_root, _MONTH_DELTA)
-    ensure_increments(spark, customers_root, _MONTH_DELTA)
-    null_long = F.lit(None).cast("bigint")
+    totals, seen, trend = f"{out}/totals", f"{out}/customers", f"{out}/monthly_trend"
+    for root, schema in ((totals, _MONTH_DELTA), (seen, _MONTH_CUSTOMER), (trend, _MONTH_TREND)):
+        ensure_increments(spark, root, schema)
 
-    def add_totals(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = read_increments(session, seen).where(F.col(BATCH_COLUMN) < batch_id)
+        pairs = batch.where(F.col("customer_id").isNotNull()).select("month", "customer_id").distinct()
+        is_new = [pairs["month"].eqNullSafe(known["month"]), pairs["customer_id"] == known["customer_id"]]
+        write_increment(pairs.join(known, is_new, "left_anti"), seen, batch_id)
+        new = read_increments(session, seen).where(F.col(BATCH_COLUMN) == batch_id)
+        none = F.lit(0).cast("bigint")
         delta = batch.groupBy("month").agg(
             F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY_SUM).alias("revenue"),
-            F.count("total_amount").alias("priced"), null_long.alias("new_customers"))
-        write_increment(delta, totals_root, batch_id)
-
-    def add_customers(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.where(F.col("customer_id").isNotNull()).groupBy("month").agg(
-            null_long.alias("orders"), F.lit(None).cast(MONEY_SUM).alias("revenue"), null_long.alias("priced"),
-            F.count(F.lit(1)).alias("new_customers"))
-        write_increment(delta, customers_root, batch_id)
-
-    def delivered():
-        orders = stream_table(spark, folder, "retail_orders", max_files_per_trigger)
-        return orders.where(is_delivered("order_status")).select(
-            month_of("order_date").alias("month"), "customer_id", "total_amount")
-
-    run_until_caught_up(delivered(), f"{out}/_checkpoint_totals", add_totals)
-    run_until_caught_up(delivered().select("month", "customer_id").dropDuplicates(["month", "customer_id"]),
-                        f"{out}/_checkpoint_customers", add_customers)
-    columns = _MONTH_DELTA.fieldNames()
-    increments = (read_increments(spark, totals_root).select(*columns)
-                  .unionByName(read_increments(spark, customers_root).select(*columns)))
-    per_month = increments.groupBy("month").agg(
-        F.sum("orders").alias("total_orders"), F.sum("revenue").alias("_revenue"),
-        F.sum("priced").alias("_priced"), F.coalesce(F.sum("new_customers"), F.lit(0)).alias("unique_customers"))
-    return (per_month.where(F.col("total_orders").isNotNull() & (F.col("total_orders") > 0))
-            .select("month", F.col("total_orders").cast("bigint").alias("total_orders"),
-                    F.col("unique_customers").cast("bigint").alias("unique_customers"),
-                    F.col("_revenue").cast(MONEY_SUM).alias("total_revenue"),
-                    div_half_up("_revenue", "_priced", 2, 2, 0, T.DecimalType(14, 2)).alias("avg_order_value"))
-            .orderBy(F.col("month").asc_nulls_first()))
+            F.count("total_amount").alias("priced"), none.alias("new_customers")).unionByName(
+            new.groupBy("month").agg(none.alias("orders"), F.lit(None).cast(MONEY_SUM).alias("revenue"),
+                                     none.alias("priced"), F.count(F.lit(1)).alias("new_customers")))
+        write_increment(delta, totals, batch_id)
+        write_increment(_trend_from(read_increments(session, totals).where(F.col(BATCH_COLUMN) <= batch_id)), trend, batch_id)
+
+    orders = stream_table(spark, folder, "retail_orders", max_files_per_trigger).where(is_delivered("order_status"))
+    run_until_caught_up(orders.select(month_of("order_date").alias("month"), "customer_id", "total_amount"),
+                        f"{out}/_checkpoint", process)
+    written = read_increments(spark, trend)
+    last = written.agg(F.max(BATCH_COLUMN)).first()[0]
+    last = -1 if last is None else last
+    return written.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN).orderBy(F.col("month").asc_nulls_first())
+
+
+_WAITING = T.StructType([f for f in S.ORDERS.fields if f.name in ("order_id", "customer_id", "order_date", "total_amount")])
+
+
+def stream_pending_without_lines(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                 as_of: dt.date = dt.date(2024, 7, 1), wait_days: int = 7,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pending orders at least ``wait_days`` old of which no line has arrived, from two streams.
+
+    One query keeps the orders that would be reported, the other the order ids of all lines, each
+    in a folder per batch that a repeated batch replaces. Lines may come before their order or long after
+    it: the report is what remains of the orders without the lines, so an order leaves it when its line comes.
+    """
+    out = _out(spark, out_dir, "stream_pending_without_lines")
+    orders_root, lines_root = f"{out}/waiting_orders", f"{out}/orders_with_lines"
+    ensure_increments(spark, orders_root, _WAITING)
+    ensure_increments(spark, lines_root, T.StructType([T.StructField("order_id", T.LongType())]))
+    orders = stream_table(spark, folder, "retail_orders", max_files_per_trigger)
+    waiting = orders.where(ci_equals("order_status", "Pending") & (F.col("order_date") <= F.date_sub(F.lit(as_of), wait_days)))
+    run_until_caught_up(waiting.select(*_WAITING.fieldNames()), f"{out}/_checkpoint_orders",
+                        lambda batch, batch_id: write_increment(batch, orders_root, batch_id))
+    lines = stream_table(spark, folder, "order_items", max_files_per_trigger).where("order_id IS NOT NULL").select("order_id")
+    run_until_caught_up(lines, f"{out}/_checkpoint_lines",
+                        lambda batch, batch_id: write_increment(batch.distinct(), lines_root, batch_id))
+    return (read_increments(spark, orders_root).drop(BATCH_COLUMN).dropDuplicates(["order_id"])
+            .join(read_increments(spark, lines_root), "order_id", "left_anti").select(*_WAITING.fieldNames()))
 
 
 def stream_order_dedupe(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -252,3 +284,8 @@ SELECT * FROM (
   UNION ALL SELECT 'Excessive Discounts', count(*), count(*) FILTER (WHERE discount_percent > 30) FROM retail_orders
   UNION ALL SELECT 'Zero Value Orders', count(*), count(*) FILTER (WHERE total_amount <= 0
          AND lower(order_status) NOT IN ('cancelled', 'refunded')) FROM retail_orders)"""
+
+STREAM_PENDING_WITHOUT_LINES_SQL = """
+SELECT order_id, customer_id, order_date, total_amount FROM retail_orders o
+WHERE lower(order_status) = 'pending' AND order_date <= DATE '2024-07-01' - 7
+  AND NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)"""

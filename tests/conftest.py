@@ -12,7 +12,7 @@ import pytest
 from orderloom.session import build_session
 
 PROJECT_TABLES = ["customers", "products", "retail_orders", "order_items", "pricing_history",
-                  "data_quality_log", "customer_intake"]
+                  "data_quality_log", "customer_intake", "events"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

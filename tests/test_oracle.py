@@ -9,10 +9,11 @@ import pytest
 
 from orderloom import jobs
 from orderloom.plans import (
-    baskets, cleanup, constraints, discounts, duplicate_customers, generate, loading, price_moves, pricing, profiles,
+    baskets, churn_moves, cleanup, constraints, discounts, duplicate_customers, generate, loading, price_moves, pricing, profiles,
     quality, reports, sales_facts, standardize,
 )
 from orderloom.streaming import jobs as stream_jobs
+from orderloom.streaming import sessions
 from tests.conftest import duck, rows_of, same_rows, sql_rows
 
 CASES = [
@@ -81,6 +82,9 @@ CASES = [
     (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.build_sales_facts, sales_facts.BUILD_SALES_FACTS_SQL),
     (jobs.revenue_subtotals, sales_facts.REVENUE_SUBTOTALS_SQL),
+    (jobs.churn_risk_migration, churn_moves.CHURN_RISK_MIGRATION_SQL),
+    (sessions.stream_event_sessions, sessions.STREAM_EVENT_SESSIONS_SQL),
+    (stream_jobs.stream_pending_without_lines, stream_jobs.STREAM_PENDING_WITHOUT_LINES_SQL),
     (jobs.generate_order_items, generate.GENERATE_ORDER_ITEMS_SQL),
     (jobs.customer_360, profiles.CUSTOMER_360_SQL),
     (jobs.product_health, profiles.PRODUCT_HEALTH_SQL),

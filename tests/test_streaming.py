@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom import jobs
 from orderloom.sources import read_table
 from orderloom.streaming import jobs as stream_jobs
+from orderloom.streaming import sessions
 from tests.conftest import data_dir, rows_of, same_rows
 
 
@@ -44,8 +45,13 @@ def test_ingest_keeps_each_line_once_and_resumes(spark, feed):
 
 def test_monthly_trend_stream_equals_batch(spark, feed):
     source, folder = feed
-    got = rows_of(stream_jobs.stream_monthly_trend(spark, folder, max_files_per_trigger=1))
-    assert same_rows(got, rows_of(jobs.monthly_trend(spark, source)))
+    out = tempfile.mkdtemp(prefix="orderloom-stream-")
+    expected = rows_of(jobs.monthly_trend(spark, source))
+    for _ in range(2):
+        got = rows_of(stream_jobs.stream_monthly_trend(spark, folder, out, max_files_per_trigger=1))
+        assert same_rows(got, expected)
+    tables = spark.read.parquet(os.path.join(out, "monthly_trend")).groupBy("batch_id").count().collect()
+    assert len(tables) > 1
 
 
 def test_order_dedupe_stream_equals_batch(spark, feed):
@@ -86,3 +92,28 @@ def test_quality_counts_stream(spark, feed):
     for name in ["dq_date_sequence", "dq_excessive_discount", "dq_zero_value_order"]:
         row = getattr(jobs, name)(spark, source).first()
         assert got[row.check_name] == (row.records_checked, row.issues_found)
+
+
+def test_sessions_from_events_in_any_order(spark):
+    source = data_dir("sf0.001")
+    expected = rows_of(sessions.stream_event_sessions(spark, source))
+    events = spark.read.parquet(os.path.join(source, "events.parquet"))
+    for order in (F.col("ts").desc(), F.xxhash64("event_id")):
+        folder, out = (tempfile.mkdtemp(prefix="orderloom-events-") for _ in range(2))
+        events.unionByName(events.limit(50)).repartitionByRange(5, order).write.parquet(os.path.join(folder, "events"))
+        for _ in range(2):
+            got = rows_of(sessions.stream_event_sessions(spark, folder, out, max_files_per_trigger=1))
+            assert same_rows(got, expected)
+
+
+def test_pending_orders_leave_the_report_when_a_line_arrives(spark):
+    source = data_dir("sf0.001")
+    folder, out = (tempfile.mkdtemp(prefix="orderloom-pending-") for _ in range(2))
+    orders, items = (read_table(spark, source, name) for name in ("retail_orders", "order_items"))
+    orders.repartition(3).write.parquet(os.path.join(folder, "retail_orders"))
+    items.where("order_item_id % 2 = 0").write.parquet(os.path.join(folder, "order_items"))
+    early = {r.order_id for r in stream_jobs.stream_pending_without_lines(spark, folder, out).collect()}
+    items.where("order_item_id % 2 = 1").write.mode("append").parquet(os.path.join(folder, "order_items"))
+    late = rows_of(stream_jobs.stream_pending_without_lines(spark, folder, out, max_files_per_trigger=1))
+    assert same_rows(late, rows_of(stream_jobs.stream_pending_without_lines(spark, source)))
+    assert len(late) < len(early) and {row[0] for row in late} <= early
