@@ -124,10 +124,10 @@ def share_vocabulary(counts: DataFrame, words: int, total: int, limit: int = SHA
     return Vocabulary(hashes, times, classes, size, depth)
 
 
-def _before(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The value one token earlier in the same text, or 0."""
+def _before(values: np.ndarray, bounds: np.ndarray, start=0) -> np.ndarray:
+    """The value one token earlier in the same text, or ``start``."""
     out = np.concatenate([values[:1], values[:-1]])
-    out[bounds[:-1]] = 0
+    out[bounds[:-1]] = start
     return out
 
 
@@ -135,7 +135,9 @@ def deal_tokens(column: pa.Array, vocabulary: Vocabulary, parts: int, total: int
     """Blocks of (part, row, tokens): the tokens of each text that belong to each part, packed
     with their class and the two words before.
 
-    A previous word with more tokens than a part should have is spread by the word before it.
+    A previous word with more tokens than a part should have is spread by the word before it, and
+    where that is as frequent, as at the start of all texts, by text. So no context fills a part,
+    and each piece still has a part's worth of tokens to learn from.
     """
     mask = np.uint64((1 << WORD_BITS) - 1)
     for first, hashes, bounds in tokens(column):
@@ -144,11 +146,14 @@ def deal_tokens(column: pa.Array, vocabulary: Vocabulary, parts: int, total: int
         often[shared] = vocabulary.counts[place[shared]]
         previous = _before(hashes, bounds)
         skip = _before(previous, bounds)
-        pieces = (1 + _before(often, bounds) * parts // max(total, 1)).astype(np.uint64)
+        texts = len(bounds) - 1
+        ends = often[bounds[1:] - 1]
+        once, twice = _before(often, bounds, ends), _before(_before(often, bounds, ends), bounds, ends)
+        pieces, split = ((1 + n * parts // max(total, 1)).astype(np.uint64) for n in (once, np.minimum(once, twice)))
+        text = mix(np.repeat(np.arange(first, first + texts), np.diff(bounds)) + 1)
         with np.errstate(over="ignore"):
-            part = (mix(previous + mix(skip) % pieces) % np.uint64(parts)).astype(np.int64)
+            part = (mix(previous + mix(skip) % pieces + mix(text % split + np.uint64(1 << 32))) % np.uint64(parts)).astype(np.int64)
         packed = own.astype(np.uint64) << np.uint64(2 * WORD_BITS) | (previous & mask) << np.uint64(WORD_BITS) | skip & mask
-        texts = len(bounds) - 1
         key = part * texts + np.repeat(np.arange(texts), np.diff(bounds))
         order = np.argsort(key, kind="stable")
         key = key[order]
