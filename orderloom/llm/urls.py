@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.components import connected_components
-from orderloom.llm.pages import read_attributes
+from orderloom.llm.pages import page_tags, read_attributes
 from orderloom.llm.saved import saved
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINKING = re.compile(r"""<(link|meta|base)(?=[\s/])((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.I)
+# What every page with a canonical link or redirect has, though maybe in other places.
+_NAMES_TARGETS = re.compile("canonical|refresh|&", re.I)
 # What follows the delay of a refresh: an address, which may stand in quotes.
 _REFRESH = re.compile(r"""\s*[\d.]*[\s;,]*(?:url\s*=\s*)?(?:'([^']*)|"([^"]*)|(.*))""", re.I | re.S)
 _ABSOLUTE = re.compile(r"[a-z][a-z0-9+.-]*:", re.I)
@@ -60,15 +61,22 @@ def rule_for(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def page_targets(url: str, page: str) -> list[str]:
-    """Absolute addresses the page at ``url`` names as its canonical link or redirects to."""
+    """Absolute addresses the page at ``url`` names as its canonical link or redirects to.
+
+    Tags inside comments and scripts don't count.
+    """
     base, found = None, []
-    for tag, text in _LINKING.findall(page):
+    if not _NAMES_TARGETS.search(page):
+        return found
+    for tag, text in page_tags(page):
+        if tag not in ("base", "link", "meta"):
+            continue
         has = read_attributes(text)
-        if tag.lower() == "base" and base is None:
+        if tag == "base" and base is None:
             base = has.get("href")
-        elif tag.lower() == "link" and "canonical" in has.get("rel", "").lower().split():
+        elif tag == "link" and "canonical" in has.get("rel", "").lower().split():
             found.append(has.get("href", ""))
-        elif tag.lower() == "meta" and has.get("http-equiv", "").strip().lower() == "refresh":
+        elif tag == "meta" and has.get("http-equiv", "").strip().lower() == "refresh":
             found.append("".join(_REFRESH.match(has.get("content", "")).groups("")))
     return [_resolved(_resolved(url, base or ""), target) for target in found if target.strip()]
 
