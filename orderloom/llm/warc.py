@@ -8,11 +8,12 @@ transfer framing. Pages that repeat another page's payload are written as revisi
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.saved import saved
@@ -22,7 +23,9 @@ CHUNK_BYTES = 16 << 10
 # Records in an archive file: a file is read whole, so this bounds what a task holds.
 FILE_RECORDS = 2_000
 _END = "\r\n\r\n"
-_RECORD = ("page_id bigint, record_type string, refers_to bigint, digest string, payload_bytes bigint, "
+HTTP = "application/http;msgtype=response"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RECORD = ("page_id bigint, copy bigint, record_type string, refers_to bigint, digest string, payload_bytes bigint, "
            "segment bigint, total bigint, block binary")
 
 
@@ -30,8 +33,8 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _urn(page: int) -> str:
-    return f"<urn:page:{page}>"
+def _urn(page: int, copy: int = 0) -> str:
+    return f"<urn:page:{page}:{copy}>"
 
 
 def _fields(lines: dict) -> str:
@@ -42,12 +45,17 @@ def _one_line(url: str | None) -> str | None:
     return "".join(url.split()) if url else None
 
 
-def _records(page: int, url: str | None, payload: bytes, revisit: int | None, digest: str, segment_bytes: int) -> list[str]:
-    """The records of one page, each without the blank lines that end it."""
-    common = {"WARC-Record-ID": _urn(page), "WARC-Target-URI": _one_line(url), "WARC-Payload-Digest": f"sha1:{digest}"}
+def _records(page: int, copy: int, url: str | None, payload: bytes, revisit: int | None, digest: str, segment_bytes: int, date: str) -> list[str]:
+    """The records of one row, each without the blank lines that end it.
+
+    ``copy`` tells rows with the same page apart, so that segments only meet their own.
+    """
+    own = _urn(page, copy)
+    uri = {"WARC-Date": date, "WARC-Target-URI": _one_line(url) or own[1:-1]}
+    common = {"WARC-Record-ID": own, **uri, "WARC-Payload-Digest": f"sha1:{digest}"}
     if revisit is not None:
         block = f"HTTP/1.1 200 OK\r\nX-Payload-Length: {len(payload)}\r\n\r\n"
-        return [_fields({"WARC-Type": "revisit", **common, "WARC-Refers-To": _urn(revisit), "Content-Length": len(block)}) + block]
+        return [_fields({"WARC-Type": "revisit", **common, "WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": _urn(revisit), "Content-Type": HTTP, "Content-Length": len(block)}) + block]
     framed, start = [b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"], 0
     while start < len(payload):
         stop = _whole_characters(payload, start + CHUNK_BYTES)
@@ -57,8 +65,8 @@ def _records(page: int, url: str | None, payload: bytes, revisit: int | None, di
     while start < len(block):
         stop = _whole_characters(block, start + segment_bytes)
         several, last = start > 0 or stop < len(block), stop >= len(block)
-        head = {"WARC-Type": "response", **common} if not start else {
-            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{len(out) + 1}>", "WARC-Segment-Origin-ID": _urn(page)}
+        head = {"WARC-Type": "response", **common, "Content-Type": HTTP} if not start else {
+            "WARC-Type": "continuation", "WARC-Record-ID": f"{own[:-1]}:{len(out) + 1}>", **uri, "WARC-Segment-Origin-ID": own}
         if several:
             head["WARC-Segment-Number"] = len(out) + 1
             head["WARC-Segment-Total-Length"] = len(block) if last else None
@@ -74,13 +82,17 @@ def _whole_characters(data: bytes, stop: int) -> int:
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", text_col: str = "html",
-                   min_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES, file_records: int = FILE_RECORDS) -> None:
+                   min_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES, file_records: int = FILE_RECORDS,
+                   date: dt.datetime | None = None) -> None:
     """Write a WARC record per page into gzip files under ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with the largest id
     is written as a response and the others as revisits of it. A null text is an empty payload.
-    Ids must be whole numbers; rows without an id cannot be named and are refused.
+    Ids must be whole numbers; rows without an id cannot be named and are refused. Repeated rows are
+    written, and read back, as often as they occur, and an empty table gives no records. All records
+    carry the same ``date``, in UTC, by default that of the call.
     """
+    stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     source = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     digest = F.sha1(F.col("text").cast("binary"))
     long_enough = source.filter(F.octet_length("text") >= min_revisit_bytes).select(digest.alias("digest"), "page")
@@ -89,14 +101,18 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     revisits = saved(long_enough.join(repeated, "digest").filter("page < first").select("page", "first").distinct(), "revisits")
 
     @F.arrow_udf("array<string>")
-    def recorded(page: pa.Array, url: pa.Array, text: pa.Array, first: pa.Array) -> pa.Array:
+    def recorded(page: pa.Array, copy: pa.Array, url: pa.Array, text: pa.Array, first: pa.Array) -> pa.Array:
         out = []
-        for p, u, t, f in zip(page, url, text, first):
+        for p, c, u, t, f in zip(page, copy, url, text, first):
             payload = t.as_py().encode()
-            out.append(_records(p.as_py(), u.as_py(), payload, f.as_py(), payload_digest(payload), segment_bytes))
+            out.append(_records(p.as_py(), c.as_py(), u.as_py(), payload, f.as_py(), payload_digest(payload), segment_bytes, stamp))
         return pa.array(out, pa.list_(pa.string()))
 
-    records = source.join(revisits, "page", "left").select(F.explode(recorded("page", "url", "text", "first")).alias("value"))
+    twice = saved(source.groupBy("page").agg(F.count("*").alias("n")).filter("n > 1").select("page"), "repeated_pages")
+    copy = F.row_number().over(Window.partitionBy("page").orderBy("url", "text")) - 1
+    numbered = source.join(twice, "page", "left_anti").withColumn("copy", F.lit(0)).unionByName(
+        source.join(twice, "page", "left_semi").withColumn("copy", copy)).join(revisits, "page", "left")
+    records = numbered.select(F.explode(recorded("page", "copy", "url", "text", "first")).alias("value"))
     records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", file_records).text(path)
 
 
@@ -114,8 +130,9 @@ def _parse(archive: bytes):
         at = stop + 4
 
 
-def _number(urn: str) -> int:
-    return int(urn.split(":")[2].rstrip(">"))
+def _numbers(urn: str) -> list[int]:
+    """Page and copy of a record id."""
+    return [int(part) for part in urn.strip("<>").split(":")[2:4]]
 
 
 def _read_files(batches):
@@ -124,9 +141,10 @@ def _read_files(batches):
             rows = []
             for fields, block in _parse(zlib.decompress(content.as_py(), 47)):
                 revisit = fields["WARC-Type"] == "revisit"
+                page, copy = _numbers(fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]))
                 rows.append({
-                    "page_id": _number(fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"])),
-                    "record_type": fields["WARC-Type"], "refers_to": _number(fields["WARC-Refers-To"]) if revisit else None,
+                    "page_id": page, "copy": copy,
+                    "record_type": fields["WARC-Type"], "refers_to": _numbers(fields["WARC-Refers-To"])[0] if revisit else None,
                     "digest": fields.get("WARC-Payload-Digest", "")[5:],
                     "payload_bytes": int(block.split(b"X-Payload-Length: ")[1].split(b"\r\n")[0]) if revisit else None,
                     "segment": int(fields.get("WARC-Segment-Number", 0)),
@@ -137,7 +155,7 @@ def _read_files(batches):
             yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
 
-_ARROW = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("digest", pa.string()),
+_ARROW = pa.schema([("page_id", pa.int64()), ("copy", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("digest", pa.string()),
                     ("payload_bytes", pa.int64()), ("segment", pa.int64()), ("total", pa.int64()), ("block", pa.binary())])
 
 
@@ -160,9 +178,9 @@ def read_archives(spark, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).filter("length > 0").select("content")
     records = files.mapInArrow(_read_files, _RECORD)
     whole = records.filter("segment = 0")
-    parts = records.filter("segment > 0").groupBy("page_id").agg(
+    parts = records.filter("segment > 0").groupBy("page_id", "copy").agg(
         F.min(F.when(F.col("segment") == 1, F.col("digest"))).alias("digest"), F.max("total").alias("total"),
-        F.transform(F.sort_array(F.collect_list(F.struct("segment", "block"))), lambda s: s["block"]).alias("blocks"))
+        F.transform(F.sort_array(F.collect_list(F.struct("segment", "block"))), lambda s: s["block"]).alias("blocks")).drop("copy")
 
     @F.arrow_udf("binary")
     def decoded(blocks: pa.Array, total: pa.Array, digest: pa.Array) -> pa.Array:
