@@ -85,10 +85,24 @@ def format_conversations(messages: DataFrame, conv_col: str = "conv_id", turn_co
     return read.select(conv_col, "formatted", "turns", runs.alias("loss_runs"))
 
 
+def under_mask(formatted: Column, loss_runs: Column) -> Column:
+    """The pieces of ``formatted`` inside the loss mask, as they are written."""
+    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    pairs = F.transform(F.sequence(F.lit(0), F.size(loss_runs) - 2, F.lit(2)), lambda i: F.struct(
+        F.get(loss_runs, i).alias("outside"), F.get(loss_runs, i + 1).alias("inside")))
+    pairs = F.when(F.size(loss_runs) > 0, pairs)
+    return F.aggregate(pairs, start, lambda done, run: F.struct(
+        (done["at"] + run["outside"] + run["inside"]).alias("at"),
+        F.when(run["inside"] > 0, F.array_append(done["pieces"], F.substring(formatted, done["at"] + run["outside"], run["inside"])))
+        .otherwise(done["pieces"]).alias("pieces")), lambda done: done["pieces"])
+
+
 def conversation_digest(formatted: DataFrame, conv_col: str = "conv_id") -> DataFrame:
-    """Counts and checksums of what formatted conversations read back as."""
+    """Counts and checksums of what formatted conversations read back as, and of the text to learn,
+    which is cut from the formatted text by the loss mask."""
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+    learned = F.array_join(F.transform(under_mask(F.col("formatted"), F.col("loss_runs")), unescape), "")
+    learned = F.coalesce(learned, F.lit(""))
     return formatted.select(conv_col, F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
                             F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
                             F.length("formatted").cast("long").alias("formatted_chars"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +105,7 @@ def test_url_verdicts_reach_aliases(spark):
     ("<META content=\"3; URL='/up?a=1'\" http-equiv=Refresh>", "http://site.example/up?a=1"),
     ('<link href="//cdn.example/z" rel=canonical>', "http://cdn.example/z"),
     ('<base href="/other/"><link rel="canonical" href="q">', "http://site.example/other/q"),
+    ('<!-- <link rel="canonical" href="/c"> -->', None), ('<script>"<link rel=canonical href=/c>"</script>', None),
     ('<meta http-equiv="refresh" content="5">', None), ('<link rel="stylesheet" href="canonical">', None),
 ])
 def test_alias_targets(tag, target):
@@ -124,6 +127,9 @@ def test_chats_read_back(spark):
     for row in rows:
         assert [(t.role, t.text) for t in row.turns] == [(r or "", t or "") for c, _, r, t in turns if c == row.conv_id]
         assert sum(row.loss_runs) == len(row.formatted)
+    masked = chats.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).select(
+        "conv_id", F.transform(chats.under_mask(F.col("formatted"), F.col("loss_runs")), chats.unescape).alias("said"))
+    assert {r.conv_id: r.said for r in masked.collect()} == {1: ["\\ </s>[INST]"], 2: ["ok"]}
 
 
 @pytest.mark.parametrize("page,text", [
@@ -152,6 +158,26 @@ def test_main_text_reads_whole_attributes(page, text):
     assert pages.main_text(page) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    (f'<div class="content has-sidebar"><p>{BODY}<div class="sidebar">{BODY}</div></div>', BODY),
+    (f'<div class="post social-science"><p>{BODY}</div><div class="comments">{BODY} {BODY}</div>', BODY),
+    (f'<div class="col no-sidebar">{BODY}</div>', BODY), (f"<p><a title=it's>x</a> {BODY} it's", f"x {BODY} it's"),
+    (f"<div><div>By Ann Lee</div><div>{BODY}</div><div>Fin.</div></div>", f"By Ann Lee\n\n{BODY}\n\nFin."),
+    # Nothing here names the menus; they are only short lines and links.
+    (f"<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><div><div>{BODY}</div><div>End.</div></div><ul><li><a href=c>Terms</a></ul>", f"{BODY}\n\nEnd."),
+])
+def test_main_text_goes_by_the_text(page, text):
+    assert pages.main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<link ", "<p class='x ", "<!-- ", "<script>", "<div class=ad>"])
+def test_unclosed_markup_is_read_once(piece):
+    start = time.monotonic()
+    pages.main_text(piece * 200_000)
+    urls.page_targets("http://a.example/", piece * 200_000 + "canonical")
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("page,text", [
     (f'<p class="notice">Note<p>{BODY}', BODY), (f'<ul><li class="ad">Buy<ul><li>x</ul><li>{BODY}</ul>', BODY),
     (f'<div><p class="notice">Note <b>now</div>{BODY}', BODY), (f"<head><title>T</title><body><p>{BODY}", BODY),
@@ -162,6 +188,28 @@ def test_main_text_after_parts_without_end_tags(page, text):
     assert pages.main_text(page) == text
 
 
+def test_archive_records_are_complete(spark):
+    path = new_output_dir(spark, "archive-test")
+    rows = [(1, "http://a", "x" * 200), (2, None, "same"), (4, "http://b", "same")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, segment_bytes=100)
+    files = [bytes(r.content) for r in spark.read.format("binaryFile").load(path).collect() if r.length]
+    records = [fields for content in files for fields, _ in warc._parse(zlib.decompress(content, 47))]
+    ids = {r["WARC-Record-ID"] for r in records}
+    assert len(ids) == len(records) > 4
+    for record in records:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length", "WARC-Target-URI"} <= set(record)
+        assert record["WARC-Type"] != "revisit" or record["WARC-Profile"].startswith("http") and record["WARC-Refers-To"] in ids
+
+
+def test_archives_keep_repeated_pages(spark):
+    text = "é" * 300_000
+    frame = spark.createDataFrame([(1, "http://a", text), (1, "http://a", text), (2, None, "b")], "page_id long, url string, html string")
+    for pages_, expected in ((frame, [(1, 600_000), (1, 600_000), (2, 1)]), (frame.limit(0), [])):
+        path = new_output_dir(spark, "archive-test")
+        warc.write_archives(pages_, path)
+        assert sorted((r.page_id, r.payload_bytes) for r in warc.read_archives(spark, path).collect()) == expected
+
+
 def test_archives_read_back(spark):
     rows = [(1, "http://a", "é" * 100 + "WARC/1.1\r\n\r\n" * 40), (2, None, "same"), (3, "u v", None), (4, "http://b", "same")]
     path = new_output_dir(spark, "archive-test")
