@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,8 +133,8 @@ def _before(values: np.ndarray, bounds: np.ndarray, start=0) -> np.ndarray:
 
 
 def deal_tokens(column: pa.Array, vocabulary: Vocabulary, parts: int, total: int):
-    """Blocks of (part, row, tokens): the tokens of each text that belong to each part, packed
-    with their class and the two words before.
+    """Blocks of texts with the tokens that belong to each part, packed with their class and the two
+    words before: first row, parts, and for each part the texts, how many tokens each has, and the tokens.
 
     A previous word with more tokens than a part should have is spread by the word before it, and
     where that is as frequent, as at the start of all texts, by text. So no context fills a part,
@@ -148,25 +149,36 @@ def deal_tokens(column: pa.Array, vocabulary: Vocabulary, parts: int, total: int
         skip = _before(previous, bounds)
         texts = len(bounds) - 1
         ends = often[bounds[1:] - 1]
-        once, twice = _before(often, bounds, ends), _before(_before(often, bounds, ends), bounds, ends)
-        pieces, split = ((1 + n * parts // max(total, 1)).astype(np.uint64) for n in (once, np.minimum(once, twice)))
-        text = mix(np.repeat(np.arange(first, first + texts), np.diff(bounds)) + 1)
+        once = _before(often, bounds, ends)
+        pieces, split = ((1 + n * parts // max(total, 1)).astype(np.uint64) for n in (once, np.minimum(once, _before(once, bounds, ends))))
+        text = np.repeat(np.arange(texts), np.diff(bounds))
         with np.errstate(over="ignore"):
-            part = (mix(previous + mix(skip) % pieces + mix(text % split + np.uint64(1 << 32))) % np.uint64(parts)).astype(np.int64)
+            part = (mix(previous + mix(skip) % pieces + mix(mix(text + first + 1) % split + np.uint64(1 << 32))) % np.uint64(parts)).astype(np.int64)
         packed = own.astype(np.uint64) << np.uint64(2 * WORD_BITS) | (previous & mask) << np.uint64(WORD_BITS) | skip & mask
-        key = part * texts + np.repeat(np.arange(texts), np.diff(bounds))
+        key = part * texts + text
         order = np.argsort(key, kind="stable")
         key = key[order]
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        ends = (np.append(starts, len(key)) * 8).astype(np.int32)
-        data = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(packed[order])])
-        yield key[starts] // texts, first + key[starts] % texts, data
+        part = key[starts] // texts
+        leads = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        yield (first, texts, part[leads], _cut((key[starts] % texts).astype(np.int32), leads),
+               _cut(np.diff(np.append(starts, len(key))).astype(np.int32), leads), _cut(packed[order], starts[leads]))
 
 
-def _packed(column: pa.Array) -> np.ndarray:
-    """All tokens of a column of packed ones."""
-    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-    return np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(np.uint64)
+def _cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """``values`` as one binary for each stretch that begins at one of ``starts``."""
+    ends = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
+    """The values of all binaries of a column."""
+    parts = [np.zeros(0, kind)]
+    for chunk in column.chunks:
+        ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
+        if ends[-1] > ends[0]:
+            parts.append(np.frombuffer(chunk.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(kind))
+    return np.concatenate(parts)
 
 
 def class_chances(packed: np.ndarray, learned: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -244,23 +256,35 @@ def text_likelihood(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     parts = 1 + total // PART_TOKENS
 
+    id_type = source.schema["id"].dataType.simpleString()
+
     def deal(batches):
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part, row, data in deal_tokens(batch["text"], shared.value, parts, total):
-                yield pa.RecordBatch.from_arrays([pa.array(part), batch["id"].take(pa.array(row)), batch["held_out"].take(pa.array(row)), data],
-                                                 ["part", "id", "held_out", "tokens"])
+            for first, texts, part, text, n, packed in deal_tokens(batch["text"], shared.value, parts, total):
+                block += 1
+                # The ids of a block travel once, with its first part.
+                own = batch["id"].slice(first, texts)
+                ids = pa.ListArray.from_arrays(pa.array([0] + [texts] * len(part), pa.int32()), own, mask=pa.array([False] + [True] * (len(part) - 1)))
+                learned = ~batch["held_out"].slice(first, texts).to_numpy(zero_copy_only=False)
+                use = _cut(learned[_joined(pa.chunked_array([text]), np.int32)].astype(np.int8), np.concatenate([[0], np.cumsum(pc.binary_length(text).to_numpy() // 4)[:-1]]))
+                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.full(len(part), block)), ids, text, n, use, packed],
+                                                 ["part", "block", "ids", "texts", "n", "learned", "tokens"])
 
     def judge(table: pa.Table) -> pa.Table:
-        packed = np.concatenate([_packed(chunk) for chunk in table["tokens"].chunks])
-        n = pc.binary_length(table["tokens"]).to_numpy() // 8
-        learned = np.repeat(~table["held_out"].to_numpy(), n)
-        chance = np.add.reduceat(class_chances(packed, learned, shared.value), np.cumsum(n) - n) / np.log(10)
-        return pa.table({"id": table["id"], "chance": chance})
-
-    id_type = source.schema["id"].dataType.simpleString()
-    dealt = source.mapInArrow(deal, f"part bigint, id {id_type}, held_out boolean, tokens binary")
-    chances = saved(dealt.groupBy("part").applyInArrow(judge, f"id {id_type}, chance double"), "chances") \
-        .groupBy(F.col("id").alias("judged")).agg(F.sum("chance").alias("chance"))
+        n = _joined(table["n"], np.int32)
+        chance = class_chances(_joined(table["tokens"], np.uint64), np.repeat(_joined(table["learned"], np.int8) > 0, n), shared.value)
+        chance = np.add.reduceat(chance, np.cumsum(n) - n) / np.log(10)
+        sizes = pc.binary_length(table["n"]).to_numpy() // 4
+        return pa.table({"block": table["block"], "ids": table["ids"], "texts": table["texts"], "chances": _cut(chance, np.cumsum(sizes) - sizes)})
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids = table["ids"].drop_null().combine_chunks().flatten()
+        return pa.table({"judged": ids, "chance": np.bincount(_joined(table["texts"], np.int32), _joined(table["chances"], np.float64), len(ids))})
+
+    dealt = source.mapInArrow(deal, f"part bigint, block bigint, ids array<{id_type}>, texts binary, n binary, learned binary, tokens binary")
+    judged = saved(dealt.groupBy("part").applyInArrow(judge, f"block bigint, ids array<{id_type}>, texts binary, chances binary"), "chances")
+    chances = judged.groupBy("block").applyInArrow(gather, f"judged {id_type}, chance double")
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<bigint>>")
     def score_texts(column: pa.Array) -> pa.Array:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -255,3 +257,18 @@ def test_components_of_chains_rings_and_stars(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {(r.node, r.root) for r in found} == {(i, 0) for i in range(1, 41)} | {(51, 50), (52, 50), (90, 60)} | {(i, 60) for i in range(61, 80)}
     assert connected_components(spark.createDataFrame([(7, 7)], "a long, b long")).isEmpty()
+
+
+def test_likelihood_counts_equal_brute_force(spark):
+    rows = [*ODD_TEXTS, *[invented(i, 3 * i) for i in range(60)], "New\tNEW\nnew \x0b", "É é"]
+    scored = {r.doc_id: r for r in likelihood.text_likelihood(texts(spark, rows), F.col("doc_id") % 4 == 1, shared_words=20).collect()}
+    said = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for t in rows]
+    count = Counter(w for i, words in enumerate(said) if i % 4 != 1 for w in words)
+    total = sum(count.values())
+    assert len(scored) == len(rows)
+    for i, words in enumerate(said):
+        base = sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in words)
+        row = scored[i]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in count for w in words), total)
+        assert row.base_score == pytest.approx(base) and row.held_out == (i % 4 == 1) and row.score < 0
+    assert likelihood.text_likelihood(texts(spark, rows).limit(0), F.col("doc_id") % 4 == 1).count() == 0
