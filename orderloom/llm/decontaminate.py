@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.saved import saved
 from orderloom.llm.words import blocks, find_words, window_hash
 
 WINDOW_WORDS = 10
@@ -123,24 +124,30 @@ def benchmark_passes(benchmark: DataFrame, item_col: str, text_col: str, pass_by
         yield [tuple(row) for row in part.collect()]
 
 
-def overlap(text: Column, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
-            width: int = WINDOW_WORDS, pass_bytes: int = PASS_BYTES) -> Column:
-    """Overlap of each text with the benchmark, as one struct column.
+def with_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str = "item_id", item_text_col: str = "text",
+                 width: int = WINDOW_WORDS, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """Each row of ``docs`` as the struct ``doc`` with its overlap with the benchmark as the struct ``found``.
 
-    ``n_words`` counts the text's words, ``n_hit`` those inside any occurrence, ``items`` lists
-    the items with occurring windows (distinct, sorted as strings; an item without an id marks
-    words but is not listed) and ``spans`` the word ranges hit. Letter case of A-Z and anything
-    but letters, digits and non-ASCII characters is ignored. An item with fewer than ``width``
-    words is one window; an item without words has none. A null or empty text has no words.
+    ``n_words`` counts the text's words, ``items`` lists the items with occurring windows (distinct,
+    sorted as strings; an item without an id marks words but is not listed) and ``spans`` has the word
+    ranges hit. Letter case of A-Z and anything but letters, digits and non-ASCII characters is ignored. An
+    item with fewer than ``width`` words is one window; an item without words has none. A null or empty
+    text has no words.
+
+    The results of a pass over a part of the benchmark are written before the next part is read, so the driver and
+    the tasks hold the search tables of one pass only.
     """
-    found = None
-    for items in benchmark_passes(benchmark, item_col, text_col, pass_bytes):
+    rows, text = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc")), F.col("doc").getField(text_col)
+    for number, items in enumerate(benchmark_passes(benchmark, item_col, item_text_col, pass_bytes)):
         part = _search_column(text, build_searches(items, width))
-        found = part if found is None else F.struct(
-            part["n_words"].alias("n_words"),
-            F.array_sort(F.array_union(found["items"], part["items"])).alias("items"),
-            F.concat(found["spans"], part["spans"]).alias("spans"))
-    return found
+        if not number:
+            rows = rows.select("doc", part.alias("found"))
+            continue
+        both = saved(rows, "overlap").select("doc", "found", part.alias("part"))
+        rows = both.select("doc", F.struct(
+            F.col("found.n_words").alias("n_words"), F.array_sort(F.array_union("found.items", "part.items")).alias("items"),
+            F.concat("found.spans", "part.spans").alias("spans")).alias("found"))
+    return rows
 
 
 def _search_column(text: Column, searches: list[_Search]) -> Column:
@@ -153,18 +160,24 @@ def _search_column(text: Column, searches: list[_Search]) -> Column:
 
 def hit_words(spans: Column) -> Column:
     """Number of distinct words in word ranges, which may overlap."""
-    return F.size(F.array_distinct(F.flatten(F.transform(
-        spans, lambda s: F.sequence(s["start"], s["stop"] - 1))))).cast("long")
+    none = F.lit(0).cast("bigint")
+
+    def add(done: Column, span: Column) -> Column:
+        new = F.greatest(span["stop"] - F.greatest(done["end"], span["start"]), none)
+        return F.struct(F.greatest(done["end"], span["stop"]).alias("end"), (done["total"] + new).alias("total"))
+
+    return F.aggregate(F.array_sort(spans), F.struct(none.alias("end"), none.alias("total")), add, lambda done: done["total"])
 
 
 def mark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  **options) -> DataFrame:
-    """One row per document: its id, ``n_words``, ``n_hit``, ``items`` and ``spans``.
+    """One row per document: its id, ``n_words``, ``n_hit``, ``items`` and ``spans`` (see :func:`with_overlap`).
 
-    Repeated rows are reported as often as they occur; an empty table gives an empty result.
+    ``n_hit`` counts the words inside any occurrence. Repeated rows are reported as often as they occur; an
+    empty table gives an empty result.
     """
-    found = docs.select(F.col(id_col), overlap(F.col(text_col), benchmark, **options).alias("found"))
-    return found.select(id_col, "found.n_words", hit_words(F.col("found.spans")).alias("n_hit"),
+    found = with_overlap(docs.select(id_col, text_col), benchmark, text_col, **options)
+    return found.select(F.col("doc").getField(id_col).alias(id_col), "found.n_words", hit_words(F.col("found.spans")).alias("n_hit"),
                         "found.items", "found.spans")
 
 
@@ -174,7 +187,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
 
     All columns stay as they are; a document without words is kept.
     """
-    found = overlap(F.col(text_col), benchmark, **options)
-    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), found.alias("found"))
-    clean = hit_words(F.col("found.spans")) <= F.col("found.n_words") * F.lit(max_share)
-    return marked.filter(clean).select("doc.*")
+    found = with_overlap(docs, benchmark, text_col, **options)
+    return found.filter(hit_words(F.col("found.spans")) <= F.col("found.n_words") * F.lit(max_share)).select("doc.*")
