@@ -1,10 +1,12 @@
 """Finding near-duplicate documents with ProbMinHash signatures.
 
 Documents are sets of runs of five words. Each run sends arrivals of a Poisson process to
-random registers of a signature; the first arrival at a register wins it. All runs have the
-same rate however often they occur, so two documents agree on a register with the share of
-their distinct runs that they have in common. Documents that agree on a whole band of registers are candidates, and the shared
-runs of words decide.
+random registers of a signature; the first arrival at a register wins it. Runs of long words
+tell more than runs of short ones, which unrelated texts share too, so they arrive at a higher
+rate. A run has the same rate in every document and however often it occurs, so two documents
+agree on a register with the share, by weight, of their distinct runs that they have in common.
+Documents that agree on a whole band of registers are candidates, and the shared runs of words
+decide.
 """
 
 from __future__ import annotations
@@ -20,24 +22,27 @@ from orderloom.llm.words import blocks, find_words, mix, shingles
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Two documents at the similarity limit share no band once in 14,000 pairs.
+# Two documents at the similarity limit share no band once in 14,000 pairs; once in 230 if all
+# runs they share have the least weight and all others the most.
 BANDS, BAND_ROWS = 24, 5
+# A run weighs from 1 to 1.5, the most from this many bytes on.
+HEAVY_BYTES = 60
 
 
 def distinct_shingles(column: pa.Array, width: int = SHINGLE_WORDS):
-    """Distinct word runs of each text: hash and owner, ordered by owner."""
-    hashes, owner = shingles(find_words(column), width)
+    """Distinct word runs of each text: hash, owner and weight, ordered by owner."""
+    hashes, owner, size = shingles(find_words(column), width)
     with np.errstate(over="ignore"):
         key = mix(hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     _, first = np.unique(key, return_index=True)
-    order = np.argsort(owner[first], kind="stable")
-    return hashes[first][order], owner[first][order]
+    first = first[np.argsort(owner[first], kind="stable")]
+    return hashes[first], owner[first], 1 + np.minimum(size[first], HEAVY_BYTES) / (2 * HEAVY_BYTES)
 
 
-def prob_min_hash(hashes: np.ndarray, owner: np.ndarray, texts: int, registers: int) -> np.ndarray:
+def prob_min_hash(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
     """Signature of each text: per register the element with the earliest arrival.
 
-    Arrivals of an element only get later, so it is done once its next one comes after the
+    An element arrives at a rate of its weight. Its arrivals only get later, so it is done once its next one comes after the
     latest first arrival among all registers of its text.
     """
     earliest = np.full(texts * registers, np.inf)
@@ -48,9 +53,9 @@ def prob_min_hash(hashes: np.ndarray, owner: np.ndarray, texts: int, registers:
         with np.errstate(over="ignore"):
             draw = mix(hashes + np.uint64(2 * round_ + 1) * np.uint64(0x9E3779B97F4A7C15))
             register = mix(draw) % np.uint64(registers)
-        time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53)
+        time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weight
         early = time < latest[owner]
-        hashes, owner, time, register = (x[early] for x in (hashes, owner, time, register))
+        hashes, owner, weight, time, register = (x[early] for x in (hashes, owner, weight, time, register))
         cell = owner * registers + register.astype(np.int64)
         np.minimum.at(earliest, cell, time)
         won = earliest[cell] == time
@@ -64,8 +69,8 @@ def _sketch(column: pa.Array, width: int, bands: int, rows: int) -> list[dict |
     out: list[dict | None] = []
     for first, after in blocks(column):
         texts = after - first
-        hashes, owner = distinct_shingles(column.slice(first, after - first), width)
-        winner = prob_min_hash(hashes, owner, texts, bands * rows)
+        hashes, owner, weight = distinct_shingles(column.slice(first, after - first), width)
+        winner = prob_min_hash(hashes, owner, weight, texts, bands * rows)
         with np.errstate(over="ignore"):
             band = np.zeros((texts, bands), dtype=np.uint64)
             for row in range(rows):
@@ -132,7 +137,7 @@ def _link_members(members: DataFrame, source: DataFrame, similarity: float, widt
     def runs(column: pa.Array) -> pa.Array:
         out = []
         for first, after in blocks(column):
-            hashes, owner = distinct_shingles(column.slice(first, after - first), width)
+            hashes, owner, _ = distinct_shingles(column.slice(first, after - first), width)
             cuts = np.searchsorted(owner, np.arange(after - first + 1)).tolist()
             out += [np.sort(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
         return pa.array(out, pa.binary())

@@ -162,20 +162,23 @@ def window_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n - width + 1], before[width - 1:n])
 
 
-def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``width`` words and the text each belongs to. A text with fewer
-    words, but not none, has one run of all its words."""
+def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words, the text each belongs to and the bytes in its words.
+    A text with fewer words, but not none, has one run of all its words."""
     counts, first = words.counts(), words.bounds[:-1]
     runs = np.maximum(counts - width + 1, 0)
     owner = np.repeat(np.arange(len(counts)), runs)
     skipped = np.repeat(np.cumsum(runs) - runs, runs)
     last = np.repeat(first, runs) + np.arange(len(owner)) - skipped + width - 1
+    before = np.concatenate([[0], np.cumsum(words.stop - words.start)])
     hashes = [window_hash(words.hash, last, width)]
-    owners = [owner]
+    owners, sizes = [owner], [before[last + 1] - before[last + 1 - width]]
     for n in range(1, width):
         short = np.flatnonzero(counts == n)
-        hashes.append(window_hash(words.hash, first[short] + n - 1, n))
+        end = first[short] + n
+        hashes.append(window_hash(words.hash, end - 1, n))
         owners.append(short)
-    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+        sizes.append(before[end] - before[end - n])
+    hashes, owners, sizes = np.concatenate(hashes), np.concatenate(owners), np.concatenate(sizes)
     order = np.argsort(owners, kind="stable")
-    return hashes[order], owners[order]
+    return hashes[order], owners[order], sizes[order]

@@ -77,6 +77,41 @@ def test_near_duplicate_signatures_ignore_repetition():
     assert few["bands"] == many["bands"]
 
 
+def test_near_duplicate_signatures_estimate_weighted_similarity():
+    # Made-up texts that share their runs of long words, or as many runs of short ones.
+    long = " ".join(f"{w}{'q' * 12}" for w in invented(6, 300).split())
+    short, own, other = (" ".join(f"{c}{i}" for i in range(300)) for c in "xyz")
+    for shared in (long, short):
+        column = pa.array([f"{shared} {own}", f"{shared} {other}"])
+        hashes, owner, weight = near_duplicates.distinct_shingles(column)
+        a, b = (dict(zip(hashes[owner == i].tolist(), weight[owner == i].tolist())) for i in (0, 1))
+        assert all(a[run] == b[run] for run in a.keys() & b.keys())
+        expected = sum(a[run] for run in a.keys() & b.keys()) / sum((a | b).values())
+        signatures = near_duplicates.prob_min_hash(hashes, owner, weight, 2, 4096)
+        assert abs((signatures[0] == signatures[1]).mean() - expected) < 0.04
+        assert (expected > 0.35) == (shared is long)
+
+
+def test_near_duplicate_groups_equal_brute_force(spark):
+    draw, rows = random.Random(8), []
+    for i in range(25):
+        base = invented(200 + i, 120).split()
+        for changes in (0, 1, 3, 5, 8):
+            copy = list(base)
+            for at in draw.sample(range(120), changes):
+                copy[at] = "other"
+            rows.append(" ".join(copy))
+    runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, rows)]
+    root = list(range(len(rows)))
+    for b in range(len(rows)):
+        for a in range(b):
+            if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(texts(spark, rows)).collect()}
+    assert found == dict(enumerate(root)) and 25 < len(set(root)) < len(rows)
+
+
 def test_toxicity_finds_held_out_rows(spark):
     # Two made-up insults mark the toxic rows.
     rows = [invented(i, 60) + (" zorgle you vratting" if i % 4 == 0 else "") for i in range(600)] + ODD_TEXTS
