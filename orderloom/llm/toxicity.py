@@ -1,7 +1,7 @@
 """Scoring texts for toxicity by weak supervision.
 
-Words and word beginnings that mark toxic texts are gathered from a bounded labelled sample
-and dealt to many voters. A generative label model, fitted on how often all votes occur
+Words and word beginnings that mark toxic texts, alone or by coming back in the same text, are
+gathered from a bounded labelled sample and dealt to many voters. A generative label model, fitted on how often all votes occur
 together in the corpus, estimates how accurate the voters are and how far they only repeat
 each other. Its posterior labels train a linear classifier over the terms found in a text, whose odds are
 then calibrated to the labels of the sample.
@@ -21,14 +21,17 @@ from orderloom.llm.words import Words, blocks, find_words, mix
 
 # Labelled rows the terms are gathered from, and posterior labels the classifier learns from.
 SAMPLE_ROWS = 20_000
-TERMS = 4_000
 # A term must be this unlikely to mark toxic texts by chance (log-likelihood ratio), and right
 # this often.
 MIN_EVIDENCE, MIN_PRECISION = 16.0, 0.9
 # Lengths in bytes of the beginnings of longer words looked at; 0 is the whole word.
 STEMS = (0, 3, 4, 5, 6, 7, 8)
+# A term is a stem that occurs at least this often in a text; there is a kind of term for each
+# number and stem length.
+TIMES = (1, 2, 3)
 # Each kind of term speaks through this many voters.
 VOTERS_PER_KIND = 3
+KINDS = len(TIMES) * len(STEMS)
 TOXIC_SCORE = 0.7
 TABLE_BITS = 20
 
@@ -51,19 +54,21 @@ def _count_terms(batches):
             toxic = batch["toxic"].slice(first, after - first).to_numpy(zero_copy_only=False).astype(np.int64)
             words = find_words(batch["text"].slice(first, after - first))
             owner = words.owner().astype(np.uint64)
-            for kind, (stem, has) in enumerate(stem_hashes(words)):
+            for length, (stem, has) in enumerate(stem_hashes(words)):
                 stem, of = stem[has], owner[has]
                 with np.errstate(over="ignore"):
-                    _, once = np.unique(mix(stem ^ mix(of)), return_index=True)
-                terms, which = np.unique(stem[once], return_inverse=True)
-                marks = np.bincount(which, toxic[of[once].astype(np.int64)], len(terms)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(terms), kind)), pa.array(terms.view(np.int64)),
-                     pa.array(np.bincount(which, minlength=len(terms))), pa.array(marks)], ["kind", "term", "n", "toxic"])
-
-
-def toxic_terms(sample: DataFrame, terms: int = TERMS) -> tuple[list[tuple[int, int]], float]:
-    """The terms (kind, hash) with the best evidence, and the share of toxic rows."""
+                    _, once, times = np.unique(mix(stem ^ mix(of)), return_index=True, return_counts=True)
+                for level, least in enumerate(TIMES):
+                    texts = once[times >= least]
+                    terms, which = np.unique(stem[texts], return_inverse=True)
+                    marks = np.bincount(which, toxic[of[texts].astype(np.int64)], len(terms)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(terms), level * len(STEMS) + length)), pa.array(terms.view(np.int64)),
+                         pa.array(np.bincount(which, minlength=len(terms))), pa.array(marks)], ["kind", "term", "n", "toxic"])
+
+
+def toxic_terms(sample: DataFrame) -> tuple[list[tuple[int, int]], float]:
+    """All terms (kind, hash) with enough evidence, and the share of toxic rows."""
     rows, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == rows:
         return [], (toxic + 0.5) / (rows + 1)
@@ -74,8 +79,9 @@ def toxic_terms(sample: DataFrame, terms: int = TERMS) -> tuple[list[tuple[int,
     wrong = F.col("n") - F.col("toxic")
     evidence = 2 * (F.col("toxic") * F.log(right / share)
                     + F.when(wrong > 0, wrong * F.log((1 - right) / (1 - share))).otherwise(0.0))
+    # The sample is bounded, and so are the terms that enough of its texts share.
     best = counted.filter((right >= MIN_PRECISION) & (right > share) & (evidence >= MIN_EVIDENCE)) \
-        .orderBy(evidence.desc(), "kind", "term").limit(terms).select("kind", "term").collect()
+        .orderBy(evidence.desc(), "kind", "term").select("kind", "term").collect()
     return [tuple(row) for row in best], share
 
 
@@ -86,29 +92,39 @@ class TermFinder:
         kinds = np.array([kind for kind, _ in terms], dtype=np.int64)
         hashes = np.array([term for _, term in terms], dtype=np.int64).view(np.uint64)
         self.voter = np.zeros(len(terms), dtype=np.int64)
-        self.maybe, self.known = [], []
-        for kind in range(len(STEMS)):
+        for kind in range(KINDS):
             own = np.flatnonzero(kinds == kind)
             self.voter[own] = kind * VOTERS_PER_KIND + np.arange(len(own)) % VOTERS_PER_KIND
-            own = own[np.argsort(hashes[own])]
+        # Per stem length: a quick table, all stems, and per number of times each stem's term or -1.
+        self.maybe, self.known = [], []
+        for length in range(len(STEMS)):
+            stems = np.unique(hashes[kinds % len(STEMS) == length])
             table = np.zeros(1 << TABLE_BITS, dtype=bool)
-            table[hashes[own] >> np.uint64(64 - TABLE_BITS)] = True
+            table[stems >> np.uint64(64 - TABLE_BITS)] = True
+            term = np.full((len(TIMES), len(stems)), -1)
+            for level in range(len(TIMES)):
+                own = np.flatnonzero(kinds == level * len(STEMS) + length)
+                term[level, np.searchsorted(stems, hashes[own])] = own
             self.maybe.append(table)
-            self.known.append((hashes[own], own))
+            self.known.append((stems, term))
 
     def find(self, column: pa.Array):
         """Blocks of (texts, text, term): each term found, once per text."""
         for first, after in blocks(column):
             words = find_words(column.slice(first, after - first))
             found = [np.zeros((0, 2), np.int64)]
-            for (stem, has), maybe, (hashes, index) in zip(stem_hashes(words), self.maybe, self.known):
+            for (stem, has), maybe, (stems, term) in zip(stem_hashes(words), self.maybe, self.known):
                 at = np.flatnonzero(maybe[stem >> np.uint64(64 - TABLE_BITS)] & has)
                 if len(at):
-                    place = np.minimum(np.searchsorted(hashes, stem[at]), len(hashes) - 1)
-                    same = hashes[place] == stem[at]
+                    place = np.minimum(np.searchsorted(stems, stem[at]), len(stems) - 1)
+                    same = stems[place] == stem[at]
                     owner = np.searchsorted(words.bounds, at[same], side="right") - 1
-                    found.append(np.stack([owner, index[place[same]]], axis=1))
-            pairs = np.unique(np.concatenate(found), axis=0)
+                    pair, times = np.unique(owner * len(stems) + place[same], return_counts=True)
+                    for least, of_stem in zip(TIMES, term):
+                        text, which = np.divmod(pair[times >= least], len(stems))
+                        found.append(np.stack([text, of_stem[which]], axis=1)[of_stem[which] >= 0])
+            pairs = np.concatenate(found)
+            pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
             yield after - first, pairs[:, 0], pairs[:, 1]
 
 
@@ -136,7 +152,7 @@ def label_model(votes: np.ndarray, times: np.ndarray, prior: float, steps: int =
 
 
 def linear_classifier(found: list[list[int]], labels: np.ndarray, terms: int,
-                      steps: int = 400, rate: float = 0.3, shrink: float = 1e-5) -> tuple[np.ndarray, float]:
+                      steps: int = 400, rate: float = 0.3, shrink: float = 3e-3) -> tuple[np.ndarray, float]:
     """Logistic regression on term presence against soft labels, by full gradient steps."""
     row = np.repeat(np.arange(len(found)), [len(f) for f in found])
     column = np.array([t for f in found for t in f], dtype=np.int64)
@@ -228,7 +244,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col:
     seen = saved(docs.select(F.col(id_col), look(F.col(text_col)).alias("s")).select(id_col, "s.*"), "votes")
     together = seen.groupBy("votes").count().collect()
     masks = np.array([row["votes"] for row in together], dtype=np.int64)
-    votes = (masks[:, None] >> np.arange(VOTERS_PER_KIND * len(STEMS)) & 1).astype(float)
+    votes = (masks[:, None] >> np.arange(VOTERS_PER_KIND * KINDS) & 1).astype(float)
     posterior = dict(zip(masks.tolist(), label_model(votes, np.array([row["count"] for row in together], float), prior)))
     rows = seen.join(taught, id_col).select("votes", "terms", "toxic").collect()
     found = [row["terms"] for row in rows]

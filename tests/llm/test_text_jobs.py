@@ -124,6 +124,19 @@ def test_toxicity_finds_held_out_rows(spark):
     assert toxicity.drop_toxic(docs, untaught).count() == len(rows)
 
 
+def test_toxicity_sees_terms_that_come_back(spark):
+    # A made-up insult in many forms; clean texts have such a word at most once.
+    def text(i):
+        marks = [f"grumbel{i * 7 + k}x" for k in range(2 if i % 5 == 0 else i % 2)]
+        return " ".join([invented(900 + i, 40), *marks])
+
+    docs = texts(spark, [text(i) for i in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, F.col("doc_id") < 400)
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, model).select("doc_id").collect()}
+    assert kept == {i for i in range(600) if i % 5}
+
+
 def test_url_verdicts_reach_aliases(spark):
     alias = '<link rel="canonical" href="https://bad.example/x">'
     site = [(1, "http://bad.example/x", None), (2, "https://Mirror.example/y", alias), (3, "https://other.example/", "<p>"),
