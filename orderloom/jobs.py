@@ -36,6 +36,7 @@ from orderloom.plans import quality as Q
 from orderloom.plans import reports as R
 from orderloom.plans import sales_facts as SF
 from orderloom.plans import standardize as S
+from orderloom.plans import stock as ST
 from orderloom.schema import DATABASE_TABLES
 from orderloom.sources import Tables, load_tables, read_table, run_folder, write_observed, write_parquet
 from orderloom.sources.fs import exists
@@ -635,6 +636,12 @@ def product_demand_forecast(spark, folder, as_of=REPORT_DATE, days: int = 30) ->
     return FC.product_demand_forecast(products, orders, items, as_of, days)
 
 
+def stock_cover_report(spark, folder, as_of=REPORT_DATE, days: int = 30, lead_days: int = 14) -> DataFrame:
+    """How long each product's stock lasts at its forecast demand, and how much to order now."""
+    forecast = product_demand_forecast(spark, folder, as_of, days)
+    return ST.stock_cover(*_t(spark, folder, "products"), forecast, as_of, days, lead_days)
+
+
 def build_sales_facts(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Write and return the order lines with all they refer to and the list price of their day."""
     out = run_folder(spark, out_dir, "build_sales_facts", folder)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom import jobs
 from orderloom import schema as S
-from orderloom.plans import baskets, changes, constraints, discounts, duplicate_customers
+from orderloom.plans import baskets, changes, constraints, discounts, duplicate_customers, stock
 from orderloom.plans.forecast import product_demand_forecast
 from orderloom.sources import Tables, load_tables
 from tests.conftest import data_dir
@@ -138,6 +138,27 @@ def test_forecast_beats_repeating_the_last_month_and_never_looks_ahead(spark):
     assert {r.product_id: r.backtest_units for r in cut} == {i: r.backtest_units for i, r in found.items()}
 
 
+def test_stock_cover(spark):
+    # Stock, expected units, last expected and last sold units.
+    cases = [(10, 30.0, 30.0, 30), (20, 30.0, 20.0, 25), (100, 30.0, 30.0, 0), (5, 0.0, 0.0, 0), (-4, 0.0, 0.0, 0),
+             (None, 30.0, 30.0, 30), (0, 3.0, 3.0, 3), (2_000_000_000, 0.001, 0.0, 0)]
+    products = spark.createDataFrame([(*product(i)[:7], case[0], NOW) for i, case in enumerate(cases)], S.PRODUCTS)
+    forecast = spark.createDataFrame([(i, *case[1:]) for i, case in enumerate(cases)],
+                                     "product_id int, forecast_units double, backtest_units double, actual_units long")
+    found = [(r.days_of_cover, r.runs_out_on, r.action, r.order_units) for r in
+             stock.stock_cover(products, forecast, DAY).orderBy("product_id").collect()]
+    assert found[:7] == [
+        (10, dt.date(2024, 6, 11), "Order now", 34), (20, dt.date(2024, 6, 21), "Order soon", 29),
+        (100, dt.date(2024, 9, 9), "Enough", 0), (None, None, "No demand", 0), (None, None, "Order now", 4),
+        (None, None, "Count stock", None), (0, DAY, "Order now", 5)]
+    assert found[7][1:] == (None, "Enough", 0)
+
+
+def test_stock_cover_lists_every_product(spark):
+    report = jobs.stock_cover_report(spark, data_dir("sf0.001"))
+    assert report.count() == load_tables(spark, data_dir("sf0.001"), ["products"]).products.count()
+
+
 def test_differences_count_copies_and_name_columns(spark):
     before = spark.createDataFrame([line(1, 1, 1), line(2, 1, 1), line(2, 1, 1), line(3, 1, 1), line(4, None, 1)], S.ORDER_ITEMS)
     after = spark.createDataFrame([line(1, 2, 1, 5), line(2, 1, 1), line(4, None, 1), line(5, 1, 1)], S.ORDER_ITEMS)
