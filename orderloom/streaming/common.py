@@ -12,23 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderloom import schema as S
+from orderloom.sources import table_path
 from orderloom.sources.fs import is_file, write_state
 
 BATCH_COLUMN = "batch_id"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` of ``folder`` as a stream with its declared schema.
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                 schema: T.StructType | str | None = None) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a stream with ``schema``, or else its declared one.
 
-    A table stored as ``name.parquet`` is picked from the folder by a file-name filter; a
-    table stored as a folder ``name`` streams every file that lands in it.
+    A table stored as one file ``name.parquet`` is picked from the folder by a file-name filter; a
+    table stored as a folder, ``name.parquet`` or ``name``, streams every file that lands in it.
     """
-    reader = spark.readStream.schema(S.SCHEMAS[name])
+    reader = spark.readStream.schema(schema or S.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_file(spark, f"{folder.rstrip('/')}/{name}.parquet"):
+    path = table_path(spark, folder, name)
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}")
+    return reader.parquet(path)
 
 
 def write_increment(df: DataFrame, root: str, batch_id: int) -> None:

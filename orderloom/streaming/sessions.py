@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.session import new_output_dir
-from orderloom.sources.fs import is_file
-from orderloom.streaming.common import BATCH_COLUMN, ensure_increments, read_increments, run_until_caught_up
+from orderloom.streaming.common import BATCH_COLUMN, ensure_increments, read_increments, run_until_caught_up, stream_table
 
 GAP_MINUTES = 30
 
@@ -24,12 +23,7 @@ _SESSION = T.StructType([
 def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The columns sessions need, for every event with a user and a time."""
     schema = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string"
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = folder.rstrip("/")
-    events = reader.option("pathGlobFilter", "events.parquet").parquet(folder) if is_file(spark, f"{folder}/events.parquet") \
-        else reader.parquet(f"{folder}/events")
+    events = stream_table(spark, folder, "events", max_files_per_trigger, schema)
     return events.where("user_id IS NOT NULL AND ts IS NOT NULL").select(
         "user_id", "ts", "event_id", F.coalesce(F.col("event_type") == "purchase", F.lit(False)).alias("bought"))
 

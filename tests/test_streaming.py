@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom import jobs
+from orderloom import schema as S
 from orderloom.sources import read_table
 from orderloom.streaming import jobs as stream_jobs
 from orderloom.streaming import sessions
@@ -117,3 +120,56 @@ def test_pending_orders_leave_the_report_when_a_line_arrives(spark):
     late = rows_of(stream_jobs.stream_pending_without_lines(spark, folder, out, max_files_per_trigger=1))
     assert same_rows(late, rows_of(stream_jobs.stream_pending_without_lines(spark, source)))
     assert len(late) < len(early) and {row[0] for row in late} <= early
+
+
+@pytest.fixture(scope="module")
+def parquet_folders(spark):
+    """Made-up tables, each stored as a folder ``<name>.parquet`` of several files. Line 1 came twice."""
+    folder, day, late = tempfile.mkdtemp(prefix="orderloom-folders-"), dt.date(2024, 5, 1), dt.date(2024, 4, 1)
+    line = (1, 1, 5, 2, D("5.00"), D("0.00"), D("10.00"))
+    tables = {
+        "customers": [(9, "Ann Ode", None, None, "Retail", day, None, None, "Gold")],
+        "customer_intake": [(dt.datetime(2024, 6, 1), name, None, None, "Retail", day, None, None, "web") for name in ("Bo Lind", "Cy Moor")],
+        "retail_orders": [(1, 9, day, late, None, "Delivered", D("10.00"), D("0.00")), (2, 9, day, late, None, "Delivered", D("10.00"), D("0.00")),
+                          (3, 9, day, None, None, "Pending", D("4.00"), D("0.00"))],
+        "order_items": [line, line, (2, 2, 5, 1, D("5.00"), D("0.00"), D("5.00"))]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, S.SCHEMAS[name]).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job,columns,expected", [
+    (stream_jobs.stream_customer_intake, ["customer_name"], [("Bo Lind",), ("Cy Moor",)]),
+    (stream_jobs.stream_ingest_order_items, ["order_item_id", "quantity"], [(1, 2), (2, 1)]),
+    (stream_jobs.stream_monthly_trend, ["month", "total_orders", "unique_customers"], [("2024-05", 2, 1)]),
+    (stream_jobs.stream_order_dedupe, ["order_id"], [(1,), (3,)]),
+    (stream_jobs.stream_pending_without_lines, ["order_id"], [(3,)]),
+    (stream_jobs.stream_product_sales, ["product_id", "line_count", "units_sold"], [(5, 2, 3)]),
+    (stream_jobs.stream_quality_counts, ["check_name", "records_checked", "issues_found"],
+     [("Excessive Discounts", 3, 0), ("Invalid Date Sequence", 3, 2), ("Zero Value Orders", 3, 0)]),
+])
+def test_streams_read_tables_stored_as_parquet_folders(spark, parquet_folders, job, columns, expected):
+    assert sorted(tuple(r) for r in job(spark, parquet_folders).select(*columns).collect()) == expected
+
+
+@pytest.fixture(scope="module")
+def parquet_folders(spark):
+    """Made-up tables, each stored as a folder ``<name>.parquet`` of several files. Line 1 came twice."""
+    folder, day, late = tempfile.mkdtemp(prefix="orderloom-folders-"), dt.date(2024, 5, 1), dt.date(2024, 4, 1)
+    line = (1, 1, 5, 2, D("5.00"), D("0.00"), D("10.00"))
+    tables = {
+        "customers": [(9, "Ann Ode", None, None, "Retail", day, None, None, "Gold")],
+        "customer_intake": [(dt.datetime(2024, 6, 1), name, None, None, "Retail", day, None, None, "web") for name in ("Bo Lind", "Cy Moor")],
+        "retail_orders": [(1, 9, day, late, None, "Delivered", D("10.00"), D("0.00")), (2, 9, day, late, None, "Delivered", D("10.00"), D("0.00")),
+                          (3, 9, day, None, None, "Pending", D("4.00"), D("0.00"))],
+        "order_items": [line, line, (2, 2, 5, 1, D("5.00"), D("0.00"), D("5.00"))]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, S.SCHEMAS[name]).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job,columns,expected", [
+    (stream_jobs.stream_customer_intake, ["customer_name"], [("Bo Lind",), ("Cy Moor",)]),
+])
+def test_streams_read_tables_stored_as_parquet_folders(spark, parquet_folders, job, columns, expected):
+    assert sorted(tuple(r) for r in job(spark, parquet_folders).select(*columns).collect()) == expected
