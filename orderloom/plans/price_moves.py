@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,23 +38,24 @@ def price_change_impact(history: DataFrame, products: DataFrame, items: DataFram
                         as_of: dt.date, days: int = 30) -> DataFrame:
     """Units and revenue of a product in the ``days`` days before and from each price change.
 
-    Sales are totalled per product and day first. Each change then looks up its own days by
-    key, so no product's changes are compared with all of its sales.
+    Sales are totalled per product and day first. Days of change and days of sale are then sorted
+    together per product, and a change sums the days around it: a product has two rows per calendar day at
+    most, and none is copied for the changes that it counts for.
     """
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", F.col("order_date").alias("day"))
     daily = (product_order_pairs(items).join(dated, "order_id").groupBy("product_id", "day")
              .agg(F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue")))
     changes = (history.where(F.col("effective_date") <= F.date_sub(F.lit(as_of), days))
                .join(products.select("product_id"), "product_id", "left_semi"))
-    around = (changes.select("price_id", "product_id", "effective_date",
-                             F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("_shift"))
-              .withColumn("day", F.date_add("effective_date", F.col("_shift"))))
-    before = F.col("_shift") < 0
-    moved = around.join(daily, ["product_id", "day"]).groupBy("price_id").agg(
-        F.sum(F.when(before, F.col("_units"))).alias("units_before"),
-        F.sum(F.when(~before, F.col("_units"))).alias("units_after"),
-        F.sum(F.when(before, F.col("_revenue"))).alias("revenue_before"),
-        F.sum(F.when(~before, F.col("_revenue"))).alias("revenue_after"))
+    changed = changes.select("product_id", F.col("effective_date").alias("day")).distinct().withColumn("_changed", F.lit(True))
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
+    periods = {"before": by_day.rangeBetween(-days, -1), "after": by_day.rangeBetween(0, days - 1)}
+    sums = {f"{name}_{period}": F.sum(f"_{name}").over(frame)
+            for name in ("units", "revenue") for period, frame in periods.items()}
+    around = (daily.unionByName(changed, allowMissingColumns=True).withColumns(sums).where("_changed")
+              .select("product_id", F.col("day").alias("effective_date"), *sums))
+    moved = (changes.select("price_id", "product_id", "effective_date").join(around, ["product_id", "effective_date"])
+             .groupBy("price_id").agg(*[F.sum(c).alias(c) for c in sums]))
     return changes.join(moved, "price_id", "left").select(
         "price_id", "product_id", "effective_date", "old_price", "new_price",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("units_before", "units_after")],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom import jobs
 from orderloom import schema as S
-from orderloom.plans import baskets, changes, constraints, discounts, duplicate_customers, stock
+from orderloom.plans import baskets, changes, constraints, discounts, duplicate_customers, price_moves, stock
 from orderloom.plans.forecast import product_demand_forecast
 from orderloom.sources import Tables, load_tables
 from tests.conftest import data_dir
@@ -183,3 +183,18 @@ def test_stale_price_report_has_status_and_summary(spark):
     summary = spark.read.parquet(f"{out}/by_category")
     assert summary.columns == jobs.stale_pricing_by_category(spark, data_dir("sf0.001")).columns
     assert spark.read.parquet(f"{out}/status").count() == 1 and stale.count() > 0
+
+
+def test_price_changes_sum_their_days_without_copying_them(spark):
+    """Sales on the first and last day of each period count, those a day outside do not."""
+    change = dt.date(2024, 5, 1)
+    shifts = {-31: 1, -30: 2, -1: 4, 0: 8, 29: 16, 30: 32}
+    orders = spark.createDataFrame([order(i, 1, day=change + dt.timedelta(shift)) for i, shift in enumerate(shifts)], S.ORDERS)
+    items = spark.createDataFrame([line(i, i, 5, n) for i, n in enumerate(shifts.values())] * 2, S.ORDER_ITEMS)
+    history = spark.createDataFrame([(i, p, D("1"), D("2"), day, None) for i, p, day in [
+        (1, 5, change), (2, 5, change), (3, 5, change + dt.timedelta(1)), (4, 6, change), (5, 7, change), (6, 5, None)]], S.PRICING_HISTORY)
+    products = spark.createDataFrame([product(5), product(6)], S.PRODUCTS)
+    impact = price_moves.price_change_impact(history, products, items, orders, dt.date(2024, 7, 1))
+    got = {r.price_id: (r.units_before, r.units_after, r.revenue_before, r.revenue_after) for r in impact.collect()}
+    assert got == {1: (6, 24, 2, 2), 2: (6, 24, 2, 2), 3: (12, 48, 2, 2), 4: (0, 0, 0, 0)}
+    assert "explode" not in impact._jdf.queryExecution().optimizedPlan().toString()
