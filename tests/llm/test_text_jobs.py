@@ -320,3 +320,29 @@ def test_likelihood_counts_equal_brute_force(spark):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in count for w in words), total)
         assert row.base_score == pytest.approx(base) and row.held_out == (i % 4 == 1) and row.score < 0
     assert likelihood.text_likelihood(texts(spark, rows).limit(0), F.col("doc_id") % 4 == 1).count() == 0
+
+
+def test_each_context_has_weights_of_its_own():
+    rng = np.random.default_rng(5)
+    own, previous, skip = rng.integers(0, 8, 900), rng.integers(0, 300, 900), rng.integers(0, 300, 900)
+    bits = likelihood.WORD_BITS
+    packed = (own << 2 * bits | previous << bits | skip).astype(np.uint64)
+    learned = rng.random(900) < 0.8
+    none = np.zeros(0, np.int64)
+    vocabulary = likelihood.Vocabulary(none.astype(np.uint64), none, none, np.arange(1.0, 9.0), 3)
+    expected = np.zeros(900)
+    for level in range(3):
+        node, second = own >> 3 - level, own >> 2 - level & 1
+        score, weights = vocabulary.odds(level)[node].astype(float), {}
+        for _ in range(likelihood.ROUNDS):
+            for kind in ([(p,) for p in previous], [(s, None) for s in skip], list(zip(previous, skip, skip))):
+                cells, chance = list(zip(kind, node)), 1 / (1 + np.exp(-score))
+                slope, curve = Counter(), Counter()
+                for i in np.flatnonzero(learned):
+                    slope[cells[i]] += second[i] - chance[i]
+                    curve[cells[i]] += chance[i] * (1 - chance[i])
+                steps = {c: np.clip((slope[c] - likelihood.PRIOR * weights.get(c, 0)) / (curve[c] + likelihood.PRIOR), -2, 2) for c in set(cells)}
+                weights |= {c: weights.get(c, 0) + step for c, step in steps.items()}
+                score += [steps[c] for c in cells]
+        expected -= np.log1p(np.exp(np.where(second > 0, -score, score)))
+    assert np.allclose(likelihood.class_chances(packed, learned, vocabulary), expected, atol=1e-4)
