@@ -346,3 +346,12 @@ def test_each_context_has_weights_of_its_own():
                 score += [steps[c] for c in cells]
         expected -= np.log1p(np.exp(np.where(second > 0, -score, score)))
     assert np.allclose(likelihood.class_chances(packed, learned, vocabulary), expected, atol=1e-4)
+
+
+def test_encoder_remembers_parts_not_their_combinations():
+    encoder = packing.Encoder(open(packing.tokenizer_file(), encoding="utf-8").read())
+    rows = [" ".join(f"{a}-{b}" for a in ("north", "South", "caf\u00e9") for b in ("east", "west", "it's")), "\u0434\u043e\u043c north", "", None]
+    for _ in range(2):
+        coded = encoder.encode(pa.array(rows, pa.string()))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in coded] == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in rows]
+    assert len(encoder.known) <= 9
