@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schema as S
+from orderloom.operators.spread import key_counts
 from orderloom.sources import Tables, write_parquet
 from orderloom.sources.scratch import Scratch, saved
 
@@ -39,13 +40,11 @@ def _keyed_rules(table: str) -> list[tuple[str, str]]:
 def _broken_keys(df: DataFrame, table: str, parents: Tables) -> DataFrame:
     """``(rule, value)`` of repeated keys and of references without a parent row."""
     key = S.key_column(table)
-    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-    broken = repeated.where("_copies > 1").select(F.lit(f"primary_key:{key}").alias("rule"), F.col(key).alias("value"))
+    broken = key_counts(df, key).where("copies > 1").select(F.lit(f"primary_key:{key}").alias("rule"), "value")
     for child, column, parent, parent_key in S.FOREIGN_KEYS:
         if child == table and getattr(parents, parent) is not None:
             known = getattr(parents, parent).select(F.col(parent_key).alias("value"))
-            used = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
-            missing = used.join(known, "value", "left_anti")
+            missing = key_counts(df, column).join(known, "value", "left_anti")
             broken = broken.unionByName(missing.select(F.lit(f"foreign_key:{column}").alias("rule"), "value"))
     return broken
 
