@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import ci_in, is_delivered
 from orderloom.operators import lines_by_order
+from orderloom.sources.scratch import Scratch
 
 CHURN_FEATURES = ["recency_days", "order_count", "delivered_value", "avg_order_value", "tenure_days",
                   "cancel_share", "avg_discount", "distinct_products", "lines_per_order"]
@@ -114,7 +115,9 @@ def churn_propensity_model(customers, orders, items, as_of: dt.date, horizon_day
     The model learns from the customers' state ``horizon_days`` before ``as_of`` and what they
     did afterwards, then scores their state at ``as_of``.
     """
-    model = _churn_pipeline().fit(churn_training_set(customers, orders, items, as_of, horizon_days))
+    with Scratch() as scratch:
+        # Fitting reads the rows many times.
+        model = _churn_pipeline().fit(scratch.saved(churn_training_set(customers, orders, items, as_of, horizon_days), "churn_training"))
     current = customer_features(customers, orders, items, as_of)
     scored = current.withColumn("churn_score", _churn_score(model))
     return scored.select(
