@@ -8,26 +8,21 @@ from pyspark.sql import functions as F
 from orderloom.schema import key_column
 
 
-def _versions(df: DataFrame, key: str, side: str) -> DataFrame:
-    """Copies and content per key. Copies meet in each task before the shuffle."""
-    values = F.struct(*[F.col(c) for c in df.columns if c != key])
-    return df.groupBy(F.col(key).alias("row_id")).agg(
-        F.count(F.lit(1)).alias(f"copies_{side}"), F.max(values).alias(f"_{side}"))
-
-
 def table_differences(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
     """One row per key of ``table`` whose rows differ between ``before`` and ``after``.
 
     ``change`` is ``added``, ``removed`` or ``changed``: a value or the number of copies differs, where NULL
     equals NULL. ``changed_columns`` names the columns that differ. Rows with the same key are equal in
-    each version.
+    each version. Both versions meet in one shuffle by key.
     """
-    old, new = _versions(before, key_column(table), "before"), _versions(after, key_column(table), "after")
-    both = old.join(new, old["row_id"].eqNullSafe(new["row_id"]), "full").select(
-        F.coalesce(old["row_id"], new["row_id"]).cast("bigint").alias("row_id"), "_before", "_after",
-        *[F.coalesce(f"copies_{side}", F.lit(0)).cast("bigint").alias(f"copies_{side}") for side in ("before", "after")])
-    columns = F.concat_ws(",", *[F.when(~F.col(f"_before.{c}").eqNullSafe(F.col(f"_after.{c}")), F.lit(c))
-                                 for c in before.columns if c != key_column(table)])
+    key = key_column(table)
+    names = [c for c in before.columns if c != key]
+    old, new = (df.select(F.col(key).cast("bigint").alias("row_id"), F.struct(*names).alias("_values"), F.lit(is_new).alias("_new"))
+                for df, is_new in ((before, False), (after, True)))
+    both = old.unionByName(new).groupBy("row_id").agg(
+        F.count_if(~F.col("_new")).alias("copies_before"), F.count_if("_new").alias("copies_after"),
+        F.max(F.when(~F.col("_new"), F.col("_values"))).alias("_before"), F.max(F.when(F.col("_new"), F.col("_values"))).alias("_after"))
+    columns = F.concat_ws(",", *[F.when(~F.col(f"_before.{c}").eqNullSafe(F.col(f"_after.{c}")), F.lit(c)) for c in names])
     change = F.when(F.col("copies_before") == 0, "added").when(F.col("copies_after") == 0, "removed").otherwise("changed")
     return (both.withColumns({"change": change, "_columns": columns})
             .where((F.col("change") != "changed") | (F.col("_columns") != "") | (F.col("copies_before") != F.col("copies_after")))

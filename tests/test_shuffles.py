@@ -55,3 +55,7 @@ def test_churn_model_learns_from_saved_rows(tables, monkeypatch):
     with pytest.raises(Seen) as seen:
         models.churn_propensity_model(tables.customers, tables.retail_orders, tables.order_items, dt.date(2024, 7, 1))
     assert seen.value.args[0] and all("churn_training" in path for path in seen.value.args[0])
+
+
+def test_versions_of_a_table_meet_in_one_shuffle(tables, no_broadcast, capsys):
+    assert plan(changes.table_differences(tables.order_items, tables.order_items, "order_items"), capsys).count("Exchange") == 1
