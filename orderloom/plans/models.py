@@ -36,7 +36,7 @@ def customer_features(customers: DataFrame, orders: DataFrame, items: DataFrame,
         F.avg(F.coalesce(ci_in("order_status", ["Cancelled", "Refunded", "Failed"]), F.lit(False)).cast("double"))
         .alias("cancel_share"),
         F.avg("discount_percent").cast("double").alias("avg_discount"))
-    lines = (lines_by_order(items).select("order_id", "product_id")
+    lines = (lines_by_order(items, "product_id").select("order_id", "product_id")
              .join(past.select("order_id", "customer_id"), "order_id"))
     per_lines = lines.groupBy("customer_id").agg(
         F.countDistinct("product_id").alias("distinct_products"),

@@ -69,7 +69,7 @@ def recent_delivered_sales(items: DataFrame, orders: DataFrame, as_of: dt.date,
                            & (F.col("order_date") <= F.lit(as_of)))
               .select("order_id"))
     # Lines are reduced to (product, order) pairs before the per-product totals.
-    lines = lines_by_order(items).where(F.col("product_id").isNotNull()).join(recent, "order_id", "left_semi")
+    lines = lines_by_order(items, "product_id", "quantity", "line_total").where(F.col("product_id").isNotNull()).join(recent, "order_id", "left_semi")
     pairs = lines.groupBy("product_id", "order_id").agg(
         F.sum("quantity").alias("_units"), F.sum("line_total").alias("_revenue"))
     return pairs.groupBy("product_id").agg(

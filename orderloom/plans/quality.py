@@ -215,8 +215,8 @@ def _item_counts(t: Tables, wanted: set[str]) -> DataFrame | None:
         return None
     # Lines with an order id are checked against the orders; lines without one are
     # deduplicated apart and are orphans by definition.
-    keyed = lines_by_order(t.order_items)
-    unkeyed = distinct_lines(t.order_items.where(F.col("order_id").isNull()))
+    keyed = lines_by_order(t.order_items, "quantity")
+    unkeyed = distinct_lines(t.order_items.where(F.col("order_id").isNull())).select(*keyed.columns)
     if "dq_orphan_item" in wanted:
         keyed = _key_presence(keyed, "order_id", t.retail_orders, "order_id", "_known_order")
         unkeyed = unkeyed.withColumn("_known_order", F.lit(False))

@@ -119,7 +119,7 @@ def standardize_products(products: DataFrame, now: dt.datetime) -> DataFrame:
 
 def order_line_totals(items: DataFrame) -> DataFrame:
     """Per order id: the sum of its line totals (repeats once) and a presence flag."""
-    return (lines_by_order(items)
+    return (lines_by_order(items, "line_total")
             .groupBy("order_id")
             .agg(F.sum("line_total").alias("_line_sum"), F.lit(True).alias("_has_lines")))
 

@@ -43,6 +43,12 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_product_totals_shuffle_lines_once(tables, capsys):
+    assert plan(product_order_pairs(tables.order_items), capsys).count("Exchange") == 1
+    stats = {r.product_id: (r.times_ordered, r.units_sold) for r in reports.product_line_stats(tables.order_items).collect()}
+    assert stats == {1: (1, 4), 2: (2, 4), 3: (2, 4)}
+
+
 def test_churn_model_learns_from_saved_rows(tables, monkeypatch):
     class Seen(Exception):
         pass
