@@ -49,6 +49,11 @@ def test_product_totals_shuffle_lines_once(tables, capsys):
     assert stats == {1: (1, 4), 2: (2, 4), 3: (2, 4)}
 
 
+def test_product_totals_use_more_tasks_for_larger_tables(tables, monkeypatch):
+    monkeypatch.setattr(spread, "BYTES_PER_TASK", 100)
+    assert product_order_pairs(tables.order_items).rdd.getNumPartitions() > 8
+
+
 def test_churn_model_learns_from_saved_rows(tables, monkeypatch):
     class Seen(Exception):
         pass
