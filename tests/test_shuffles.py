@@ -68,5 +68,11 @@ def test_churn_model_learns_from_saved_rows(tables, monkeypatch):
     assert seen.value.args[0] and all("churn_training" in path for path in seen.value.args[0])
 
 
+def test_product_reports_can_share_saved_totals(tables):
+    pairs = product_order_pairs(tables.order_items)
+    for report in (reports.top_products, reports.category_performance, reports.slow_movers):
+        assert report(tables.products, None, pairs=pairs).collect() == report(tables.products, tables.order_items).collect()
+
+
 def test_versions_of_a_table_meet_in_one_shuffle(tables, no_broadcast, capsys):
     assert plan(changes.table_differences(tables.order_items, tables.order_items, "order_items"), capsys).count("Exchange") == 1
