@@ -9,7 +9,7 @@ import pytest
 
 from orderloom import schema as S
 from orderloom.operators import product_order_pairs, spread
-from orderloom.plans import changes, models, reports, sales_facts
+from orderloom.plans import changes, models, reports
 from orderloom.sources import Tables
 
 DAY = dt.date(2024, 3, 1)
