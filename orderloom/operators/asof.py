@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def as_of(days: DataFrame, changes: DataFrame, key: str, day: str, value: str, before: str) -> DataFrame:
-    """``value`` in force for each ``(key, day)`` of ``days``: that of the latest change on or before the
-    day, else ``before`` of the first change after it.
+def periods(changes: DataFrame, key: str, day: str, value: str, before: str) -> DataFrame:
+    """The whole calendar of each key as periods with one ``value`` each: ``key``, ``since``, ``until``, ``value``.
 
-    ``days`` has distinct non-NULL ``(key, day)`` rows, and ``changes`` at most one row per ``(key, day)``
-    with columns ``value`` and ``before``. Both are sorted together, once; a key has two rows per calendar
-    day at most, however many rows refer to it. Adds ``value`` and ``found``, false for keys without changes.
+    ``changes`` has at most one row per ``(key, day)``. Its ``value`` is in force from that day until the next
+    change, and ``before`` of the first change before it. ``until`` is the day after a period; NULL is an open end.
     """
-    asked = days.select(key, day, F.lit(None).alias("_change"), F.lit(1).alias("_asked"))
-    made = changes.select(key, day, F.struct(F.col(value).alias("value"), F.col(before).alias("before")).alias("_change"), F.lit(0).alias("_asked"))
-    order = Window.partitionBy(key).orderBy(day, "_asked")
-    last = F.last("_change", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    following = F.first("_change", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
-    both = made.unionByName(asked.withColumn("_change", F.col("_change").cast(made.schema["_change"].dataType)))
-    return (both.select(key, day, "_asked", last.alias("_last"), following.alias("_following")).where("_asked = 1")
-            .select(key, day, F.when(F.col("_last").isNotNull(), F.col("_last.value")).otherwise(F.col("_following.before")).alias(value),
-                    (F.col("_last").isNotNull() | F.col("_following").isNotNull()).alias("found")))
+    order = Window.partitionBy(key).orderBy(day)
+    after = F.struct(F.col(day).alias("since"), F.col("_next").alias("until"), F.col(value).alias(value))
+    first = F.struct(F.lit(None).cast("date").alias("since"), F.col(day).alias("until"), F.col(before).alias(value))
+    return (changes.withColumns({"_next": F.lead(day).over(order), "_place": F.row_number().over(order)})
+            .select(key, F.inline(F.when(F.col("_place") == 1, F.array(first, after)).otherwise(F.array(after)))))
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+    """``rows`` with the columns of the period in ``versions`` that holds their ``day``; NULL for keys without one.
+
+    The periods of a key must not overlap. A row without a day takes the first period. Rows are shuffled once, by
+    ``key``, and compared with the periods of their key only.
+    """
+    begun = versions["since"].isNull() | (versions["since"] <= rows[day])
+    ended = versions["until"] <= rows[day]
+    held = (rows[key] == versions[key]) & begun & ~F.coalesce(ended, F.lit(False))
+    return rows.join(versions, held, "left").drop(versions[key], versions["since"], versions["until"])

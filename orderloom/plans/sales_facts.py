@@ -6,47 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import ci, is_delivered
-from orderloom.operators.asof import as_of
+from orderloom.operators.asof import as_of, periods
+from orderloom.operators.spread import collapsed, spread
 from orderloom.schema import MONEY_SUM
 from orderloom.sources import Tables
 from orderloom.sources.scratch import saved
 
 
-def price_days(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """``list_price`` by product and day from the price history, for the days on which ``lines`` were ordered.
+def price_periods(products: DataFrame, history: DataFrame) -> DataFrame:
+    """``category`` and ``list_price`` of every product, a row per period with one price.
 
     Of several changes on one day the one with the largest ``price_id`` counts for that day and later;
-    for earlier days it is the one with the smallest. ``found`` is false for products without a dated change.
+    for earlier days it is the one with the smallest. A product without a dated change has its current price always.
     """
     dated = history.where(F.col("effective_date").isNotNull() & F.col("product_id").isNotNull())
-    changes = dated.groupBy("product_id", F.col("effective_date").alias("order_date")).agg(
+    changes = dated.groupBy("product_id", "effective_date").agg(
         F.max_by(F.struct("new_price"), "price_id")["new_price"].alias("list_price"),
         F.min_by(F.struct("old_price"), "price_id")["old_price"].alias("earlier_price"))
-    days = lines.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull()).select("product_id", "order_date").distinct()
-    return as_of(days, changes, "product_id", "order_date", "list_price", "earlier_price")
+    priced = periods(changes, "product_id", "effective_date", "list_price", "earlier_price").withColumn("_changed", F.lit(True))
+    known = products.select("product_id", "category", F.col("unit_price").alias("_current"))
+    price = F.when(F.col("_changed"), F.col("list_price")).otherwise(F.col("_current"))
+    return known.join(priced, "product_id", "full").select("product_id", "since", "until", "category", price.alias("list_price"))
 
 
 def build_sales_facts(tables: Tables) -> DataFrame:
     """Every order line, repeats once, with its order, customer and product attributes and the list
     price in force on the order date.
 
-    Prices are looked up per product and day, and lines then find theirs by key; each join starts
-    from a shuffle of its own, so adaptive execution can spread a best-seller over tasks. Without a dated
-    price change the product's current price counts; attributes that no row has are NULL.
+    Orders take their customer's attributes before lines join them, so lines are shuffled twice only: by order, where
+    repeats go too, and by product. The second join starts from a shuffle of its own, so adaptive execution can
+    spread a best-seller over tasks. Without a dated price change the product's current price counts; attributes that
+    no row has are NULL.
     """
-    orders = tables.retail_orders.select("order_id", "customer_id", "order_date", "order_status")
-    lines = tables.order_items.dropDuplicates(["order_item_id"]).select(
-        "order_item_id", "order_id", "product_id", "quantity", "unit_price", "line_total")
-    lines = saved(lines.join(orders, "order_id", "left"), "lines_with_orders")
-    prices = saved(price_days(lines, tables.pricing_history), "prices")
     customers = tables.customers.select("customer_id", "customer_segment", "loyalty_tier")
-    products = tables.products.select("product_id", "category", F.col("unit_price").alias("_current"))
-    joined = (lines.join(prices, ["product_id", "order_date"], "left").join(customers, "customer_id", "left")
-              .join(products, "product_id", "left"))
-    price = F.when(F.col("found"), F.col("list_price")).when(F.col("order_date").isNotNull(), F.col("_current"))
-    return joined.select("order_item_id", "order_id", "customer_id", "product_id", "order_date", "order_status",
-                         "customer_segment", "loyalty_tier", "category", "quantity", "unit_price", "line_total",
-                         price.alias("list_price"))
+    orders = (tables.retail_orders.select("order_id", "customer_id", "order_date", "order_status")
+              .join(customers, "customer_id", "left").withColumnRenamed("order_id", "_order"))
+    lines = tables.order_items.select(
+        F.coalesce("order_id", "order_item_id").alias("_place"),  # lines without an order spread over tasks
+        "order_item_id", "order_id", "product_id", "quantity", "unit_price", "line_total")
+    lines = spread(collapsed(lines), "_place").dropDuplicates(["_place", "order_item_id"])
+    ordered = lines.join(orders, (F.col("_place") == F.col("_order")) & F.col("order_id").isNotNull(), "left")
+    prices = saved(price_periods(tables.products, tables.pricing_history), "price_periods")
+    return as_of(ordered, prices, "product_id", "order_date").select(
+        "order_item_id", "order_id", "customer_id", "product_id", "order_date", "order_status",
+        "customer_segment", "loyalty_tier", "category", "quantity", "unit_price", "line_total",
+        F.when(F.col("order_date").isNotNull(), F.col("list_price")).alias("list_price"))
 
 
 DIMENSIONS = ["month", "customer_segment", "loyalty_tier", "category"]

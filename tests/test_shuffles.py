@@ -9,7 +9,7 @@ import pytest
 
 from orderloom import schema as S
 from orderloom.operators import product_order_pairs, spread
-from orderloom.plans import changes, models, reports
+from orderloom.plans import changes, models, reports, sales_facts
 from orderloom.sources import Tables
 
 DAY = dt.date(2024, 3, 1)
@@ -76,3 +76,28 @@ def test_product_reports_can_share_saved_totals(tables):
 
 def test_versions_of_a_table_meet_in_one_shuffle(tables, no_broadcast, capsys):
     assert plan(changes.table_differences(tables.order_items, tables.order_items, "order_items"), capsys).count("Exchange") == 1
+
+
+def test_sales_table_shuffles_lines_twice(tables, no_broadcast, capsys):
+    sales = sales_facts.build_sales_facts(tables)
+    capsys.readouterr()
+    sales.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum("Exchange" in step.split("\n")[0] and "quantity#" in step for step in steps) == 2
+    assert {r.order_item_id: (r.customer_id, r.category, r.list_price) for r in sales.collect()} == {
+        1: (1, "Cables", D("3")), 2: (2, "Cables", D("3")), 3: (None, "Cables", None),
+        4: (2, "Cables", D("3")), 5: (1, "Cables", D("3")), 6: (2, "Cables", D("5"))}
+
+
+def test_price_of_a_day_before_between_and_after_changes(spark, tables):
+    days = [DAY - dt.timedelta(1), DAY, DAY + dt.timedelta(1), DAY + dt.timedelta(9), None]
+    orders = spark.createDataFrame([(o, None, day, None, None, None, None, None) for o, day in enumerate(days)], S.ORDERS)
+    lines = spark.createDataFrame([(10 * p + o, o, p, 1, None, None, None) for p in (1, 8, 9) for o in range(5)], S.ORDER_ITEMS)
+    changes_made = [(1, 1, D("1"), D("2"), DAY, None), (2, 1, D("2"), D("4"), DAY, None), (3, 1, D("4"), None, DAY + dt.timedelta(9), None),
+                    (4, 8, D("6"), D("7"), DAY, None)]  # product 8 is in the price history only, product 9 nowhere
+    history = spark.createDataFrame(changes_made, S.PRICING_HISTORY)
+    sales = sales_facts.build_sales_facts(tables.with_(retail_orders=orders, order_items=lines, pricing_history=history))
+    prices = {r.order_item_id: r.list_price for r in sales.collect()}
+    assert [prices.pop(10 + o) for o in range(5)] == [D("1"), D("4"), D("4"), None, None]
+    assert [prices.pop(80 + o) for o in range(5)] == [D("6"), D("7"), D("7"), D("7"), None]
+    assert len(prices) == 5 and set(prices.values()) == {None}
